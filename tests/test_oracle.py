@@ -1,0 +1,95 @@
+"""Each table-bound job against its SQL statement of the result, run by DuckDB.
+
+Run on the scale-0.01 tables and on the odd tables (NULLs, copies, repeated keys).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from keyfold.plans import (
+    log_jobs,
+    movie_jobs,
+    profile_jobs,
+    quality_jobs,
+    sales_jobs,
+    stock_jobs,
+    tables,
+    temperature_jobs,
+    text_jobs,
+    visit_jobs,
+)
+from keyfold.sources.tables import TABLE_NAMES
+
+from compare import assert_same_rows, duckdb_rows, spark_rows
+
+CASES = {
+    "word_count": text_jobs.WORD_COUNT_SQL,
+    "word_count_per_feed": text_jobs.WORD_COUNT_PER_FEED_SQL,
+    "long_token_count": text_jobs.LONG_TOKEN_COUNT_SQL,
+    "multi_source_word_count": text_jobs.MULTI_SOURCE_WORD_COUNT_SQL,
+    "top_words": text_jobs.TOP_WORDS_SQL,
+    "lines_containing": text_jobs.LINES_CONTAINING_SQL,
+    "min_temperature_by_country": temperature_jobs.MIN_TEMPERATURE_BY_COUNTRY_SQL,
+    "yearly_min_temperature": temperature_jobs.YEARLY_MIN_TEMPERATURE_SQL,
+    "temperature_range_by_country": temperature_jobs.TEMPERATURE_RANGE_BY_COUNTRY_SQL,
+    "monthly_average_temperature": temperature_jobs.MONTHLY_AVERAGE_TEMPERATURE_SQL,
+    "monthly_temperature_text_lines": temperature_jobs.MONTHLY_TEMPERATURE_TEXT_LINES_SQL,
+    "movies_in_genre": movie_jobs.MOVIES_IN_GENRE_SQL,
+    "genre_year_count": movie_jobs.GENRE_YEAR_COUNT_SQL,
+    "missing_genre_count": movie_jobs.MISSING_GENRE_COUNT_SQL,
+    "titles_containing": movie_jobs.TITLES_CONTAINING_SQL,
+    "all_genres_count": movie_jobs.ALL_GENRES_COUNT_SQL,
+    "reviews_per_user": movie_jobs.REVIEWS_PER_USER_SQL,
+    "average_rating_by_movie": movie_jobs.AVERAGE_RATING_BY_MOVIE_SQL,
+    "movies_per_genre": movie_jobs.MOVIES_PER_GENRE_SQL,
+    "mean_rating_per_genre": movie_jobs.MEAN_RATING_PER_GENRE_SQL,
+    "dangling_movie_ratings": movie_jobs.DANGLING_MOVIE_RATINGS_SQL,
+    "top_rated_movies": movie_jobs.TOP_RATED_MOVIES_SQL,
+    "rank_movies_within_genre": movie_jobs.RANK_MOVIES_WITHIN_GENRE_SQL,
+    "sales_totals": sales_jobs.SALES_TOTALS_SQL,
+    "average_stock_price": stock_jobs.AVERAGE_STOCK_PRICE_SQL,
+    "moving_average_stock_price": stock_jobs.MOVING_AVERAGE_STOCK_PRICE_SQL,
+    "daily_price_change": stock_jobs.DAILY_PRICE_CHANGE_SQL,
+    "volume_weighted_average_price": stock_jobs.VOLUME_WEIGHTED_AVERAGE_PRICE_SQL,
+    "requests_per_ip": log_jobs.REQUESTS_PER_IP_SQL,
+    "requests_per_path": log_jobs.REQUESTS_PER_PATH_SQL,
+    "status_counts_per_server": log_jobs.STATUS_COUNTS_PER_SERVER_SQL,
+    "error_rate_per_path": log_jobs.ERROR_RATE_PER_PATH_SQL,
+    "distinct_ips_per_day": log_jobs.DISTINCT_IPS_PER_DAY_SQL,
+    "top_ips": log_jobs.TOP_IPS_SQL,
+    "hourly_requests": log_jobs.HOURLY_REQUESTS_SQL,
+    "late_log_rows": log_jobs.LATE_LOG_ROWS_SQL,
+    "visits_per_page": visit_jobs.VISITS_PER_PAGE_SQL,
+    "action_counts_per_user": visit_jobs.ACTION_COUNTS_PER_USER_SQL,
+    "first_and_last_visit_per_user": visit_jobs.FIRST_AND_LAST_VISIT_PER_USER_SQL,
+    "login_days_per_user": visit_jobs.LOGIN_DAYS_PER_USER_SQL,
+    "daily_active_users": visit_jobs.DAILY_ACTIVE_USERS_SQL,
+    "page_transitions": visit_jobs.PAGE_TRANSITIONS_SQL,
+    "visit_sessions": visit_jobs.VISIT_SESSIONS_SQL,
+    "user_activity": visit_jobs.USER_ACTIVITY_SQL,
+    "one_profile_per_user": profile_jobs.ONE_PROFILE_PER_USER_SQL,
+    "profile_conflicts": profile_jobs.PROFILE_CONFLICTS_SQL,
+    "voter_count_by_gender": profile_jobs.VOTER_COUNT_BY_GENDER_SQL,
+    "customer_purchase_history": profile_jobs.CUSTOMER_PURCHASE_HISTORY_SQL,
+    "purchase_history_text_lines": profile_jobs.PURCHASE_HISTORY_TEXT_LINES_SQL,
+    "user_page_visits": profile_jobs.USER_PAGE_VISITS_SQL,
+    "user_post_sentiments": profile_jobs.USER_POST_SENTIMENTS_SQL,
+    "orphan_purchases": profile_jobs.ORPHAN_PURCHASES_SQL,
+    "users_without_activity": profile_jobs.USERS_WITHOUT_ACTIVITY_SQL,
+    "spend_per_city": profile_jobs.SPEND_PER_CITY_SQL,
+    "sentiment_share_per_city": profile_jobs.SENTIMENT_SHARE_PER_CITY_SQL,
+    "product_buyers": profile_jobs.PRODUCT_BUYERS_SQL,
+    "quarantine_report": quality_jobs.quarantine_report_sql(),
+    "exact_duplicate_rows": quality_jobs.exact_duplicate_rows_sql(TABLE_NAMES),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("dataset", ["sf001", "odd_root"])
+def test_matches_sql(spark, request, name, dataset):
+    root = request.getfixturevalue(dataset)
+    cols, got = spark_rows(getattr(tables, name)(spark, root))
+    want_cols, want = duckdb_rows(root, CASES[name], TABLE_NAMES)
+    assert cols == want_cols
+    assert_same_rows(got, want, f"{name} on {dataset}")
