@@ -231,6 +231,10 @@ def visit_sessions(spark, root):
     return visit_jobs.visit_sessions(_t(spark, root, "page_visits"))
 
 
+def page_rank_of_pages(spark, root):
+    return visit_jobs.page_rank_of_pages(_t(spark, root, "page_visits"))
+
+
 def user_activity(spark, root):
     return visit_jobs.user_activity_of_visits(_t(spark, root, "page_visits"))
 

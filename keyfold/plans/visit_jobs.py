@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.render import list_with_trailing_separators, text_or_empty
 from keyfold.functions.timeutil import utc_date
 from keyfold.operators.aggregate import count_by
+from keyfold.operators.graph import pagerank
 from keyfold.operators.join import attach_list
 from keyfold.operators.sequence import consecutive_pairs, gap_sessions
 
@@ -75,6 +76,16 @@ def visit_sessions(visits: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
     )
 
 
+def page_rank_of_pages(visits: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of pages over the graph of users' page-to-page transitions (weights are the
+    transition counts; pages visited by known users are the nodes)."""
+    nodes = known(visits).select(F.col("page").alias("node"))
+    edges = page_transitions(visits).select(
+        F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("n").cast("double").alias("weight")
+    )
+    return pagerank(nodes, edges, damping).select(F.col("node").alias("page"), "score")
+
+
 def login_rows(visits: DataFrame) -> DataFrame:
     """Logins as ``user_id, login_date`` (UTC date of ts as YYYY-MM-DD)."""
     lg = known(visits).where(F.col("action") == "login")
