@@ -134,3 +134,5 @@ SELECT server, day, count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
        max(delay) FILTER (WHERE late) AS max_delay_seconds
 FROM t GROUP BY server, day
 """
+
+DISTINCT_LOG_ROWS_SQL = "SELECT DISTINCT ip, ts, method, path, status, server, received_at FROM access_logs"

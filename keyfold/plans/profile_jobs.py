@@ -192,3 +192,7 @@ GROUP BY p.city
 """
 PRODUCT_BUYERS_SQL = """SELECT product_id, count(*) AS n_purchases, count(DISTINCT user_id) AS n_buyers
 FROM purchases GROUP BY product_id"""
+ENRICHED_VISITS_SQL = f"""
+SELECT v.user_id, v.ts, v.page, v.action, p.name, p.city
+FROM page_visits v LEFT JOIN {_CHOSEN} p ON v.user_id = p.user_id
+"""

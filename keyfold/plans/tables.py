@@ -304,3 +304,24 @@ def quarantine_report(spark, root):
 
 def exact_duplicate_rows(spark, root):
     return quality_jobs.exact_duplicate_rows({n: _t(spark, root, n) for n in TABLE_NAMES})
+
+
+# Learned models
+def post_sentiment_classifier(spark, root):
+    from keyfold.plans import learning_jobs
+
+    return learning_jobs.post_sentiment_classifier(_t(spark, root, "user_posts"))
+
+
+def movie_rating_recommender(spark, root):
+    from keyfold.plans import learning_jobs
+
+    return learning_jobs.movie_rating_recommender(_t(spark, root, "movie_ratings"), _t(spark, root, "movies"))
+
+
+def customer_segments(spark, root):
+    from keyfold.plans import learning_jobs
+
+    return learning_jobs.customer_segments(
+        _t(spark, root, "user_profiles"), _t(spark, root, "purchases"), _t(spark, root, "page_visits")
+    )

@@ -159,3 +159,8 @@ SELECT user_id,
        coalesce(list(action ORDER BY action) FILTER (WHERE action <> 'login'), []) AS activities
 FROM page_visits WHERE user_id IS NOT NULL GROUP BY user_id
 """
+LATEST_LOGIN_AND_ACTIVITY_COUNT_SQL = f"""
+SELECT user_id, max(CASE WHEN action = 'login' THEN {_DAY} END) AS login_date,
+       count(*) FILTER (WHERE action <> 'login') AS n_activities
+FROM page_visits WHERE user_id IS NOT NULL GROUP BY user_id
+"""
