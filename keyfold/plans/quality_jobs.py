@@ -121,6 +121,26 @@ def quarantine_report_sql(fields=CHECKED_FIELDS) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def quarantined_rows_sql(fields=CHECKED_FIELDS) -> str:
+    """Table, field and reason of each rejected row; the row itself is compared by the job's own
+    tests, since JSON rendering differs between engines."""
+    parts = []
+    for table, column, kind, feed in fields:
+        pat = "-?[0-9]+" if kind == "integer" else r"-?[0-9]+(\.[0-9]+)?"
+        word = "an integer" if kind == "integer" else "a decimal"
+        scope = f"feed = '{feed}' AND " if feed else ""
+        t = f"trim({column}, ' ')"
+        reason = (
+            f"CASE WHEN {column} IS NULL THEN '{column}: missing' "
+            f"WHEN NOT regexp_full_match({t}, '{pat}') THEN '{column}: not {word}' "
+            f"ELSE '{column}: out of range' END"
+        )
+        cast = "BIGINT" if kind == "integer" else "DECIMAL(38,18)"
+        bad = f"({column} IS NULL OR NOT regexp_full_match({t}, '{pat}') OR TRY_CAST({t} AS {cast}) IS NULL)"
+        parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, {reason} AS reason FROM {table} WHERE {scope}{bad}")
+    return "\nUNION ALL\n".join(parts)
+
+
 def exact_duplicate_rows_sql(names: Sequence[str]) -> str:
     parts = [
         f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS n_rows, "

@@ -302,6 +302,11 @@ def quarantine_report(spark, root):
     return quality_jobs.quarantine_report({n: _t(spark, root, n) for n in names})
 
 
+def quarantined_rows(spark, root):
+    names = {t for t, _, _, _ in quality_jobs.CHECKED_FIELDS}
+    return quality_jobs.quarantined_rows({n: _t(spark, root, n) for n in names})
+
+
 def exact_duplicate_rows(spark, root):
     return quality_jobs.exact_duplicate_rows({n: _t(spark, root, n) for n in TABLE_NAMES})
 
@@ -319,6 +324,19 @@ def movie_rating_recommender(spark, root):
     return learning_jobs.movie_rating_recommender(_t(spark, root, "movie_ratings"), _t(spark, root, "movies"))
 
 
+def sentiment_accuracy(spark, root):
+    from keyfold.plans import learning_jobs
+
+    posts = _t(spark, root, "user_posts")
+    return learning_jobs.sentiment_accuracy(learning_jobs.post_sentiment_classifier(posts), posts)
+
+
+def rating_model_error(spark, root):
+    from keyfold.plans import learning_jobs
+
+    return learning_jobs.rating_rmse(_t(spark, root, "movie_ratings"))
+
+
 def customer_segments(spark, root):
     from keyfold.plans import learning_jobs
 

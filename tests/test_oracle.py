@@ -93,3 +93,13 @@ def test_matches_sql(spark, request, name, dataset):
     want_cols, want = duckdb_rows(root, CASES[name], TABLE_NAMES)
     assert cols == want_cols
     assert_same_rows(got, want, f"{name} on {dataset}")
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd_root"])
+def test_quarantined_rows_match_sql(spark, request, dataset):
+    root = request.getfixturevalue(dataset)
+    got_df = tables.quarantined_rows(spark, root)
+    _, got = spark_rows(got_df.select("table_name", "column_name", "reason"))
+    _, want = duckdb_rows(root, quality_jobs.quarantined_rows_sql(), TABLE_NAMES)
+    assert_same_rows(got, want, f"quarantined rows on {dataset}")
+    assert got_df.where("record IS NULL").count() == 0
