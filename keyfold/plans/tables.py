@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.plans import (
+    learning_jobs,
     log_jobs,
     movie_jobs,
     profile_jobs,
@@ -313,33 +314,23 @@ def exact_duplicate_rows(spark, root):
 
 # Learned models
 def post_sentiment_classifier(spark, root):
-    from keyfold.plans import learning_jobs
-
     return learning_jobs.post_sentiment_classifier(_t(spark, root, "user_posts"))
 
 
 def movie_rating_recommender(spark, root):
-    from keyfold.plans import learning_jobs
-
     return learning_jobs.movie_rating_recommender(_t(spark, root, "movie_ratings"), _t(spark, root, "movies"))
 
 
 def sentiment_accuracy(spark, root):
-    from keyfold.plans import learning_jobs
-
     posts = _t(spark, root, "user_posts")
     return learning_jobs.sentiment_accuracy(learning_jobs.post_sentiment_classifier(posts), posts)
 
 
 def rating_model_error(spark, root):
-    from keyfold.plans import learning_jobs
-
     return learning_jobs.rating_rmse(_t(spark, root, "movie_ratings"))
 
 
 def customer_segments(spark, root):
-    from keyfold.plans import learning_jobs
-
     return learning_jobs.customer_segments(
         _t(spark, root, "user_profiles"), _t(spark, root, "purchases"), _t(spark, root, "page_visits")
     )
