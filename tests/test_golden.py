@@ -165,3 +165,34 @@ def test_trailing_empty_field_counts_as_missing_genre(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     runners.run_missing_genre_count(spark, paths[0], out)
     assert read_output(out) == ["Missing_Genres\t1"]
+
+
+def test_malformed_records_fail_drop_or_stay(spark, scratch_dir):
+    from keyfold.sources.text import read_delimited
+
+    paths = write_inputs(scratch_dir, [["1,x,80", "2,y", ""]])
+    cols = ("id", "name", "marks")
+    kept = read_delimited(spark, paths[0], cols)
+    assert [tuple(r) for r in kept.collect()] == [("1", "x", "80"), ("2", "y", None), ("", None, None)]
+    dropped = read_delimited(spark, paths[0], cols, required=("name", "marks"), on_malformed="drop")
+    assert [tuple(r) for r in dropped.collect()] == [("1", "x", "80")]
+    failing = read_delimited(spark, paths[0], cols, required=("name", "marks"), on_malformed="fail")
+    with pytest.raises(Exception, match="malformed record"):
+        failing.collect()
+
+
+def test_fields_split_on_every_separator_without_quoting(spark, scratch_dir):
+    from keyfold.sources.text import read_delimited
+
+    paths = write_inputs(scratch_dir, [['3,"C, The",Comedy,1995', "a|b|c"]])
+    rows = read_delimited(spark, paths[0], ("movie_id", "title", "genres", "year")).collect()
+    assert tuple(rows[0]) == ("3", '"C', ' The"', "Comedy")
+    piped = read_delimited(spark, paths[0], ("x", "y"), sep="|").collect()
+    assert tuple(piped[1]) == ("a", "b")
+
+
+def test_page_text_is_kept_as_written(spark, scratch_dir):
+    paths = write_inputs(scratch_dir, [["u1,t1,/PAGE:x,click"], ["u1,Ann,30,F,Oslo"]])
+    out = os.path.join(scratch_dir, "out")
+    runners.run_user_page_visits(spark, paths[0], paths[1], out)
+    assert read_output(out) == ["u1\tAnn | 30 | F | Oslo | /PAGE:x, "]
