@@ -94,19 +94,16 @@ def users_without_activity(profiles: DataFrame, visits: DataFrame, purchases: Da
 
 
 def _city_rollup(profiles: DataFrame, facts: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    """Per-user reduction of ``facts`` co-grouped with the chosen profile city, then per city.
+    """Per-user reduction of ``facts`` joined to the chosen profile's city, then per city.
 
-    One exchange by user (profiles and facts unioned, combined map-side), one by city.
+    Facts are reduced per user with a hash aggregate that combines map-side; only the per-user
+    results meet the chosen profiles (one record per user), in a join of two inputs already
+    partitioned by user. Users without a profile drop out at the join.
     """
-    rec = F.struct(*[F.col(a) for a in PROFILE_ATTRS])
-    p = profiles.select("user_id", rec.alias("_rec"))
-    rec_type = p.schema["_rec"].dataType
-    fact_cols = facts.columns[1:]
-    p = p.select("user_id", "_rec", *[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in fact_cols])
-    f = facts.select("user_id", F.lit(None).cast(rec_type).alias("_rec"), *fact_cols)
-    per_user = p.unionByName(f).groupBy("user_id").agg(F.max("_rec").alias("_rec"), *[m.alias(n) for n, m in measures.items()])
-    per_user = per_user.where(F.col("_rec").isNotNull())
-    return per_user.groupBy(F.col("_rec.city").alias("city")).agg(*[F.sum(n).alias(n) for n in measures])
+    per_user = facts.groupBy("user_id").agg(*[m.alias(n) for n, m in measures.items()])
+    chosen = one_profile_per_user(profiles).select("user_id", "city")
+    joined = per_user.join(chosen, "user_id")
+    return joined.groupBy("city").agg(*[F.sum(n).alias(n) for n in measures])
 
 
 def spend_per_city(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
