@@ -1,6 +1,6 @@
 """Outer co-grouping of keyed inputs.
 
-The reference shape is a full outer join giving one row per key: one entity record and the list
+The result is that of a full outer join giving one row per key: one entity record and the list
 of detail values. Joining first would multiply the list by duplicate entity records, so both
 sides must be reduced per key. Instead of aggregating each side and then sort-merge joining,
 the inputs are unioned and reduced in a single ``groupBy``: one exchange, map-side partial

@@ -1,4 +1,4 @@
-"""Each table-bound job against its SQL statement of the result, run by DuckDB.
+"""Each table-bound job against a SQL statement of its result, run by DuckDB.
 
 Run on the scale-0.01 tables and on the odd tables (NULLs, copies, repeated keys).
 """
