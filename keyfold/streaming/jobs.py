@@ -88,19 +88,32 @@ def start_requests_per_ip(spark, source: str, target: str, checkpoint: str, max_
 
 
 # Requests per server and ten-minute window of request time, late rows allowed for six hours.
-def start_windowed_requests(
-    spark, source: str, target: str, checkpoint: str, lateness: str = "6 hours", width: str = "10 minutes",
-    max_files_per_trigger=None,
-) -> StreamingQuery:
-    logs = read_stream(spark, source, max_files_per_trigger)
-    windows = (
+def windowed_counts(logs: DataFrame, lateness: str = "6 hours", width: str = "10 minutes") -> DataFrame:
+    """Tumbling-window counts per server with a watermark on request time: state of a window is
+    dropped once the watermark passes its end, and rows behind the watermark are not counted."""
+    return (
         logs.withWatermark("ts", lateness)
         .groupBy("server", F.window("ts", width).alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select("server", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     )
+
+
+def start_windowed_requests(
+    spark, source: str, target: str, checkpoint: str, final_windows: str | None = None,
+    lateness: str = "6 hours", width: str = "10 minutes", max_files_per_trigger=None,
+) -> tuple[StreamingQuery, ...]:
+    """Two queries over the same stream: the keyed table ``target`` holds every window with its
+    count so far (upserted as windows change), and ``final_windows`` receives each window once,
+    appended when the watermark closes it."""
     table = KeyedTable(spark, target, ["server", "window_start"])
-    return _start(windows.writeStream.outputMode("update").foreachBatch(_upsert_into(table)), checkpoint)
+    live = windowed_counts(read_stream(spark, source, max_files_per_trigger), lateness, width)
+    queries = [_start(live.writeStream.outputMode("update").foreachBatch(_upsert_into(table)), checkpoint + "/live")]
+    if final_windows:
+        closed = windowed_counts(read_stream(spark, source, max_files_per_trigger), lateness, width)
+        sink = closed.writeStream.outputMode("append").format("parquet").option("path", final_windows)
+        queries.append(_start(sink, checkpoint + "/final"))
+    return tuple(queries)
 
 
 # Drop resent copies: rows equal in all columns are kept once.

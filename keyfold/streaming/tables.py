@@ -28,7 +28,10 @@ def streaming_requests_per_ip(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_windowed_requests(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "streaming_windowed_requests")
-    jobs.run_until_caught_up(jobs.start_windowed_requests(spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint"))
+    for q in jobs.start_windowed_requests(
+        spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint", f"{base}/final"
+    ):
+        jobs.run_until_caught_up(q)
     return KeyedTable(spark, f"{base}/out", ["server", "window_start"]).read()
 
 

@@ -113,9 +113,14 @@ def test_visit_enrichment_keeps_every_visit(spark, sf001, scratch_dir, paths):
 
 
 def test_windowed_requests_count_every_on_time_row(spark, sf001, scratch_dir, paths):
+    final = paths["copy"]
     run_in_installments(spark, sf001, "access_logs", "received_at", scratch_dir,
-                        lambda src: [jobs.start_windowed_requests(spark, src, paths["out"], paths["ckpt"], max_files_per_trigger=1)])
+                        lambda src: list(jobs.start_windowed_requests(spark, src, paths["out"], paths["ckpt"], final, max_files_per_trigger=1)))
     got = KeyedTable(spark, paths["out"], ["server", "window_start"]).read()
+    closed = spark.read.parquet(final)
+    assert closed.count() > 0
+    assert closed.count() == closed.select("server", "window_start").distinct().count()
+    assert closed.join(got, ["server", "window_start", "window_end", "n"], "left_anti").count() == 0
     logs = spark.read.parquet(table_path(sf001, "access_logs"))
     w = F.window("ts", "10 minutes")
     on_time = F.unix_micros("received_at") - F.unix_micros("ts") <= 6 * 3600 * 1_000_000
