@@ -196,3 +196,13 @@ def test_page_text_is_kept_as_written(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     runners.run_user_page_visits(spark, paths[0], paths[1], out)
     assert read_output(out) == ["u1\tAnn | 30 | F | Oslo | /PAGE:x, "]
+
+
+def test_command_line_runs_a_job(spark, scratch_dir):
+    from keyfold.__main__ import main
+
+    paths = write_inputs(scratch_dir, [["p1,2,20", "p1,x,1"], ["p2,1,5"]])
+    out, bad = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "bad")
+    assert main(["run", "sales_totals", paths[0], paths[1], out, "--quarantine", bad]) == 0
+    assert read_output(out) == ["p1\t2\t20", "p2\t1\t5"]
+    assert spark.read.parquet(bad).count() == 1
