@@ -23,18 +23,24 @@ def consecutive_pairs(
     ts: str,
     value: str,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Each row with the ``value`` of the next row of the same key, in order of ``(ts, value)``.
 
     Returns ``key, from_value, to_value`` for every row that has a successor; a key's last row
     has none. Equal ``(ts, value)`` rows are interchangeable, so the pairs are deterministic.
+    With ``distinct_rows`` exact copies of whole input rows count once; the per-bucket first
+    row does not depend on copies, so that summary reads the rows as they are.
     """
-    b = F.floor(utc_micros(ts) / bucket_micros).alias("_b")
-    rows = df.select(F.col(key), F.col(ts).alias("_ts"), F.col(value).alias("_v"), b)
+    def bucketed(d: DataFrame) -> DataFrame:
+        b = F.floor(utc_micros(ts) / bucket_micros).alias("_b")
+        return d.select(F.col(key), F.col(ts).alias("_ts"), F.col(value).alias("_v"), b)
+
+    rows = bucketed(df.distinct() if distinct_rows else df)
     w = Window.partitionBy(key, "_b").orderBy("_ts", "_v")
     rows = rows.withColumn("_next", F.lead("_v").over(w))
 
-    firsts = rows.groupBy(key, "_b").agg(F.min(F.struct("_ts", "_v")).alias("_first"))
+    firsts = bucketed(df).groupBy(key, "_b").agg(F.min(F.struct("_ts", "_v")).alias("_first"))
     wb = Window.partitionBy(key).orderBy("_b")
     bridge = firsts.select(key, "_b", F.lead(F.col("_first._v")).over(wb).alias("_bridge"))
 
@@ -50,24 +56,29 @@ def gap_sessions(
     ts: str,
     gap_micros: int,
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Label each row with the start of its session.
 
     A row starts a session when it is the key's first or comes more than ``gap_micros`` after
-    the previous row's ``ts``. Returns the input columns plus ``session_start``.
+    the previous row's ``ts``. Returns the input columns plus ``session_start``. With
+    ``distinct_rows`` exact copies of whole input rows count once; an exact copy has the same
+    ``ts`` and changes no gap, so the per-bucket summary reads the rows as they are.
     """
-    m = utc_micros(ts)
-    rows = df.withColumn("_m", m).withColumn("_b", F.floor(F.col("_m") / bucket_micros))
     w = Window.partitionBy(key, "_b").orderBy("_m")
-    prev = F.lag("_m").over(w)
-    rows = rows.withColumn("_prev", prev)
-    inner_start = F.when(F.col("_prev").isNotNull() & ((F.col("_m") - F.col("_prev")) > gap_micros), F.col("_m"))
-    rows = rows.withColumn("_inner", inner_start)
+
+    def with_starts(d: DataFrame) -> DataFrame:
+        d = d.withColumn("_m", utc_micros(ts)).withColumn("_b", F.floor(F.col("_m") / bucket_micros))
+        d = d.withColumn("_prev", F.lag("_m").over(w))
+        inner_start = F.when(F.col("_prev").isNotNull() & ((F.col("_m") - F.col("_prev")) > gap_micros), F.col("_m"))
+        return d.withColumn("_inner", inner_start)
+
+    rows = with_starts(df.distinct() if distinct_rows else df)
     rows = rows.withColumn(
         "_start_in", F.max("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
-    buckets = rows.groupBy(key, "_b").agg(
+    buckets = with_starts(df.select(key, ts)).groupBy(key, "_b").agg(
         F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.max("_inner").alias("_last_inner")
     )
     wb = Window.partitionBy(key).orderBy("_b")

@@ -60,15 +60,14 @@ def distinct_known_visits(visits: DataFrame) -> DataFrame:
 
 def page_transitions(visits: DataFrame) -> DataFrame:
     """How often users go from one page directly to the next (by ts, then page)."""
-    pairs = consecutive_pairs(distinct_known_visits(visits), "user_id", "ts", "page")
+    pairs = consecutive_pairs(known(visits), "user_id", "ts", "page", distinct_rows=True)
     pairs = pairs.select(F.col("from_value").alias("from_page"), F.col("to_value").alias("to_page"))
     return count_by(pairs, ["from_page", "to_page"])
 
 
 def visit_sessions(visits: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Sessions of each user: a new one starts after more than ``gap_micros`` of inactivity."""
-    rows = distinct_known_visits(visits).select("user_id", "ts", "page")
-    labelled = gap_sessions(rows, "user_id", "ts", gap_micros)
+    labelled = gap_sessions(known(visits), "user_id", "ts", gap_micros, distinct_rows=True)
     return labelled.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("n_visits"),
