@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.render import render_double, render_float
-from keyfold.plans import log_jobs, movie_jobs, profile_jobs, sales_jobs, stock_jobs, temperature_jobs, text_jobs, visit_jobs
+from keyfold.plans import learning_jobs, log_jobs, movie_jobs, profile_jobs, tables, sales_jobs, stock_jobs, temperature_jobs, text_jobs, visit_jobs
 from keyfold.sources.sinks import (
     MODE_FAIL_IF_EXISTS,
     MODE_REPLACE,
@@ -21,6 +21,7 @@ from keyfold.sources.sinks import (
     write_lines,
     write_quarantine,
 )
+from keyfold.sources.tables import read_table
 from keyfold.sources.text import read_delimited, read_lines
 
 # Positional layouts of the comma-separated inputs.
@@ -168,3 +169,23 @@ def run_user_post_sentiments(spark, posts_path, profiles_path, output, mode=MODE
     write_lines(profile_jobs.profile_list_text_lines(out, "sentiments"), output, mode=mode, order_by=["user_id"])
 
 
+
+
+# Jobs over a folder of Parquet tables
+def run_quarantine_report(spark, root, output, quarantine, mode=MODE_REPLACE):
+    """Write the per-field reject counts to ``output`` and every rejected row, with its table,
+    field and reason, to ``quarantine`` (partitioned by table)."""
+    tables.quarantine_report(spark, root).write.mode(mode).parquet(output)
+    tables.quarantined_rows(spark, root).write.mode(mode).partitionBy("table_name").parquet(quarantine)
+
+
+def run_post_sentiment_classifier(spark, root, output, report, mode=MODE_REPLACE):
+    """Train on labelled posts outside the held-out set, write the held-out predictions to
+    ``output`` and the held-out accuracy to ``report``; returns the accuracy."""
+    posts = read_table(spark, root, "user_posts")
+    predictions = learning_jobs.post_sentiment_classifier(posts)
+    predictions.write.mode(mode).parquet(output)
+    written = spark.read.parquet(output)
+    accuracy = learning_jobs.sentiment_accuracy(written, posts)
+    accuracy.write.mode(mode).json(report)
+    return spark.read.json(report).first()["accuracy"]

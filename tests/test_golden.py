@@ -206,3 +206,20 @@ def test_command_line_runs_a_job(spark, scratch_dir):
     assert main(["run", "sales_totals", paths[0], paths[1], out, "--quarantine", bad]) == 0
     assert read_output(out) == ["p1\t2\t20", "p2\t1\t5"]
     assert spark.read.parquet(bad).count() == 1
+
+
+def test_quarantine_report_runner_writes_rejected_rows(spark, odd_root, scratch_dir):
+    out, bad = os.path.join(scratch_dir, "report"), os.path.join(scratch_dir, "bad")
+    runners.run_quarantine_report(spark, odd_root, out, bad)
+    report = {(r.table_name, r.column_name): r.n_rejected for r in spark.read.parquet(out).collect()}
+    rows = spark.read.parquet(bad)
+    counted = {(r.table_name, r.column_name): r["count"] for r in rows.groupBy("table_name", "column_name").count().collect()}
+    assert {k: v for k, v in report.items() if v} == counted
+    assert rows.where("reason IS NULL OR record IS NULL").count() == 0
+
+
+def test_classifier_runner_reports_accuracy(spark, sf001, scratch_dir):
+    out, report = os.path.join(scratch_dir, "pred"), os.path.join(scratch_dir, "report")
+    accuracy = runners.run_post_sentiment_classifier(spark, sf001, out, report)
+    assert accuracy >= 0.8
+    assert spark.read.parquet(out).columns == ["post_id", "predicted"]
