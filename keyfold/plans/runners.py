@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.render import render_double, render_float
-from keyfold.plans import learning_jobs, log_jobs, movie_jobs, profile_jobs, tables, sales_jobs, stock_jobs, temperature_jobs, text_jobs, visit_jobs
+from keyfold.plans import (
+    learning_jobs,
+    log_jobs,
+    movie_jobs,
+    profile_jobs,
+    sales_jobs,
+    stock_jobs,
+    tables,
+    temperature_jobs,
+    text_jobs,
+    visit_jobs,
+)
 from keyfold.sources.sinks import (
     MODE_FAIL_IF_EXISTS,
     MODE_REPLACE,
