@@ -18,7 +18,7 @@ def exchanges(text: str) -> int:
 
 BATCH = [n for n in dir(tables) if not n.startswith("_") and callable(getattr(tables, n)) and n not in {
     "read_table", "page_rank_of_pages", "post_sentiment_classifier", "movie_rating_recommender", "customer_segments",
-    "DataFrame", "SparkSession",
+    "sentiment_accuracy", "rating_model_error", "DataFrame", "SparkSession",
 }]
 
 
