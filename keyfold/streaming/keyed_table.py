@@ -39,9 +39,12 @@ class KeyedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def read(self) -> DataFrame | None:
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """The latest version; with no version yet, an empty table of ``schema`` (or None)."""
         vs = self.versions()
-        return self.spark.read.parquet(self._path(vs[-1])) if vs else None
+        if vs:
+            return self.spark.read.parquet(self._path(vs[-1]))
+        return self.spark.createDataFrame([], schema) if schema else None
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``updates`` and add new keys, as version batch_id+1."""

@@ -23,7 +23,7 @@ def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
 def streaming_requests_per_ip(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "streaming_requests_per_ip")
     jobs.run_until_caught_up(jobs.start_requests_per_ip(spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint"))
-    return KeyedTable(spark, f"{base}/out", ["ip"]).read()
+    return KeyedTable(spark, f"{base}/out", ["ip"]).read("ip string, n bigint")
 
 
 def streaming_windowed_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,9 @@ def streaming_windowed_requests(spark: SparkSession, root: str) -> DataFrame:
         spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint", f"{base}/final"
     ):
         jobs.run_until_caught_up(q)
-    return KeyedTable(spark, f"{base}/out", ["server", "window_start"]).read()
+    return KeyedTable(spark, f"{base}/out", ["server", "window_start"]).read(
+        "server string, window_start timestamp, window_end timestamp, n bigint"
+    )
 
 
 def streaming_log_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -58,10 +60,12 @@ def streaming_sales_totals(spark: SparkSession, root: str) -> DataFrame:
     )
     jobs.run_until_caught_up(q_totals)
     jobs.run_until_caught_up(q_bad)
-    return KeyedTable(spark, f"{base}/out", ["product_id"]).read()
+    return KeyedTable(spark, f"{base}/out", ["product_id"]).read(
+        "product_id string, total_quantity bigint, total_revenue bigint"
+    )
 
 
 def streaming_user_activity(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "streaming_user_activity")
     jobs.run_until_caught_up(jobs.start_user_activity(spark, table_path(root, "page_visits"), f"{base}/out", f"{base}/checkpoint"))
-    return KeyedTable(spark, f"{base}/out", ["user_id"]).read()
+    return KeyedTable(spark, f"{base}/out", ["user_id"]).read("user_id string, login_date date, n_activities bigint")

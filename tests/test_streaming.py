@@ -130,3 +130,29 @@ def test_windowed_requests_count_every_on_time_row(spark, sf001, scratch_dir, pa
     joined = bounds.join(got, ["server", "window_start"], "left").fillna(0, ["n"])
     assert joined.where((F.col("n") < F.col("n_on_time")) | (F.col("n") > F.col("n_all"))).count() == 0
     assert got.count() == got.select("server", "window_start").distinct().count()
+
+
+STREAMED = {
+    "streaming_word_count": "WORD_COUNT_SQL",
+    "streaming_requests_per_ip": "REQUESTS_PER_IP_SQL",
+    "streaming_log_dedup": "DISTINCT_LOG_ROWS_SQL",
+    "streaming_visit_enrichment": "ENRICHED_VISITS_SQL",
+    "streaming_sales_totals": "SALES_TOTALS_SQL",
+    "streaming_user_activity": "LATEST_LOGIN_AND_ACTIVITY_COUNT_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED))
+def test_streamed_tables_match_sql_on_odd_rows(spark, odd_root, name):
+    from keyfold.plans import log_jobs, profile_jobs, sales_jobs, text_jobs, visit_jobs
+    from keyfold.sources.tables import TABLE_NAMES
+    from keyfold.streaming import tables as streamed
+
+    from compare import duckdb_rows, spark_rows
+
+    modules = (text_jobs, log_jobs, profile_jobs, sales_jobs, visit_jobs)
+    sql = next(getattr(m, STREAMED[name]) for m in modules if hasattr(m, STREAMED[name]))
+    cols, got = spark_rows(getattr(streamed, name)(spark, odd_root))
+    want_cols, want = duckdb_rows(odd_root, sql, TABLE_NAMES)
+    assert cols == want_cols
+    assert_same_rows(got, want, name)
