@@ -1,6 +1,6 @@
 """Mergeable sketches: approximate distinct counts and quantiles.
 
-Both are partial aggregates: each task builds a fixed-size sketch (HyperLogLog++ registers,
+Both are partial aggregates: each task builds a bounded sketch (a DataSketches HyperLogLog,
 a Greenwald-Khanna summary), only sketches are shuffled, and the estimate is deterministic for
 a given input.
 """
@@ -12,14 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative standard deviation of distinct-count estimates (1 %).
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog register count: 2^14 registers give about 0.8 % relative standard
+# error, and small groups are counted exactly while the sketch is still in its list mode.
+DISTINCT_LG_K = 14
 # Rank accuracy of quantile summaries: rank error about 1 / QUANTILE_ACCURACY of the count.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(c: str | Column, rsd: float = DISTINCT_RSD) -> Column:
-    return F.approx_count_distinct(c, rsd=rsd)
+def approx_distinct(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
 def approx_quantiles(c: str | Column, probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
