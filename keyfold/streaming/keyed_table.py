@@ -47,13 +47,21 @@ class KeyedTable:
         return self.spark.createDataFrame([], schema) if schema else None
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``updates`` and add new keys, as version batch_id+1."""
+        """Replace the rows of the keys in ``updates`` and add new keys, as version batch_id+1.
+
+        ``updates`` is read twice (its keys and its rows), so it is persisted for the duration
+        of the merge instead of recomputing the micro-batch.
+        """
         target = batch_id + 1
         base_versions = [v for v in self.versions() if v < target]
-        if base_versions:
-            base = self.spark.read.parquet(self._path(base_versions[-1]))
-            kept = base.join(updates.select(*self.key), self.key, "left_anti")
-            merged = kept.unionByName(updates.select(*base.columns))
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(self._path(target))
+        updates = updates.persist()
+        try:
+            if base_versions:
+                base = self.spark.read.parquet(self._path(base_versions[-1]))
+                kept = base.join(updates.select(*self.key), self.key, "left_anti")
+                merged = kept.unionByName(updates.select(*base.columns))
+            else:
+                merged = updates
+            merged.write.mode("overwrite").parquet(self._path(target))
+        finally:
+            updates.unpersist()
