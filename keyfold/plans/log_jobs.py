@@ -110,6 +110,11 @@ FROM access_logs GROUP BY path
 DISTINCT_IPS_PER_DAY_SQL = f"""
 SELECT {_DAY} AS day, count(*) AS n_requests, count(DISTINCT ip) AS n_ips FROM access_logs GROUP BY 1
 """
+# The job's counts are exact, so the exact heavy hitters state its result.
+HEAVY_HITTER_IPS_SQL = """
+SELECT ip, count(*) AS n FROM access_logs GROUP BY ip
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM access_logs)
+"""
 TOP_IPS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, ip) AS INTEGER) AS rank, ip, n
 FROM (SELECT ip, count(*) AS n FROM access_logs GROUP BY ip) QUALIFY rank <= 20
