@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.session import shared_folder
+
 
 def dense_ids(df: DataFrame, column: str, name: str = "idx") -> DataFrame:
     """The distinct non-NULL values of ``column`` with ids ``0 .. n-1`` (int when n fits)."""
+    shared_folder(df.sparkSession)
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
     tagged = values.select(
         column, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
