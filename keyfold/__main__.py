@@ -54,8 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         for name, fn in sorted(_runner_jobs().items()):
             print(f"run   {name} {' '.join(_inputs_of(fn))} output")
-        for name in sorted(_table_jobs()):
-            print(f"table {name} root output")
+        for name, fn in sorted(_table_jobs().items()):
+            summary = (fn.__doc__ or "").strip().split("\n")[0]
+            print(f"table {name} root output  # {summary}")
         return 0
 
     from pyspark.sql import SparkSession

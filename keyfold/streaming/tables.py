@@ -15,18 +15,21 @@ from keyfold.streaming.keyed_table import KeyedTable
 
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts maintained over text lines arriving as a stream; the full table is rewritten after each batch."""
     base = run_folder(spark, "streaming_word_count")
     jobs.run_until_caught_up(jobs.start_word_count(spark, table_path(root, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out")
 
 
 def streaming_requests_per_ip(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per client IP kept up to date in a keyed table as log rows stream in."""
     base = run_folder(spark, "streaming_requests_per_ip")
     jobs.run_until_caught_up(jobs.start_requests_per_ip(spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint"))
     return KeyedTable(spark, f"{base}/out", ["ip"]).read("ip string, n bigint")
 
 
 def streaming_windowed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per server in ten-minute windows of request time with a six-hour allowance for late rows."""
     base = run_folder(spark, "streaming_windowed_requests")
     for q in jobs.start_windowed_requests(
         spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint", f"{base}/final"
@@ -38,12 +41,14 @@ def streaming_windowed_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The log stream with resent copies dropped, each distinct row kept once."""
     base = run_folder(spark, "streaming_log_dedup")
     jobs.run_until_caught_up(jobs.start_log_dedup(spark, table_path(root, "access_logs"), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/out")
 
 
 def streaming_visit_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Each streamed page visit with the visitor's chosen profile name and city."""
     base = run_folder(spark, "streaming_visit_enrichment")
     q = jobs.start_visit_enrichment(
         spark, table_path(root, "page_visits"), read_table(spark, root, "user_profiles"),
@@ -54,6 +59,7 @@ def streaming_visit_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product totals upserted as sales lines stream in; unparseable lines go to quarantine."""
     base = run_folder(spark, "streaming_sales_totals")
     q_totals, q_bad = jobs.start_sales_totals(
         spark, table_path(root, "channel_sales"), f"{base}/out", f"{base}/checkpoint", f"{base}/quarantine"
@@ -66,6 +72,7 @@ def streaming_sales_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user latest login date and activity count upserted as visits stream in."""
     base = run_folder(spark, "streaming_user_activity")
     jobs.run_until_caught_up(jobs.start_user_activity(spark, table_path(root, "page_visits"), f"{base}/out", f"{base}/checkpoint"))
     return KeyedTable(spark, f"{base}/out", ["user_id"]).read("user_id string, login_date date, n_activities bigint")
