@@ -67,20 +67,24 @@ def _labelled(df: DataFrame, output: str, mode: str) -> None:
 
 # Text
 def run_word_count(spark, lines_path, output, mode=MODE_REPLACE):
+    """Text lines in; 'word<TAB>n' lines in byte order of the word; replaces earlier output."""
     write_keyed_text(text_jobs.word_count(read_lines(spark, lines_path)), output, "word", ["n"], mode=mode)
 
 
 def run_long_token_count(spark, lines_path, output, min_length=4, mode=MODE_REPLACE):
+    """Text lines in; one 'label<TAB>n' line, or none; replaces earlier output."""
     _labelled(text_jobs.long_token_count(read_lines(spark, lines_path), min_length=min_length), output, mode)
 
 
 def run_multi_source_word_count(spark, lines_a, lines_b, output, mode=MODE_REPLACE):
+    """Two text inputs in; 'word<TAB>n' lines in byte order; replaces earlier output."""
     out = text_jobs.multi_source_word_count(read_lines(spark, lines_a), read_lines(spark, lines_b))
     write_keyed_text(out, output, "word", ["n"], mode=mode)
 
 
 # Temperatures
 def run_min_temperature_by_country(spark, temps_path, output, quarantine=None, mode=MODE_REPLACE):
+    """Records 'country,year,temp' in; 'country<TAB>year<TAB>min' lines; rejects to ``quarantine``."""
     temps = _read(spark, temps_path, "temperatures")
     if quarantine:
         write_quarantine(temperature_jobs.min_temperature_rejects(temps), quarantine, "temperatures")
@@ -89,6 +93,7 @@ def run_min_temperature_by_country(spark, temps_path, output, quarantine=None, m
 
 
 def run_monthly_average_temperature(spark, daily_path, monthly_path, output, quarantine=None, mode=MODE_REPLACE):
+    """Daily 'date,month,temp' and monthly 'month,temp' records in; 'month<TAB>mean' with two decimals."""
     daily = _read(spark, daily_path, "daily_temps")
     monthly = _read(spark, monthly_path, "monthly_temps")
     if quarantine:
@@ -99,6 +104,7 @@ def run_monthly_average_temperature(spark, daily_path, monthly_path, output, qua
 
 # Movies and ratings
 def run_average_rating_by_movie(spark, ratings_path, output, quarantine=None, mode=MODE_REPLACE):
+    """Records 'user,movie,rating' in; 'movie<TAB>mean' as a single-precision number; rejects to ``quarantine``."""
     ratings = _read(spark, ratings_path, "ratings")
     if quarantine:
         write_quarantine(movie_jobs.rating_rejects(ratings), quarantine, "ratings")
@@ -107,43 +113,52 @@ def run_average_rating_by_movie(spark, ratings_path, output, quarantine=None, mo
 
 
 def run_voter_count_by_gender(spark, voters_path, output, gender="Female", mode=MODE_REPLACE):
+    """Records 'id,name,gender' in; one 'label<TAB>n' line, or none."""
     _labelled(profile_jobs.voter_count_by_gender(_read(spark, voters_path, "voters"), gender), output, mode)
 
 
 def run_reviews_per_user(spark, reviews_path, output, mode=MODE_REPLACE):
+    """Records keyed by their first field in; 'reviewer<TAB>n' lines in byte order."""
     out = movie_jobs.reviews_per_user(_read(spark, reviews_path, "reviews"))
     write_keyed_text(out, output, "reviewer_id", ["n"], mode=mode)
 
 
 def run_movies_in_genre(spark, movies_path, output, genre="Comedy", mode=MODE_REPLACE):
+    """Records 'id,title,genres,year' in; every matching record as its original line."""
     movies = _read(spark, movies_path, "movies", keep_line=True)
     write_lines(movie_jobs.movies_in_genre(movies, genre), output, mode=mode, order_by=["line"])
 
 
 def run_genre_year_count(spark, movies_path, output, genre="Documentary", year="1995", mode=MODE_REPLACE):
+    """Catalog records in; one 'label<TAB>n' line, or none."""
     _labelled(movie_jobs.genre_year_count(_read(spark, movies_path, "movies"), genre, year), output, mode)
 
 
 def run_missing_genre_count(spark, movies_path, output, mode=MODE_REPLACE):
+    """Catalog records in; one 'label<TAB>n' line, or none."""
     _labelled(movie_jobs.missing_genre_count(_read(spark, movies_path, "movies")), output, mode)
 
 
 def run_titles_containing(spark, movies_path, output, text="Gold", mode=MODE_REPLACE):
+    """Catalog records in; each matching title on its own line."""
     out = movie_jobs.titles_containing(_read(spark, movies_path, "movies"), text)
     write_lines(out, output, column="title", mode=mode, order_by=["title"])
 
 
 def run_all_genres_count(spark, movies_path, output, genres=("Drama", "Romance"), mode=MODE_REPLACE):
+    """Catalog records in; one 'label<TAB>n' line, or none."""
     _labelled(movie_jobs.all_genres_count(_read(spark, movies_path, "movies"), genres), output, mode)
 
 
 # Two-input jobs
 def run_user_activity(spark, logins_path, activities_path, output, mode=MODE_REPLACE):
+    """Logins 'user,date' and activities 'user,activity' in; 'user<TAB>date<TAB>a, b, ' lines."""
     out = visit_jobs.user_activity(_read(spark, logins_path, "logins"), _read(spark, activities_path, "activities"))
     write_lines(visit_jobs.user_activity_text_lines(out), output, mode=mode, order_by=["user_id"])
 
 
 def run_sales_totals(spark, online_path, store_path, output, quarantine=None, mode=MODE_REPLACE):
+    """Two channels of 'product,quantity,revenue' in; 'product<TAB>quantity<TAB>revenue' lines; rejects to ``quarantine``."""
     online, store = _read(spark, online_path, "sales"), _read(spark, store_path, "sales")
     if quarantine:
         write_quarantine(sales_jobs.sales_rejects(online, store), quarantine, "sales")
@@ -152,6 +167,7 @@ def run_sales_totals(spark, online_path, store_path, output, quarantine=None, mo
 
 
 def run_average_stock_price(spark, prices_path, volumes_path, output, quarantine=None, mode=MODE_FAIL_IF_EXISTS):
+    """Prices and volumes 'symbol,date,value' in; 'symbol<TAB>mean' lines, NaN without a price; fails if the output exists."""
     prices, volumes = _read(spark, prices_path, "prices"), _read(spark, volumes_path, "volumes")
     if quarantine:
         tagged = prices.withColumn("feed", F.lit("price"))
@@ -161,21 +177,25 @@ def run_average_stock_price(spark, prices_path, volumes_path, output, quarantine
 
 
 def run_requests_per_ip(spark, logs_a, logs_b, output, mode=MODE_FAIL_IF_EXISTS):
+    """Two server logs 'ip,ts,method,path,status' in; 'ip<TAB>n' lines; fails if the output exists."""
     out = log_jobs.requests_per_ip(_read(spark, logs_a, "logs"), _read(spark, logs_b, "logs"))
     write_keyed_text(out, output, "ip", ["n"], mode=mode)
 
 
 def run_customer_purchase_history(spark, profiles_path, purchases_path, output, mode=MODE_FAIL_IF_EXISTS):
+    """Profiles and purchases in; 'id<TAB>name | age | gender | city | p, q, ' lines; fails if the output exists."""
     out = profile_jobs.customer_purchase_history(_read(spark, profiles_path, "profiles"), _read(spark, purchases_path, "purchases"))
     write_lines(profile_jobs.profile_list_text_lines(out, "products"), output, mode=mode, order_by=["user_id"])
 
 
 def run_user_page_visits(spark, clicks_path, profiles_path, output, mode=MODE_FAIL_IF_EXISTS):
+    """Clicks 'user,ts,page,action' and profiles in; profile line with pages in time order; fails if the output exists."""
     out = profile_jobs.user_page_visits(_read(spark, clicks_path, "clicks"), _read(spark, profiles_path, "profiles"))
     write_lines(profile_jobs.profile_list_text_lines(out, "pages"), output, mode=mode, order_by=["user_id"])
 
 
 def run_user_post_sentiments(spark, posts_path, profiles_path, output, mode=MODE_FAIL_IF_EXISTS):
+    """Posts 'user,post,text,label' and profiles in; profile line with labels by post id; fails if the output exists."""
     out = profile_jobs.user_post_sentiments(_read(spark, posts_path, "posts"), _read(spark, profiles_path, "profiles"))
     write_lines(profile_jobs.profile_list_text_lines(out, "sentiments"), output, mode=mode, order_by=["user_id"])
 
