@@ -12,7 +12,7 @@ from keyfold.operators.aggregate import (
 )
 from keyfold.operators.join import attach_list, key_presence
 from keyfold.operators.ranking import rank_within, top_k
-from keyfold.operators.sequence import consecutive_pairs, gap_sessions, prior_running_max
+from keyfold.operators.sequence import consecutive_pairs, gap_sessions, positions_within_key, prior_running_max
 from keyfold.operators.setops import union_all
 from keyfold.operators.sketch import approx_distinct, approx_median, approx_quantiles
 from keyfold.operators.tokenize import tokenize
@@ -34,6 +34,7 @@ __all__ = [
     "one_per_key",
     "ordered_items",
     "parsed",
+    "positions_within_key",
     "prior_running_max",
     "rank_within",
     "reason_column",

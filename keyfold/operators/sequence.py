@@ -112,3 +112,28 @@ def prior_running_max(
     buckets = buckets.select(key, "_b", F.max("_bmax").over(wb).alias("_before"))
     out = rows.join(buckets, [key, "_b"])
     return out.withColumn(name, F.greatest("_in", "_before")).drop("_o", "_b", "_in", "_before")
+
+
+def positions_within_key(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: tuple[str, ...] = (),
+    name: str = "position",
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Each row with its 1-based position among its key's rows in order of ``(ts, *tiebreak)``.
+
+    Rows are numbered within ``(key, time bucket)``; each bucket's offset is the number of the
+    key's rows in earlier buckets, a prefix sum over one count per key and bucket. Rows with a
+    NULL key are dropped. Rows equal in every ordering column get consecutive positions in an
+    arbitrary order among themselves.
+    """
+    rows = df.where(F.col(key).isNotNull()).withColumn("_b", F.floor(utc_micros(ts) / bucket_micros))
+    w = Window.partitionBy(key, "_b").orderBy(ts, *tiebreak)
+    rows = rows.withColumn("_rn", F.row_number().over(w))
+    counts = rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_b", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
+    out = rows.join(offsets, [key, "_b"])
+    return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_rn", "_off")

@@ -280,6 +280,11 @@ def visit_sessions(spark, root):
     return visit_jobs.visit_sessions(_t(spark, root, "page_visits"))
 
 
+def user_page_visit_positions(spark, root):
+    """Each known user's visits numbered 1, 2, ... in time order (ts, then page), one row per visit."""
+    return visit_jobs.user_page_visit_positions(_t(spark, root, "page_visits"))
+
+
 def page_rank_of_pages(spark, root):
     """PageRank (damping 0.85) of pages over users' page-to-page transitions."""
     return visit_jobs.page_rank_of_pages(_t(spark, root, "page_visits"))

@@ -15,7 +15,7 @@ from keyfold.functions.timeutil import utc_date
 from keyfold.operators.aggregate import count_by
 from keyfold.operators.graph import pagerank
 from keyfold.operators.join import attach_list
-from keyfold.operators.sequence import consecutive_pairs, gap_sessions
+from keyfold.operators.sequence import consecutive_pairs, gap_sessions, positions_within_key
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -75,6 +75,13 @@ def visit_sessions(visits: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
     )
 
 
+def user_page_visit_positions(visits: DataFrame) -> DataFrame:
+    """Each visit of a known user with its 1-based position in the user's visits ordered by ts,
+    then page: the row form of a user's page list, which no single user can overflow."""
+    ranked = positions_within_key(known(visits).select("user_id", "ts", "page"), "user_id", "ts", ("page",))
+    return ranked.select("user_id", "position", "ts", "page")
+
+
 def page_rank_of_pages(visits: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of pages over the graph of users' page-to-page transitions (weights are the
     transition counts; pages visited by known users are the nodes)."""
@@ -163,3 +170,8 @@ SELECT user_id, max(CASE WHEN action = 'login' THEN {_DAY} END) AS login_date,
        count(*) FILTER (WHERE action <> 'login') AS n_activities
 FROM page_visits WHERE user_id IS NOT NULL GROUP BY user_id
 """
+# Positions are stated up to the order of rows equal in (ts, page), which look the same.
+USER_PAGE_VISIT_POSITIONS_SQL = """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY ts, page) AS position, ts, page
+FROM page_visits WHERE user_id IS NOT NULL
+"""

@@ -69,6 +69,7 @@ CASES = {
     "page_transitions": visit_jobs.PAGE_TRANSITIONS_SQL,
     "visit_sessions": visit_jobs.VISIT_SESSIONS_SQL,
     "user_activity": visit_jobs.USER_ACTIVITY_SQL,
+    "user_page_visit_positions": visit_jobs.USER_PAGE_VISIT_POSITIONS_SQL,
     "one_profile_per_user": profile_jobs.ONE_PROFILE_PER_USER_SQL,
     "profile_conflicts": profile_jobs.PROFILE_CONFLICTS_SQL,
     "voter_count_by_gender": profile_jobs.VOTER_COUNT_BY_GENDER_SQL,

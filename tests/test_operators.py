@@ -12,7 +12,7 @@ from keyfold.functions.parse import integer_reason, parse_decimal, parse_integer
 from keyfold.functions.text import space_pieces, utf16_length, whitespace_tokens, word_tokens
 from keyfold.operators.ids import dense_ids
 from keyfold.operators.join import attach_list, key_presence
-from keyfold.operators.sequence import consecutive_pairs, gap_sessions, prior_running_max
+from keyfold.operators.sequence import consecutive_pairs, gap_sessions, positions_within_key, prior_running_max
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 SECOND = 1_000_000
@@ -123,3 +123,14 @@ def test_dense_ids_are_a_permutation(spark):
     got = sorted(r.idx for r in ids.collect())
     assert got == list(range(1234))
     assert ids.select("k").distinct().count() == 1234
+
+
+def test_positions_within_key_match_sorted_numbering(spark):
+    rows = visits_rows(seed=21)
+    df = spark.createDataFrame(rows, "user_id string, ts timestamp, page string")
+    out = positions_within_key(df, "user_id", "ts", ("page",), bucket_micros=40 * SECOND)
+    got = sorted((r.user_id, r.position, r.ts, r.page) for r in out.collect())
+    want = []
+    for user, grp in groupby(sorted(rows), key=lambda r: r[0]):
+        want += [(user, i + 1, r[1], r[2]) for i, r in enumerate(grp)]
+    assert got == sorted(want)

@@ -87,3 +87,13 @@ def test_multi_source_equals_per_feed_sum(spark, odd_root):
     _, a = spark_rows(per_feed)
     _, b = spark_rows(tables.multi_source_word_count(spark, odd_root))
     assert_same_rows(b, a, "per-feed sum")
+
+
+def test_visit_positions_spell_out_the_page_lists(spark, odd_root):
+    lists = {r.user_id: list(r.pages) for r in tables.user_page_visits(spark, odd_root).collect() if r.pages}
+    rows = sorted((r.user_id, r.position, r.page) for r in tables.user_page_visit_positions(spark, odd_root).collect())
+    spelled = {}
+    for user, position, page in rows:
+        spelled.setdefault(user, []).append(page)
+        assert position == len(spelled[user])
+    assert spelled == lists
