@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyfold.functions.parse import parse_decimal, parse_double, parse_integer
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -28,32 +31,61 @@ def split_fields(lines: DataFrame, columns: Sequence[str], sep: str = ",", keep_
     return lines.select(*cols)
 
 
+def _typed(name: str, dtype: T.DataType) -> Column:
+    """Field ``name`` converted to ``dtype``: integers and decimals parse strictly (ASCII spaces
+    trimmed, no other text), other types use Spark's safe cast; NULL when it does not convert."""
+    raw = F.col(name)
+    if isinstance(dtype, T.StringType):
+        return raw
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return parse_integer(raw).try_cast(dtype)
+    if isinstance(dtype, T.DecimalType):
+        return parse_decimal(raw, dtype.simpleString())
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return parse_double(raw).try_cast(dtype)
+    return raw.try_cast(dtype)
+
+
 def read_delimited(
     spark: SparkSession,
     path: str | Sequence[str],
-    columns: Sequence[str],
+    columns: Sequence[str] | T.StructType,
     required: Sequence[str] = (),
     sep: str = ",",
     keep_line: bool = False,
     on_malformed: str = "keep",
 ) -> DataFrame:
-    """Read separated text lines into string columns by position.
+    """Read separated text lines into columns by position.
 
-    ``on_malformed`` handles rows lacking a ``required`` field: ``"keep"`` leaves them with
-    NULLs (for a later quarantine step), ``"drop"`` removes them and ``"fail"`` raises.
+    ``columns`` is a list of names (all strings) or a ``StructType`` whose fields are converted
+    to their types. A row is malformed when a ``required`` field is missing or does not convert;
+    ``on_malformed`` keeps it with NULLs (for a later quarantine step), ``"drop"`` removes it
+    and ``"fail"`` raises.
     """
-    df = split_fields(read_lines(spark, path), columns, sep, keep_line)
+    schema = columns if isinstance(columns, T.StructType) else None
+    names = [f.name for f in schema.fields] if schema else list(columns)
+    df = split_fields(read_lines(spark, path), names, sep, keep_line)
+    if schema:
+        typed = [_typed(f.name, f.dataType).alias(f.name) for f in schema.fields]
+        ok = F.lit(True)
+        for name in required:
+            ok = ok & _typed(name, schema[name].dataType).isNotNull()
+        df = df.select(*typed, *(["line"] if keep_line else []), ok.alias("_ok"))
+        present = F.col("_ok")
+    else:
+        present = F.lit(True)
+        for name in required:
+            present = present & F.col(name).isNotNull()
     if not required or on_malformed == "keep":
-        return df
-    present = F.lit(True)
-    for name in required:
-        present = present & F.col(name).isNotNull()
+        return df.drop("_ok") if schema else df
     if on_malformed == "drop":
-        return df.where(present)
-    if on_malformed == "fail":
-        msg = "malformed record: missing one of " + ", ".join(required)
-        return df.where(F.when(present, F.lit(True)).otherwise(F.raise_error(F.lit(msg))))
-    raise ValueError(f"unknown on_malformed: {on_malformed!r}")
+        out = df.where(present)
+    elif on_malformed == "fail":
+        msg = "malformed record: missing or unparseable one of " + ", ".join(required)
+        out = df.where(F.when(present, F.lit(True)).otherwise(F.raise_error(F.lit(msg))))
+    else:
+        raise ValueError(f"unknown on_malformed: {on_malformed!r}")
+    return out.drop("_ok") if schema else out
 
 
 def read_sources(spark: SparkSession, sources: Sequence[tuple[str, Sequence[str]]], sep: str = ",") -> list[DataFrame]:

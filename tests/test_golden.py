@@ -181,6 +181,23 @@ def test_malformed_records_fail_drop_or_stay(spark, scratch_dir):
         failing.collect()
 
 
+def test_typed_records_parse_strictly(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from keyfold.sources.text import read_delimited
+
+    paths = write_inputs(scratch_dir, [["NO,2001, -12", "PE,2000,7.5", "SE,x,3", "FI,1999,4"]])
+    schema = T.StructType([
+        T.StructField("country", T.StringType()), T.StructField("year", T.LongType()), T.StructField("temp", T.LongType())
+    ])
+    kept = read_delimited(spark, paths[0], schema)
+    assert [tuple(r) for r in kept.collect()] == [("NO", 2001, -12), ("PE", 2000, None), ("SE", None, 3), ("FI", 1999, 4)]
+    dropped = read_delimited(spark, paths[0], schema, required=("year", "temp"), on_malformed="drop")
+    assert [tuple(r) for r in dropped.collect()] == [("NO", 2001, -12), ("FI", 1999, 4)]
+    with pytest.raises(Exception, match="malformed record"):
+        read_delimited(spark, paths[0], schema, required=("temp",), on_malformed="fail").collect()
+
+
 def test_fields_split_on_every_separator_without_quoting(spark, scratch_dir):
     from keyfold.sources.text import read_delimited
 
