@@ -31,9 +31,10 @@ def _table_jobs() -> dict:
     }
 
 
-def _inputs_of(fn) -> list[str]:
-    params = list(inspect.signature(fn).parameters)
-    return params[1 : params.index("output")]
+def _paths_of(fn) -> list[str]:
+    """The runner's required path parameters, in order (everything without a default)."""
+    params = list(inspect.signature(fn).parameters.values())[1:]
+    return [p.name for p in params if p.default is inspect.Parameter.empty]
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run a job from text inputs to a text output")
     run.add_argument("job")
-    run.add_argument("paths", nargs="+", help="input paths in the job's order, then the output path")
+    run.add_argument("paths", nargs="+", help="the job's paths in order (see 'list'): inputs, then outputs")
     run.add_argument("--quarantine", help="folder for rejected rows (jobs that validate numbers)")
     run.add_argument("--mode", choices=["overwrite", "errorifexists"], help="override the job's save mode")
     tab = sub.add_parser("table", help="run a job over a folder of Parquet tables, writing Parquet")
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "list":
         for name, fn in sorted(_runner_jobs().items()):
-            print(f"run   {name} {' '.join(_inputs_of(fn))} output")
+            print(f"run   {name} {' '.join(_paths_of(fn))}")
         for name, fn in sorted(_table_jobs().items()):
             summary = (fn.__doc__ or "").strip().split("\n")[0]
             print(f"table {name} root output  # {summary}")
@@ -66,9 +67,9 @@ def main(argv: list[str] | None = None) -> int:
         fn = _runner_jobs().get(args.job)
         if fn is None:
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        inputs = _inputs_of(fn)
-        if len(args.paths) != len(inputs) + 1:
-            parser.error(f"{args.job} takes {len(inputs)} input path(s) and an output path")
+        names = _paths_of(fn)
+        if len(args.paths) != len(names):
+            parser.error(f"{args.job} takes {len(names)} paths: {' '.join(names)}")
         kwargs = {}
         if args.quarantine:
             if "quarantine" not in inspect.signature(fn).parameters:
@@ -76,7 +77,9 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["quarantine"] = args.quarantine
         if args.mode:
             kwargs["mode"] = args.mode
-        fn(spark, *args.paths[:-1], args.paths[-1], **kwargs)
+        result = fn(spark, *args.paths, **kwargs)
+        if result is not None:
+            print(result)
         return 0
     fn = _table_jobs().get(args.job)
     if fn is None:

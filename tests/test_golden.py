@@ -240,3 +240,11 @@ def test_classifier_runner_reports_accuracy(spark, sf001, scratch_dir):
     accuracy = runners.run_post_sentiment_classifier(spark, sf001, out, report)
     assert accuracy >= 0.8
     assert spark.read.parquet(out).columns == ["post_id", "predicted"]
+
+
+def test_command_line_runs_a_table_job_with_two_outputs(spark, sf001, scratch_dir):
+    from keyfold.__main__ import main
+
+    out, report = os.path.join(scratch_dir, "pred"), os.path.join(scratch_dir, "report")
+    assert main(["run", "post_sentiment_classifier", sf001, out, report]) == 0
+    assert spark.read.json(report).first()["accuracy"] >= 0.8
