@@ -3,6 +3,8 @@ number of shuffles each job is designed to use."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from keyfold.plans import tables
@@ -26,6 +28,7 @@ BATCH = [n for n in dir(tables) if not n.startswith("_") and callable(getattr(ta
 def test_no_python_evaluation(spark, sf0001, name):
     text = plan(getattr(tables, name)(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 @pytest.mark.parametrize("name", ["movies_in_genre", "titles_containing", "lines_containing"])
@@ -57,3 +60,26 @@ def test_top_k_merges_only_k_rows(spark, sf0001):
 def test_rank_within_genre_limits_before_shuffle(spark, sf0001):
     text = plan(tables.rank_movies_within_genre(spark, sf0001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def window_partitions(text: str) -> list[list[str]]:
+    """Partition columns of each Window node (names without expression ids)."""
+    specs = []
+    for line in text.split("\n"):
+        m = re.search(r"Window \[.*\], \[([^\]]*)\], \[[^\]]*\]\s*$", line)
+        if m:
+            specs.append([re.sub(r"#\d+L?$", "", c.strip()) for c in m.group(1).split(",") if c.strip()])
+    return specs
+
+
+@pytest.mark.parametrize(
+    "name, key",
+    [("page_transitions", "user_id"), ("visit_sessions", "user_id"), ("user_page_visit_positions", "user_id"),
+     ("late_log_rows", "server")],
+)
+def test_row_windows_are_split_by_time_bucket(spark, sf0001, name, key):
+    """Row-level windows of per-key ordered jobs partition by (key, hour bucket), so one key's
+    rows spread over many tasks; only per-bucket summaries are windowed by the key alone."""
+    specs = window_partitions(plan(getattr(tables, name)(spark, sf0001)))
+    assert [key, "_b"] in specs
+    assert all(spec in ([key, "_b"], [key]) for spec in specs)
