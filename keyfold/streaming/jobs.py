@@ -46,10 +46,14 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def _start(writer, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Start with progress in ``checkpoint``: process what is available and stop
+    (``available_now``), or keep running with a micro-batch every ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -61,6 +65,16 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+def _upserting(df: DataFrame, table: KeyedTable):
+    """Writer that upserts each micro-batch of changed keys into ``table``."""
+    return df.writeStream.outputMode("update").foreachBatch(_upsert_into(table))
+
+
+def _appending(df: DataFrame, path: str):
+    """Writer that appends rows to a Parquet folder through the exactly-once file sink."""
+    return df.writeStream.outputMode("append").format("parquet").option("path", path)
+
+
 def _upsert_into(table: KeyedTable):
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
@@ -69,22 +83,26 @@ def _upsert_into(table: KeyedTable):
 
 
 # Word count: the full table of counts is rewritten after each batch.
-def start_word_count(spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+def start_word_count(
+    spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
+) -> StreamingQuery:
     lines = read_stream(spark, source, max_files_per_trigger)
     counts = tokenize(lines, "line", "words").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def write_full(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_full), checkpoint)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_full), checkpoint, available_now, interval)
 
 
 # Requests per ip: running counts in the state store, upserted by key.
-def start_requests_per_ip(spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+def start_requests_per_ip(
+    spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
+) -> StreamingQuery:
     logs = read_stream(spark, source, max_files_per_trigger)
     counts = logs.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
     table = KeyedTable(spark, target, ["ip"])
-    return _start(counts.writeStream.outputMode("update").foreachBatch(_upsert_into(table)), checkpoint)
+    return _start(_upserting(counts, table), checkpoint, available_now, interval)
 
 
 # Requests per server and ten-minute window of request time, late rows allowed for six hours.
@@ -101,33 +119,35 @@ def windowed_counts(logs: DataFrame, lateness: str = "6 hours", width: str = "10
 
 def start_windowed_requests(
     spark, source: str, target: str, checkpoint: str, final_windows: str | None = None,
-    lateness: str = "6 hours", width: str = "10 minutes", max_files_per_trigger=None,
+    lateness: str = "6 hours", width: str = "10 minutes",
+    max_files_per_trigger=None, available_now=True, interval=None,
 ) -> tuple[StreamingQuery, ...]:
     """Two queries over the same stream: the keyed table ``target`` holds every window with its
     count so far (upserted as windows change), and ``final_windows`` receives each window once,
     appended when the watermark closes it."""
     table = KeyedTable(spark, target, ["server", "window_start"])
     live = windowed_counts(read_stream(spark, source, max_files_per_trigger), lateness, width)
-    queries = [_start(live.writeStream.outputMode("update").foreachBatch(_upsert_into(table)), checkpoint + "/live")]
+    queries = [_start(_upserting(live, table), checkpoint + "/live", available_now, interval)]
     if final_windows:
         closed = windowed_counts(read_stream(spark, source, max_files_per_trigger), lateness, width)
-        sink = closed.writeStream.outputMode("append").format("parquet").option("path", final_windows)
-        queries.append(_start(sink, checkpoint + "/final"))
+        queries.append(_start(_appending(closed, final_windows), checkpoint + "/final", available_now, interval))
     return tuple(queries)
 
 
 # Drop resent copies: rows equal in all columns are kept once.
 def start_log_dedup(
-    spark, source: str, target: str, checkpoint: str, arrival_slack: str = "1 hour", max_files_per_trigger=None
+    spark, source: str, target: str, checkpoint: str, arrival_slack: str = "1 hour",
+    max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
     logs = read_stream(spark, source, max_files_per_trigger)
     kept = logs.withWatermark("received_at", arrival_slack).dropDuplicates(list(LOG_COLUMNS))
-    return _start(kept.select(*LOG_COLUMNS).writeStream.outputMode("append").format("parquet").option("path", target), checkpoint)
+    return _start(_appending(kept.select(*LOG_COLUMNS), target), checkpoint, available_now, interval)
 
 
 # Attach each visitor's chosen profile name and city.
 def start_visit_enrichment(
-    spark, source: str, profiles: DataFrame, target: str, checkpoint: str, profile_copy: str, max_files_per_trigger=None
+    spark, source: str, profiles: DataFrame, target: str, checkpoint: str, profile_copy: str,
+    max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
     """``profiles`` is reduced to one record per user and written once to ``profile_copy``, so
     each micro-batch joins against a compact Parquet table instead of recomputing the choice."""
@@ -135,27 +155,30 @@ def start_visit_enrichment(
     chosen = spark.read.parquet(profile_copy)
     visits = read_stream(spark, source, max_files_per_trigger)
     enriched = visits.join(chosen, "user_id", "left").select("user_id", "ts", "page", "action", "name", "city")
-    return _start(enriched.writeStream.outputMode("append").format("parquet").option("path", target), checkpoint)
+    return _start(_appending(enriched, target), checkpoint, available_now, interval)
 
 
 # Sales totals: rejected rows to quarantine, valid rows summed per product and upserted.
 def start_sales_totals(
-    spark, source: str, target: str, checkpoint: str, quarantine: str, max_files_per_trigger=None
+    spark, source: str, target: str, checkpoint: str, quarantine: str,
+    max_files_per_trigger=None, available_now=True, interval=None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     sales = read_stream(spark, source, max_files_per_trigger)
     bad = rejected(sales, QUANTITY_AND_REVENUE)
-    q_bad = _start(bad.writeStream.outputMode("append").format("parquet").option("path", quarantine), checkpoint + "/quarantine")
+    q_bad = _start(_appending(bad, quarantine), checkpoint + "/quarantine", available_now, interval)
     valid = parsed(sales.select("product_id", "quantity", "revenue"), QUANTITY_AND_REVENUE)
     totals = valid.groupBy("product_id").agg(
         F.sum("quantity").alias("total_quantity"), F.sum("revenue").alias("total_revenue")
     )
     table = KeyedTable(spark, target, ["product_id"])
-    q_totals = _start(totals.writeStream.outputMode("update").foreachBatch(_upsert_into(table)), checkpoint + "/totals")
+    q_totals = _start(_upserting(totals, table), checkpoint + "/totals", available_now, interval)
     return q_totals, q_bad
 
 
 # Per-user latest login date and activity count.
-def start_user_activity(spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None) -> StreamingQuery:
+def start_user_activity(
+    spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
+) -> StreamingQuery:
     visits = read_stream(spark, source, max_files_per_trigger).where(F.col("user_id").isNotNull())
     is_login = F.col("action") == "login"
     per_user = visits.groupBy("user_id").agg(
@@ -163,4 +186,4 @@ def start_user_activity(spark, source: str, target: str, checkpoint: str, max_fi
         F.count(F.when(~is_login, 1)).alias("n_activities"),
     )
     table = KeyedTable(spark, target, ["user_id"])
-    return _start(per_user.writeStream.outputMode("update").foreachBatch(_upsert_into(table)), checkpoint)
+    return _start(_upserting(per_user, table), checkpoint, available_now, interval)

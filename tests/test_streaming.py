@@ -156,3 +156,15 @@ def test_streamed_tables_match_sql_on_odd_rows(spark, odd_root, name):
     want_cols, want = duckdb_rows(odd_root, sql, TABLE_NAMES)
     assert cols == want_cols
     assert_same_rows(got, want, name)
+
+
+def test_continuously_triggered_query_keeps_up(spark, sf001, paths):
+    q = jobs.start_requests_per_ip(
+        spark, table_path(sf001, "access_logs"), paths["out"], paths["ckpt"], available_now=False, interval="1 second"
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = KeyedTable(spark, paths["out"], ["ip"]).read()
+    assert_same_rows(rows(got), rows(batch.requests_per_ip(spark, sf001)), "continuous requests per ip")
