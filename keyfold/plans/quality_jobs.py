@@ -89,19 +89,17 @@ def quarantined_rows(tables: Mapping[str, DataFrame], fields=CHECKED_FIELDS) ->
 def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULL equal to NULL) and the extra copies.
 
-    Each table is grouped by all its columns (copies combine map-side, so a large group of
-    copies is one partial row per task), then the groups are counted.
+    Each table is one aggregate: a row count and a count of distinct whole rows, taken as one
+    struct so NULL fields compare equal. Spark plans the distinct count in two phases keyed by
+    the row itself, so copies combine map-side and a large group of copies is one partial row
+    per task.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        parts.append(
-            groups.agg(F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")).select(
-                F.lit(name).alias("table_name"),
-                F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-                F.col("n_distinct").cast("bigint").alias("n_distinct"),
-            )
+        counts = df.agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.struct(*df.columns)).alias("n_distinct")
         )
+        parts.append(counts.select(F.lit(name).alias("table_name"), "n_rows", "n_distinct"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
