@@ -1,8 +1,10 @@
 """PageRank over a weighted directed graph, as iterated DataFrame joins.
 
 Power iteration with uniform teleport and uniform redistribution of dangling mass (rank held by
-nodes without out-edges). Nodes get numeric ids once and the normalised edge list is
-partitioned by destination once. Each step is one Spark job: join the edge list with the rank
+nodes without out-edges). Nodes get numeric ids once; the normalised edge list (by destination),
+the node table and every rank vector share one hash partitioning by node id, sized by the edge
+count, so a step's joins and its aggregate by destination need no shuffle. Each step is one
+Spark job: join the edge list with the rank
 vector, sum contributions by destination, add teleport and the dangling share, and in the same
 pass measure the L1 change and the next dangling mass, the only two numbers that travel to the
 driver. The rank vector is broadcast only when its row count proves it small (N rows of two
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from keyfold.session import shared_folder
 
 MAX_BROADCAST_NODES = 4_000_000
+# Edges per partition of the normalised edge list, which every step scans once.
+EDGES_PER_PARTITION = 1_000_000
 
 
 def pagerank(
@@ -44,14 +48,20 @@ def pagerank(
 
     src_ids = v.select(F.col("node").alias("src"), F.col("vid").alias("s"))
     dst_ids = v.select(F.col("node").alias("dst"), F.col("vid").alias("d"))
-    e = edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "d", "weight")
+    # The input edges are computed once here, however expensive their plan.
+    e = edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "d", "weight").checkpoint()
     out_w = e.groupBy("s").agg(F.sum("weight").alias("_w"))
     links = e.join(out_w, "s").select(
         F.col("s").alias("src"), F.col("d").alias("dst"), (F.col("weight") / F.col("_w")).alias("p")
-    ).repartition("dst").checkpoint()
+    ).checkpoint()
+    # One hash partitioning by node id, sized by the edge count, shared by the edge list (by
+    # destination), the node table and every rank vector: per step, only the rank broadcast
+    # moves data; the joins and the aggregate by destination stay within partitions.
+    parts = max(spark.sparkContext.defaultParallelism, -(-links.count() // EDGES_PER_PARTITION))
+    links = links.repartition(parts, "dst").checkpoint()
     ids = v.join(out_w, v["vid"] == out_w["s"], "left").select(
         F.col("vid").alias("id"), F.col("s").isNull().alias("dangling")
-    ).checkpoint()
+    ).repartition(parts, "id").checkpoint()
 
     small = n <= max_broadcast_nodes
     rank = ids.withColumn("r", F.lit(1.0 / n)).checkpoint()
@@ -61,9 +71,9 @@ def pagerank(
         side = F.broadcast(rank) if small else rank
         c = links.join(side.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("r")).alias("c")
-        )
+        ).withColumnRenamed("dst", "id")
         base = (1 - damping) / n + damping * dangling_mass / n
-        nxt = ids.join(c, ids["id"] == c["dst"], "left").select(
+        nxt = ids.join(c, "id", "left").select(
             "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("r")
         )
         nxt = nxt.checkpoint() if step % checkpoint_every == 0 else nxt.cache()
