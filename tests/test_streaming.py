@@ -168,3 +168,19 @@ def test_continuously_triggered_query_keeps_up(spark, sf001, paths):
         q.stop()
     got = KeyedTable(spark, paths["out"], ["ip"]).read()
     assert_same_rows(rows(got), rows(batch.requests_per_ip(spark, sf001)), "continuous requests per ip")
+
+
+def test_keyed_table_upserts_are_idempotent_on_replay(spark, scratch_dir):
+    table = KeyedTable(spark, os.path.join(scratch_dir, "kt"), ["k"])
+    assert table.read() is None
+    assert table.read("k string, n bigint").count() == 0
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
+    second = spark.createDataFrame([("b", 5), ("c", 1)], "k string, n bigint")
+    table.upsert(first, 0)
+    table.upsert(second, 1)
+    expected = [("a", 1), ("b", 5), ("c", 1)]
+    assert sorted(tuple(r) for r in table.read().collect()) == expected
+    # A replayed batch rebuilds its version from the same base instead of stacking on itself.
+    table.upsert(second, 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == expected
+    assert table.versions() == [1, 2]
