@@ -17,6 +17,17 @@ from keyfold.functions.timeutil import MICROS_PER_HOUR, utc_micros
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
 
 
+def _drop_copies_in_buckets(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Drop exact copies inside the ``(key, _b)`` partitioning: sorted by ``order`` and then by
+    every other column, a copy sits right after its original. The window that follows reuses
+    this partitioning and ordering, so dedup adds no shuffle and no sort."""
+    others = [c for c in rows.columns if c not in (key, "_b", *order)]
+    whole = F.struct(*[F.col(c) for c in rows.columns if c not in (key, "_b")])
+    w = Window.partitionBy(key, "_b").orderBy(*order, *others)
+    copy = F.coalesce(F.lag(whole).over(w).eqNullSafe(whole), F.lit(False))
+    return rows.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+
+
 def consecutive_pairs(
     df: DataFrame,
     key: str,
@@ -36,7 +47,12 @@ def consecutive_pairs(
         b = F.floor(utc_micros(ts) / bucket_micros).alias("_b")
         return d.select(F.col(key), F.col(ts).alias("_ts"), F.col(value).alias("_v"), b)
 
-    rows = bucketed(df.distinct() if distinct_rows else df)
+    if distinct_rows:
+        whole = df.withColumn("_b", F.floor(utc_micros(ts) / bucket_micros))
+        whole = _drop_copies_in_buckets(whole, key, [ts, value])
+        rows = whole.select(F.col(key), F.col(ts).alias("_ts"), F.col(value).alias("_v"), "_b")
+    else:
+        rows = bucketed(df)
     w = Window.partitionBy(key, "_b").orderBy("_ts", "_v")
     rows = rows.withColumn("_next", F.lead("_v").over(w))
 
@@ -65,20 +81,25 @@ def gap_sessions(
     ``distinct_rows`` exact copies of whole input rows count once; an exact copy has the same
     ``ts`` and changes no gap, so the per-bucket summary reads the rows as they are.
     """
-    w = Window.partitionBy(key, "_b").orderBy("_m")
+    w = Window.partitionBy(key, "_b").orderBy(ts)
+
+    def bucketed(d: DataFrame) -> DataFrame:
+        return d.withColumn("_b", F.floor(utc_micros(ts) / bucket_micros))
 
     def with_starts(d: DataFrame) -> DataFrame:
-        d = d.withColumn("_m", utc_micros(ts)).withColumn("_b", F.floor(F.col("_m") / bucket_micros))
-        d = d.withColumn("_prev", F.lag("_m").over(w))
+        d = d.withColumn("_m", utc_micros(ts)).withColumn("_prev", F.lag("_m").over(w))
         inner_start = F.when(F.col("_prev").isNotNull() & ((F.col("_m") - F.col("_prev")) > gap_micros), F.col("_m"))
         return d.withColumn("_inner", inner_start)
 
-    rows = with_starts(df.distinct() if distinct_rows else df)
+    if distinct_rows:
+        rows = with_starts(_drop_copies_in_buckets(bucketed(df), key, [ts]))
+    else:
+        rows = with_starts(bucketed(df))
     rows = rows.withColumn(
         "_start_in", F.max("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
-    buckets = with_starts(df.select(key, ts)).groupBy(key, "_b").agg(
+    buckets = with_starts(bucketed(df.select(key, ts))).groupBy(key, "_b").agg(
         F.min("_m").alias("_first"), F.max("_m").alias("_last"), F.max("_inner").alias("_last_inner")
     )
     wb = Window.partitionBy(key).orderBy("_b")
