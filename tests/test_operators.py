@@ -134,3 +134,37 @@ def test_positions_within_key_match_sorted_numbering(spark):
     for user, grp in groupby(sorted(rows), key=lambda r: r[0]):
         want += [(user, i + 1, r[1], r[2]) for i, r in enumerate(grp)]
     assert got == sorted(want)
+
+
+def visits_with_copies(seed=33):
+    """Made-up visits with an extra column, exact copies, and rows differing only in action."""
+    rows = [(u, ts, p, "view") for u, ts, p in visits_rows(seed=seed)]
+    rows += [(u, ts, p, "click") for u, ts, p, _ in rows[:15]]
+    rows += [(u, ts, p, None) for u, ts, p, _ in rows[20:25]]
+    return rows + rows[:30]
+
+
+def test_pairs_and_sessions_drop_exact_copies(spark):
+    rows = visits_with_copies()
+    df = spark.createDataFrame(rows, "user_id string, ts timestamp, page string, action string")
+    distinct = sorted(set(rows), key=lambda r: (r[0], r[1], r[2], r[3] or ""))
+
+    pairs = consecutive_pairs(df, "user_id", "ts", "page", bucket_micros=45 * SECOND, distinct_rows=True)
+    want_pairs = []
+    for user, grp in groupby(sorted(distinct, key=lambda r: (r[0], r[1], r[2])), key=lambda r: r[0]):
+        g = list(grp)
+        want_pairs += [(user, a[2], b[2]) for a, b in zip(g, g[1:])]
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(want_pairs)
+
+    gap = 30 * 60 * SECOND
+    out = gap_sessions(df, "user_id", "ts", gap, bucket_micros=20 * 60 * SECOND, distinct_rows=True)
+    got = sorted((r.user_id, r.ts, r.page, r.action or "", r.session_start) for r in out.collect())
+    want = []
+    for user, grp in groupby(sorted(distinct, key=lambda r: (r[0], r[1])), key=lambda r: r[0]):
+        start, prev = None, None
+        for r in grp:
+            if prev is None or (r[1] - prev).total_seconds() > 1800:
+                start = r[1]
+            want.append((user, r[1], r[2], r[3] or "", start))
+            prev = r[1]
+    assert got == sorted(want)
