@@ -28,19 +28,23 @@ def movies_in_genre(movies: DataFrame, genre: str = "Comedy") -> DataFrame:
 
 
 def genre_year_count(movies: DataFrame, genre: str = "Documentary", year: str = "1995", label: str | None = None) -> DataFrame:
+    """One labelled count of catalog rows with genre 'Documentary' and year exactly '1995'."""
     pred = F.col("genres").contains(genre) & (F.col("year") == F.lit(year))
     return count_where(movies, pred, label or f"{genre}_{year}")
 
 
 def missing_genre_count(movies: DataFrame, label: str = "Missing_Genres") -> DataFrame:
+    """One labelled count of catalog rows with an empty or missing genres field."""
     return count_where(movies, F.coalesce(F.col("genres"), F.lit("")) == "", label)
 
 
 def titles_containing(movies: DataFrame, text: str = "Gold") -> DataFrame:
+    """Titles of catalog rows whose title contains 'Gold' (case-sensitive)."""
     return movies.where(F.col("title").contains(text)).select("title")
 
 
 def all_genres_count(movies: DataFrame, genres: Sequence[str] = ("Drama", "Romance"), label: str = "Drama_Romantic") -> DataFrame:
+    """One labelled count of catalog rows whose genres contain both 'Drama' and 'Romance'."""
     pred = F.lit(True)
     for g in genres:
         pred = pred & F.col("genres").contains(g)
@@ -48,14 +52,17 @@ def all_genres_count(movies: DataFrame, genres: Sequence[str] = ("Drama", "Roman
 
 
 def reviews_per_user(ratings: DataFrame) -> DataFrame:
+    """Rating rows per reviewer, repeated rows included."""
     return count_by(ratings.select(F.col("user_id").alias("reviewer_id")), "reviewer_id")
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """Ratings whose rating parses as an integer, with the parsed value."""
     return parsed(ratings.select("user_id", "movie_id", "rating"), RATING)
 
 
 def rating_rejects(ratings: DataFrame) -> DataFrame:
+    """Rating rows whose rating does not parse, with the reason."""
     return rejected(ratings, RATING)
 
 
@@ -68,10 +75,12 @@ def rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def average_rating_by_movie(ratings: DataFrame) -> DataFrame:
+    """Mean valid rating per movie id."""
     return rating_stats(ratings).select("movie_id", "avg_rating")
 
 
 def average_rating_text_lines(ratings: DataFrame) -> DataFrame:
+    """``movie_id<TAB>mean`` lines with the mean as a single-precision number."""
     out = average_rating_by_movie(ratings)
     return out.select("movie_id", F.concat_ws("\t", "movie_id", render_float("avg_rating")).alias("line"))
 
@@ -88,6 +97,7 @@ def catalog_titles(movies: DataFrame) -> DataFrame:
 
 
 def movies_per_genre(movies: DataFrame) -> DataFrame:
+    """Distinct catalog movies per genre name."""
     return movie_genres(movies).groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"))
 
 
@@ -112,6 +122,7 @@ def dangling_movie_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 20, min_ratings: int = 50) -> DataFrame:
+    """The twenty best-rated catalog movies among those with at least fifty valid ratings."""
     stats = rating_stats(ratings).where(F.col("n_ratings") >= min_ratings)
     cand = stats.join(catalog_titles(movies), "movie_id")
     order = [F.col("avg_rating").desc(), F.col("n_ratings").desc(), F.col("movie_id").asc()]
@@ -119,6 +130,7 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = 20, min_rat
 
 
 def rank_movies_within_genre(ratings: DataFrame, movies: DataFrame, min_ratings: int = 20, max_rank: int = 10) -> DataFrame:
+    """Movies ranked by mean rating within each genre (ties share a rank), ranks up to ten."""
     stats = rating_stats(ratings).where(F.col("n_ratings") >= min_ratings).select("movie_id", "n_ratings", "avg_rating")
     cand = stats.join(movie_genres(movies), "movie_id")
     ranked = rank_within(cand, ["genre"], [F.col("avg_rating").desc()], max_rank)

@@ -21,6 +21,7 @@ VOTER_LABEL = "No. of female voters are :"
 
 
 def one_profile_per_user(profiles: DataFrame) -> DataFrame:
+    """The chosen profile record of each user (greatest name, age, gender, city by bytes, NULL lowest)."""
     return one_per_key(profiles, "user_id", PROFILE_ATTRS)
 
 
@@ -65,10 +66,12 @@ def profile_list_line(result: DataFrame, list_col: str) -> Column:
 
 
 def profile_list_text_lines(result: DataFrame, list_col: str) -> DataFrame:
+    """Outer co-group results as text lines; carries ``user_id`` for ordered output."""
     return result.select("user_id", profile_list_line(result, list_col).alias("line"))
 
 
 def purchase_history_text_lines(profiles: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The purchase history as the text lines the job writes, one per customer."""
     return profile_list_text_lines(customer_purchase_history(profiles, purchases), "products")
 
 
@@ -79,6 +82,7 @@ def orphan_purchases(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def users_without_activity(profiles: DataFrame, visits: DataFrame, purchases: DataFrame, posts: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Users with a profile but no visit, purchase, post or rating."""
     flags = key_presence(
         "user_id",
         {
@@ -107,6 +111,7 @@ def _city_rollup(profiles: DataFrame, facts: DataFrame, measures: dict[str, Colu
 
 
 def spend_per_city(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Purchases and total valid amount per city of the buyer's chosen profile."""
     facts = purchases.select("user_id", parse_integer("amount").alias("amount")).where(F.col("amount").isNotNull())
     out = _city_rollup(
         profiles, facts, {"n_purchases": F.count("amount"), "total_amount": F.sum("amount")}
@@ -117,6 +122,7 @@ def spend_per_city(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def sentiment_share_per_city(posts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Positive, negative and neutral posts per city of the poster's chosen profile."""
     facts = posts.select("user_id", "sentiment").where(F.col("sentiment").isin(*SENTIMENTS))
     measures = {f"n_{s.lower()}": F.count(F.when(F.col("sentiment") == s, 1)) for s in SENTIMENTS}
     out = _city_rollup(profiles, facts, measures)
@@ -128,6 +134,7 @@ def sentiment_share_per_city(posts: DataFrame, profiles: DataFrame) -> DataFrame
 
 
 def product_buyers(purchases: DataFrame) -> DataFrame:
+    """Purchase rows and distinct buyers per product."""
     return purchases.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_purchases"), F.count_distinct("user_id").alias("n_buyers")
     )

@@ -27,10 +27,12 @@ def sales_totals(*channels: DataFrame) -> DataFrame:
 
 
 def sales_rejects(*channels: DataFrame) -> DataFrame:
+    """Sales lines whose quantity or revenue does not parse, with the reason."""
     return rejected(union_all(*channels), QUANTITY_AND_REVENUE)
 
 
 def approx_revenue_quartiles_per_channel(sales: DataFrame) -> DataFrame:
+    """Valid lines and approximate revenue quartiles per sales channel."""
     valid = parsed(sales.select("channel", "revenue"), REVENUE)
     q = approx_quantiles("revenue", (0.25, 0.5, 0.75))
     out = valid.groupBy("channel").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))

@@ -34,15 +34,18 @@ def average_stock_price_of_feed(feed: DataFrame) -> DataFrame:
 
 
 def average_stock_price(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Unweighted mean of valid prices per symbol; symbols with only volume rows appear with no price."""
     return average_stock_price_of_feed(_tagged(prices, volumes))
 
 
 def average_stock_price_text_lines(result: DataFrame) -> DataFrame:
+    """``symbol<TAB>mean`` lines, ``NaN`` when a symbol has no price."""
     line = F.concat_ws("\t", "symbol", render_double("avg_price"))
     return result.select("symbol", line.alias("line"))
 
 
 def price_rejects(feed: DataFrame) -> DataFrame:
+    """Price rows whose value does not parse, with the reason."""
     return rejected(feed.where(F.col("feed") == "price"), PRICE)
 
 
@@ -57,11 +60,13 @@ def daily_prices(feed: DataFrame) -> DataFrame:
 
 
 def moving_average_stock_price(feed: DataFrame, days: int = 5) -> DataFrame:
+    """Daily mean price per symbol and its average over the last five trading days present."""
     w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(-(days - 1), Window.currentRow)
     return daily_prices(feed).withColumn(f"avg_{days}", F.avg("day_price").over(w))
 
 
 def daily_price_change(feed: DataFrame) -> DataFrame:
+    """Change and relative change of each symbol's daily price from its previous trading day."""
     w = Window.partitionBy("symbol").orderBy("trade_date")
     d = daily_prices(feed)
     d = d.withColumn("prev_date", F.lag("trade_date").over(w)).withColumn("_prev", F.lag("day_price").over(w))

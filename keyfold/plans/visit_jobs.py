@@ -21,26 +21,31 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def known(visits: DataFrame) -> DataFrame:
+    """Visits that carry a user id."""
     return visits.where(F.col("user_id").isNotNull())
 
 
 def visits_per_page(visits: DataFrame) -> DataFrame:
+    """Visits and distinct known visitors per page."""
     return visits.groupBy("page").agg(
         F.count(F.lit(1)).alias("n_visits"), F.count_distinct("user_id").alias("n_users")
     )
 
 
 def action_counts_per_user(visits: DataFrame) -> DataFrame:
+    """Visit rows per known user and action."""
     return count_by(known(visits).select("user_id", "action"), ["user_id", "action"])
 
 
 def first_and_last_visit_per_user(visits: DataFrame) -> DataFrame:
+    """First and last visit time and visit count per known user."""
     return known(visits).groupBy("user_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_visits")
     )
 
 
 def login_days_per_user(visits: DataFrame) -> DataFrame:
+    """Distinct UTC login days and the latest one per user."""
     logins = known(visits).where(F.col("action") == "login").select("user_id", utc_date("ts").alias("day"))
     return logins.groupBy("user_id").agg(
         F.count_distinct("day").alias("n_days"), F.max("day").alias("last_login")
@@ -48,6 +53,7 @@ def login_days_per_user(visits: DataFrame) -> DataFrame:
 
 
 def daily_active_users(visits: DataFrame) -> DataFrame:
+    """Visits and distinct known users per UTC day."""
     return visits.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_visits"), F.count_distinct("user_id").alias("n_users")
     )
@@ -99,6 +105,7 @@ def login_rows(visits: DataFrame) -> DataFrame:
 
 
 def activity_rows(visits: DataFrame) -> DataFrame:
+    """Non-login visits of known users as ``user_id, activity``."""
     act = known(visits).where(F.col("action") != "login")
     return act.select("user_id", F.col("action").alias("activity"))
 
@@ -127,6 +134,7 @@ def user_activity_of_visits(visits: DataFrame) -> DataFrame:
 
 
 def user_activity_text_lines(result: DataFrame) -> DataFrame:
+    """``user_id<TAB>login_date<TAB>a, b, `` lines; carries ``user_id`` for ordered output."""
     line = F.concat_ws("\t", "user_id", text_or_empty("login_date"), list_with_trailing_separators("activities"))
     return result.select("user_id", line.alias("line"))
 
