@@ -28,14 +28,17 @@ def _col(c: Column | str) -> Column:
 
 
 def word_tokens(c: Column | str) -> Column:
+    """Runs of characters other than space, tab, LF, CR and form feed."""
     return F.regexp_extract_all(_col(c), F.lit(WORD_TOKENS), 0)
 
 
 def whitespace_tokens(c: Column | str) -> Column:
+    """Runs of characters other than space, tab, LF, vertical tab, form feed and CR."""
     return F.regexp_extract_all(_col(c), F.lit(WHITESPACE_TOKENS), 0)
 
 
 def space_pieces(c: Column | str) -> Column:
+    """Pieces between single spaces; trailing empty pieces dropped, an empty line gives one."""
     line = _col(c)
     body = F.rtrim(line)
     return (

@@ -14,6 +14,7 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_micros(ts: Column | str) -> Column:
+    """Microseconds since the Unix epoch."""
     return F.unix_micros(_col(ts))
 
 

@@ -30,4 +30,5 @@ def approx_quantiles(c: str | Column, probabilities: Sequence[float], accuracy:
 
 
 def approx_median(c: str | Column, accuracy: int = QUANTILE_ACCURACY) -> Column:
+    """A value of the input whose rank is close to half the count."""
     return F.percentile_approx(c, 0.5, accuracy)

@@ -33,6 +33,7 @@ def reason_column(checks: Sequence[Check]) -> Column:
 
 
 def tag_reasons(df: DataFrame, checks: Sequence[Check], name: str = "reason") -> DataFrame:
+    """Add the rejection reason column (NULL for good rows)."""
     return df.withColumn(name, reason_column(checks))
 
 
@@ -54,4 +55,5 @@ def rejected(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def split_valid(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
+    """Good rows with parsed values, and rejected rows with reasons."""
     return parsed(df, checks), rejected(df, checks)

@@ -32,6 +32,7 @@ def write_lines(
 
 
 def keyed_line(key: str, values: Sequence[str | Column], sep: str = "\t") -> Column:
+    """``key<sep>value<sep>...`` with NULLs printed as empty text."""
     parts = [text_or_empty(key)] + [text_or_empty(v) for v in values]
     return F.concat_ws(sep, *parts)
 

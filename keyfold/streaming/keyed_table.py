@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class KeyedTable:
+    """One row per ``key``, stored as Parquet versions under ``root``; see the module notes."""
+
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
