@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import licenses, packing, quality_rules, token_files
+from keyfold.llm import licenses, near_duplicates, packing, quality_rules, token_files
 from keyfold.session import run_folder
 from keyfold.sources.tables import read_table
 
@@ -54,3 +54,9 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to. The smallest id of a group is kept."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), words=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
