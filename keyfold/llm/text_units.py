@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Texts are handled in runs of about this many bytes, so memory follows the longest text and not
 # the number of rows in a batch.
-RUN_BYTES = 24 << 20
+RUN_BYTES = 12 << 20
 
 
 def runs_of_rows(batch: pa.RecordBatch, column: str, run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
@@ -105,7 +105,7 @@ class UnitEncoder:
     ``encode_many`` gives the ids of each of a list of texts. ``id_bytes`` holds the number of
     bytes behind each id; with it, words are encoded as one long text and told apart afterwards."""
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], id_bytes: np.ndarray, remember: int = 1_500_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], id_bytes: np.ndarray, remember: int = 500_000):
         self._encode_many = encode_many
         self._id_bytes = id_bytes
         self._remember = remember
