@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import licenses, near_duplicates, packing, quality_rules, token_files
+from keyfold.llm import (
+    byte_pair_words,
+    licenses,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    token_files,
+    web_archives,
+)
 from keyfold.session import run_folder
 from keyfold.sources.tables import read_table
 
@@ -60,3 +69,29 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that each document belongs to. The smallest id of a group is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"), words=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give checksums of both."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pair_words.encode_texts(read_table(spark, root, "documents"), ranks)
+    return byte_pair_words.decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.expr("cast(octet_length(ids) / 4 as long)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and describe each page's record."""
+    folder = run_folder(spark, "web-archives")
+    index = web_archives.write_archives(read_table(spark, root, "pages"), folder)
+    return web_archives.read_archives(spark, folder, index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents by a model learned from the labels that are not held out."""
+    return quality_model.score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
