@@ -14,6 +14,7 @@ from keyfold.llm import (
     packing,
     quality_model,
     quality_rules,
+    repeated_spans,
     token_files,
     web_archives,
 )
@@ -95,3 +96,19 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality scores of all documents by a model learned from the labels that are not held out."""
     return quality_model.score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes or more that occur elsewhere too, and a
+    checksum of what remains."""
+    documents = read_table(spark, root, "documents")
+    spans = repeated_spans.repeated_spans(documents, length=400).select(
+        *repeated_spans.KEY,
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    return repeated_spans.with_spans(documents, spans).select(
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
+    )
