@@ -11,6 +11,7 @@ from keyfold.llm import (
     byte_pair_words,
     licenses,
     near_duplicates,
+    nearest,
     packing,
     quality_model,
     quality_rules,
@@ -112,3 +113,9 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     return repeated_spans.with_spans(documents, spans).select(
         "document.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
