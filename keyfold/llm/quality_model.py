@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.shared_files import written
@@ -149,24 +149,51 @@ def _matrix(values: pa.Array) -> np.ndarray:
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), len(STATISTICS))
 
 
+def learn_from_labels(
+    texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality"
+) -> QualityModel:
+    """A model of the labels that are not held out; ``texts`` has ``id`` and ``statistics``. NULL labels are
+    skipped, and an id with several labels counts once, as 1 if any is."""
+    known = labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).cast("long").alias("id"))
+    known = known.agg(F.max(label_column).alias("label"))
+    return fit_quality_model(written(texts.where(~_held_out()).join(known, "id").select("statistics", "label"), "labelled"))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def score_documents(
     documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
 ) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1, higher for better documents) and ``predicted`` (1 from 0.5).
 
-    A third of all ids is held out: their labels are never used. ``labels`` has ids and 0 or 1; NULL labels
-    are skipped, and an id with several labels counts once, as 1 if any is. A NULL text counts as empty.
-    Rows without an id are scored but never learned from. Without any label all scores are 0.5."""
+    A third of all ids is held out: their labels are never used. ``labels`` has ids and 0 or 1. A NULL text
+    counts as empty. Rows without an id are scored but never learned from. Without any label all scores
+    are 0.5."""
     texts = written(text_statistics(documents, id_column, text_column), "text-statistics")
-    held_out = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    known = labels.where(F.col(label_column).isNotNull()).groupBy(F.col(id_column).cast("long").alias("id"))
-    known = known.agg(F.max(label_column).alias("label"))
-    model = fit_quality_model(written(texts.where(~held_out).join(known, "id").select("statistics", "label"), "labelled"))
+    model = learn_from_labels(texts, labels, id_column, label_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array(model.score(_matrix(batch.column(2))), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), scores], ["doc_id", "held_out", "score"])
 
-    scored = texts.select("id", held_out.alias("held_out"), "statistics").mapInArrow(score, "doc_id long, held_out boolean, score double")
+    scored = texts.select("id", _held_out().alias("held_out"), "statistics")
+    scored = scored.mapInArrow(score, "doc_id long, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def keep_good(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
+) -> DataFrame:
+    """The rows of ``documents`` that score 0.5 or more, by a model learned as in ``score_documents``."""
+    texts = written(text_statistics(documents, id_column, text_column), "text-statistics")
+    model, at = learn_from_labels(texts, labels, id_column, label_column), documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in runs_of_rows(batch, text_column):
+                yield rows.filter(pa.array(model.score(statistics_of(rows.column(at))) >= 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -7,7 +7,7 @@ no Python runs on the executors and nothing is shuffled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +26,14 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A text passes if ``measure`` lies from ``least`` to ``most``; None leaves a side open."""
+    """A text passes if ``measure`` lies from ``least`` to ``most``; None leaves a side open. The rule says
+    nothing about texts of fewer than ``from_words`` words."""
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    from_words: int = 0
 
 
 # The base rules reject short and self-repeating texts whatever the other rules say.
@@ -48,6 +50,14 @@ RULES = (
 )
 
 
+# Ratios say little about a few words, and a short text may well be clean: these rules keep it, if it has
+# any word at all.
+LENIENT_RULES = (
+    Rule("no words", "n_words", least=1),
+    *(replace(rule, from_words=50) for rule in (*BASE_RULES[1:], *RULES)),
+)
+
+
 def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
@@ -109,7 +119,7 @@ def _breaks(rule: Rule) -> Column:
     value = F.expr(f"try_divide({', '.join(rule.measure.split(' / '))})" if " / " in rule.measure else rule.measure)
     low = value < rule.least if rule.least is not None else F.lit(False)
     high = value > rule.most if rule.most is not None else F.lit(False)
-    return F.coalesce(low | high, F.lit(False))
+    return F.coalesce((low | high) & (F.col("n_words") >= rule.from_words), F.lit(False))
 
 
 def judge(
@@ -127,7 +137,10 @@ def judge(
     return judged.withColumn("kept", F.size("broken_rules") == 0)
 
 
-def keep_prose(documents: DataFrame, text_column: str = "text") -> DataFrame:
+def keep_prose(documents: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = LENIENT_RULES) -> DataFrame:
     """The rows of ``documents`` that break no rule, with their own columns."""
     whole = documents.select(F.struct(*documents.columns).alias("document"), F.col(text_column).alias("text"))
-    return judge(whole).where("kept").select("document.*")
+    judged = judge(whole, base=(), rules=rules).select("document", "kept", F.monotonically_increasing_id().alias("row"))
+    # The row number keeps the optimizer from moving the filter below the projections, where it would
+    # write out every measure again for each use.
+    return judged.where("kept AND row >= 0").select("document.*")

@@ -27,7 +27,8 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -36,7 +37,7 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     starts in the corpus, how many ids it has, and their checksum."""
     folder = run_folder(spark, "token-files")
     files = token_files.write_token_files(
-        read_table(spark, root, "documents"), folder, _tokenizer("byte_bpe_50k.json"), END_ID
+        read_table(spark, root, "documents"), folder, tokenizer_path("byte_bpe_50k.json"), END_ID
     )
     return token_files.read_token_files(spark, folder, files).select(
         "doc_id",
@@ -49,7 +50,7 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 1,024 tokens."""
     return packing.pack_documents(
-        read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS
+        read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS
     )
 
 
@@ -75,7 +76,7 @@ def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode the ids again, and give checksums of both."""
-    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     encoded = byte_pair_words.encode_texts(read_table(spark, root, "documents"), ranks)
     return byte_pair_words.decode_ids(encoded, ranks).select(
         "doc_id",
