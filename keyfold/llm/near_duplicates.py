@@ -17,6 +17,7 @@ still join two components.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import sqrt
 
 import numpy as np
@@ -33,8 +34,9 @@ COORDINATES = 64
 # Trees are independent; one keeps a pair at the threshold together with a chance of about 0.7.
 TREES = 10
 LEVELS = 6
-FIRST_BRANCHES = 2
+STEP = 2  # coordinates that one level branches on
 LEAF = 12
+CENTRE_BITS = 32  # of the sketch, enough to tell which member is the most central
 
 _FACTORS = mix(np.arange(100, 100 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
 
@@ -84,12 +86,12 @@ def _sign(documents: DataFrame, words: int) -> DataFrame:
 
 def _branches(node: Column, values: Column, threshold: float) -> Column:
     """The children of ``node`` that a member with ``values`` goes to: one, and sometimes a second one,
-    so that there are 1 / threshold on average."""
-    second = F.pmod(F.xxhash64(node, F.lit("second")), F.lit(1000)) < round(1000 * (1 / threshold - 1))
+    so that there are as many on average as keep a pair at the threshold alive."""
+    second = F.pmod(F.xxhash64(node, F.lit("second")), F.lit(1000)) < round(1000 * (threshold**-STEP - 1))
 
     def child(k: int) -> Column:
-        coordinate = F.pmod(F.xxhash64(node, F.lit(k)), F.lit(COORDINATES)).cast("int")
-        return F.xxhash64(node, coordinate, F.get(values, coordinate))
+        chosen = [F.pmod(F.xxhash64(node, F.lit(k), F.lit(i)), F.lit(COORDINATES)).cast("int") for i in range(STEP)]
+        return F.xxhash64(node, F.lit(k), *[F.get(values, c) for c in chosen])
 
     return F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
@@ -109,45 +111,60 @@ def _roots(values: Column) -> Column:
     """The node of every tree in which a set starts, after the first branches."""
     nodes = []
     for tree in range(TREES):
-        chosen = np.random.default_rng(tree).choice(COORDINATES, FIRST_BRANCHES, replace=False).tolist()
+        chosen = np.random.default_rng(tree).choice(COORDINATES, STEP, replace=False).tolist()
         nodes.append(F.xxhash64(F.lit(tree), *[F.get(values, F.lit(c)) for c in chosen]))
     return F.array(*nodes)
 
 
-def _candidates(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs of classes that may be similar (``a`` < ``b``, ``apart``: differing sketch bits), and the
-    members of nodes that are still large at the last level."""
+def _pairs_with(members: DataFrame, chosen: Column, most: int) -> DataFrame:
+    """Each member with the node's ``chosen`` member, if their sketches are close."""
+    pairs = members.where(F.col("id") != chosen["id"]).select(
+        F.least("id", chosen["id"]).alias("a"),
+        F.greatest("id", chosen["id"]).alias("b"),
+        _apart(F.col("sketch"), chosen["sketch"]).alias("apart"),
+    )
+    return pairs.where(F.col("apart") <= most)
+
+
+def _with_centre(members: DataFrame) -> DataFrame:
+    """``members`` of large nodes with ``centre``, the member closest to what most sketches of the node
+    have at each of the first bits."""
+    ones = [F.sum(F.getbit("sketch", F.lit(k)).cast("int")).alias(f"ones_{k}") for k in range(CENTRE_BITS)]
+    usual = F.lit(0).cast("long")
+    for k in range(CENTRE_BITS):
+        usual = usual.bitwiseOR(F.shiftleft((2 * F.col(f"ones_{k}") > F.col("n")).cast("long"), k))
+    nodes = members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *ones).select("node", usual.alias("usual"))
+    first_bits = F.col("sketch").bitwiseAND(F.lit((1 << CENTRE_BITS) - 1))
+    far = members.join(nodes, "node").select("node", "id", "sketch", _apart(first_bits, F.col("usual")).alias("far"))
+    centres = far.groupBy("node").agg(F.min(F.struct("far", "id", "sketch")).alias("centre"))
+    return members.join(centres, "node")
+
+
+def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes that may be similar: ``a`` < ``b``, and ``apart``, their differing sketch bits."""
     most = _most_apart(threshold)
     members = classes.select("id", "sketch", F.explode(_roots(F.col("values"))).alias("node"))
     found = []
-    for level in range(LEVELS):
+    for _ in range(LEVELS):
         members = written(members, "branches")
         nodes = members.groupBy("node").agg(
-            F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("id", "node"), "id", "sketch")).alias("pivot")
+            F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("id", "node"), "id", "sketch")).alias("random")
         )
         members = written(members.join(nodes.where("size > 1"), "node"), "branches")
         small = members.where(F.col("size") <= LEAF).select("node", "id", "sketch")
         one, other = small.alias("one"), small.alias("other")
         near = (F.col("one.node") == F.col("other.node")) & (F.col("one.id") < F.col("other.id"))
         bits = _apart(F.col("one.sketch"), F.col("other.sketch"))
-        found.append(
-            one.join(other, near & (bits <= most)).select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), bits.alias("apart"))
-        )
+        pairs = one.join(other, near & (bits <= most))
+        found.append(written(pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), bits.alias("apart")), "pairs"))
         members = members.where(F.col("size") > LEAF)
-        pivot = F.col("pivot")
-        found.append(
-            members.where(F.col("id") != pivot["id"])
-            .select(F.least("id", pivot["id"]).alias("a"), F.greatest("id", pivot["id"]).alias("b"), _apart(F.col("sketch"), pivot["sketch"]).alias("apart"))
-            .where(F.col("apart") <= most)
-        )
-        if level + 1 == LEVELS or members.isEmpty():
+        if members.isEmpty():
             break
+        pairs = _pairs_with(members, F.col("random"), most).union(_pairs_with(_with_centre(members), F.col("centre"), most))
+        found.append(written(pairs, "pairs"))
         members = members.select("id", "sketch", "node").join(classes.select("id", "values"), "id")
         members = members.select("id", "sketch", F.explode(_branches(F.col("node"), F.col("values"), threshold)).alias("node"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return written(pairs.distinct(), "candidates"), members.select("node", "id", "sketch")
+    return written(reduce(DataFrame.union, found).distinct(), "candidates")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -190,19 +207,20 @@ def near_duplicate_groups(
     )
     classes = written(classes.select("id", "sketch", "values").dropDuplicates(["id"]), "classes")
 
-    pairs, large = _candidates(classes, threshold)
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id")).distinct()
-    texts = written(rows.join(ends, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    pairs = _candidates(classes, threshold)
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # Nothing bounds the number of candidates, so they are never broadcast.
+    texts = written(rows.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     both = pairs.union(pairs.select("b", "a", "apart"))
     best = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = written(_confirmed(best, texts, words, percent), "links")
 
     known = components(links)
-    group = lambda end: known.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}"))
+    group_a, group_b = (known.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in "ab")
     apart = ~F.coalesce(F.col("group_a"), F.col("a")).eqNullSafe(F.coalesce(F.col("group_b"), F.col("b")))
-    open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(group("a"), "a", "left").join(group("b"), "b", "left").where(apart)
-    links = links.union(written(_confirmed(open_pairs.select("a", "b").union(_strays(large, known, threshold)).distinct(), texts, words, percent), "links"))
+    open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(group_a, "a", "left").join(group_b, "b", "left").where(apart)
+    links = links.union(written(_confirmed(open_pairs, texts, words, percent), "links"))
     links = links.union(copies.where("id != class").select(F.col("class").alias("a"), F.col("id").alias("b")))
     groups = components(links)
     return signed.select("id", "n_shingles").join(groups, "id", "left").select(
@@ -210,16 +228,11 @@ def near_duplicate_groups(
     )
 
 
-def _strays(large: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within nodes that stayed large, of members outside the node's main component with all
-    members of other components."""
-    members = large.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    one = members.join(main, "node").where("component != main").alias("one")
-    other = members.alias("other")
-    meet = (F.col("one.node") == F.col("other.node")) & (F.col("one.component") != F.col("other.component"))
-    meet &= _apart(F.col("one.sketch"), F.col("other.sketch")) <= _most_apart(threshold)
-    return one.join(other, meet).select(
-        F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")
-    )
+def keep_one_of_each_group(
+    documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``documents`` without those that have a near duplicate with a smaller id, directly or over others.
+    Rows without an id stay."""
+    groups = near_duplicate_groups(documents, words, percent, id_column, text_column)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_column)).distinct()
+    return documents.join(copies.hint("merge"), id_column, "left_anti").select(*documents.columns)
