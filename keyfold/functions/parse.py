@@ -16,8 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes after trimming ASCII spaces.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Exact decimal type used where a job needs exact decimal arithmetic (means rounded half away
 # from zero). Eighteen fraction digits keep any realistic reading exact.

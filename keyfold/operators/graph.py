@@ -37,7 +37,7 @@ def pagerank(
     """Stationary scores of ``nodes`` (column ``node``) over ``edges`` (``src, dst, weight``).
 
     Returns ``node, score``; scores sum to 1. Stops when the L1 change of a step is below
-    ``tol`` (or after ``max_steps``).
+    ``tol``, and raises an error if ``max_steps`` do not suffice.
     """
     spark = nodes.sparkSession
     shared_folder(spark)
@@ -86,4 +86,6 @@ def pagerank(
         rank = nxt
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_steps} steps; allow more steps or a larger tol")
     return v.join(rank, v["vid"] == rank["id"]).select("node", F.col("r").alias("score"))

@@ -20,8 +20,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    """Estimated number of distinct non-NULL values, the empty string included."""
+    value = F.col(c) if isinstance(c, str) else c
+    # The sketch skips empty strings, so every value gets a first character; NULL stays NULL.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value.cast("string")), lg_k))
 
 
 def approx_quantiles(c: str | Column, probabilities: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

@@ -19,7 +19,7 @@ from keyfold.operators.sketch import approx_distinct
 
 def server_error(status: str = "status") -> Column:
     """Status is exactly three ASCII digits starting with 5; NULL counts as no error."""
-    return F.coalesce(F.col(status).rlike(r"^5[0-9]{2}$"), F.lit(False))
+    return F.coalesce(F.col(status).rlike(r"^5[0-9]{2}\z"), F.lit(False))
 
 
 def requests_per_ip(*logs: DataFrame) -> DataFrame:

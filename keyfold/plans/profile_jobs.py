@@ -77,8 +77,8 @@ def purchase_history_text_lines(profiles: DataFrame, purchases: DataFrame) -> Da
 
 def orphan_purchases(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Purchase rows whose user has no profile record, unchanged and with repeats."""
-    ids = profiles.select("user_id").distinct()
-    return purchases.join(ids, "user_id", "left_anti").select("user_id", "product_id", "product", "amount")
+    # Without an aggregate on either side, a skewed buyer can be split at run time.
+    return purchases.join(profiles.select("user_id"), "user_id", "left_anti").select("user_id", "product_id", "product", "amount")
 
 
 def users_without_activity(profiles: DataFrame, visits: DataFrame, purchases: DataFrame, posts: DataFrame, ratings: DataFrame) -> DataFrame:

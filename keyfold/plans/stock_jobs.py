@@ -15,7 +15,7 @@ from keyfold.functions.render import render_double
 from keyfold.operators.validate import rejected
 
 PRICE = (("value", "double"),)
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _tagged(prices: DataFrame, volumes: DataFrame) -> DataFrame:

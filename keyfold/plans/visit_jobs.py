@@ -127,10 +127,13 @@ def user_activity_of_visits(visits: DataFrame) -> DataFrame:
         F.when(is_login, utc_date("ts").cast("string")).alias("login_date"),
         F.when(~is_login, F.col("action")).alias("activity"),
     )
-    out = rows.groupBy("user_id").agg(
-        F.max("login_date").alias("login_date"), F.sort_array(F.collect_list("activity")).alias("activities")
+    # Counted before they are listed, a user's visits are a few rows, however many there are.
+    counted = rows.groupBy("user_id", "activity").agg(F.max("login_date").alias("login_date"), F.count("activity").cast("int").alias("n"))
+    runs = F.sort_array(F.collect_list(F.when(F.col("activity").isNotNull(), F.struct("activity", "n"))))
+    return counted.groupBy("user_id").agg(
+        F.max("login_date").alias("login_date"),
+        F.flatten(F.transform(runs, lambda run: F.array_repeat(run["activity"], run["n"]))).alias("activities"),
     )
-    return out
 
 
 def user_activity_text_lines(result: DataFrame) -> DataFrame:

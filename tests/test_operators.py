@@ -6,13 +6,16 @@ import datetime as dt
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.parse import integer_reason, parse_decimal, parse_integer
 from keyfold.functions.text import space_pieces, utf16_length, whitespace_tokens, word_tokens
+from keyfold.operators.graph import pagerank
 from keyfold.operators.ids import dense_ids
 from keyfold.operators.join import attach_list, key_presence
 from keyfold.operators.sequence import consecutive_pairs, gap_sessions, positions_within_key, prior_running_max
+from keyfold.operators.sketch import approx_distinct
 
 T0 = dt.datetime(2026, 1, 1, 0, 0, 0)
 SECOND = 1_000_000
@@ -168,3 +171,21 @@ def test_pairs_and_sessions_drop_exact_copies(spark):
             want.append((user, r[1], r[2], r[3] or "", start))
             prev = r[1]
     assert got == sorted(want)
+
+
+def test_numbers_followed_by_a_line_break_are_rejected(spark):
+    rows = spark.createDataFrame([("5\n",), ("5\r",), ("5.5\n",), (" 5 ",)], "v string")
+    got = rows.select(parse_integer("v").alias("i"), parse_decimal("v").isNotNull().alias("d")).collect()
+    assert [(r.i, r.d) for r in got] == [(None, False), (None, False), (None, False), (5, True)]
+
+
+def test_approx_distinct_counts_the_empty_value(spark):
+    rows = spark.createDataFrame([("",), ("a",), ("-",), ("a",), (None,)], "v string")
+    assert rows.select(approx_distinct("v")).first()[0] == 3
+
+
+def test_pagerank_refuses_unfinished_scores(spark):
+    nodes = spark.createDataFrame([(n,) for n in "abc"], "node string")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "b", 1)], "src string, dst string, weight int")
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        pagerank(nodes, edges, max_steps=2)
