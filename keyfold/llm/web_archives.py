@@ -165,4 +165,6 @@ def read_archives(spark: SparkSession, folder: str, index: DataFrame) -> DataFra
                             [pa.array(c, t) for c, t in zip(rows, kinds, strict=True)], [f.split(" ")[0] for f in schema.split(", ")]
                         )
 
-    return index.select("file").distinct().mapInArrow(read, schema)
+    files = index.select("file").distinct()
+    # The names alone are so small that they would all be read by one task.
+    return files.repartition(max(files.count(), 1)).mapInArrow(read, schema)
