@@ -2,8 +2,9 @@
 
 Every licence is described by one hand-written pattern of its name. Three kinds of signature come of
 it, in order of trust: a machine-readable tag, a grant ("released under the ..."), and the bare name.
-A rule runs only on texts that hold its keyword. Where detections overlap, one that lies within
-another of at least its trust is dropped, so ``licensed under the mit license`` is one detection.
+A rule runs only on texts that hold its keyword at the start of a word, and the words of its kind.
+Where detections overlap, one that lies within another of at least its trust is dropped, so
+``licensed under the mit license`` is one detection.
 
 Everything is one projection of Spark's own functions: no Python runs on the executors and nothing
 is shuffled.
@@ -11,6 +12,8 @@ is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ BASE_PHRASES = {
 }
 
 # Label, keyword, and the licence's name as a pattern over lower-case words with single spaces.
+# Every match of the pattern holds the keyword, and a word begins where the keyword begins.
 LICENSES = (
     ("agpl-3.0", "affero", r"gnu affero general public licen[sc]e( v3| (v|version )?3( 0)?)?( or later)?"),
     ("agpl-3.0", "agpl", r"agpl ?(v ?)?3( 0)?( only| or later)?"),
@@ -45,14 +49,15 @@ LICENSES = (
     ("apache-2.0", "apache", r"apache (software )?licen[sc]e (v ?|version )?2( 0)?"),
     ("apache-2.0", "apache", r"apache 2( 0)?( licen[sc]e)?"),
     ("apache", "apache", r"apache (software )?licen[sc]e"),
-    ("mit", "mit", r"(the )?mit licen[sc]e"),
-    ("mit-0", "mit", r"mit (0|no attribution)( licen[sc]e)?"),
+    ("mit", "mit ", r"(the )?mit licen[sc]e"),
+    ("mit-0", "mit ", r"mit (0|no attribution)( licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(simplified bsd|bsd 2 clause|2 clause bsd)( licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"(new bsd|modified bsd|bsd 3 clause|3 clause bsd)( licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(original bsd|bsd 4 clause|4 clause bsd)( licen[sc]e)?"),
-    ("0bsd", "bsd", r"(zero clause bsd|bsd zero clause|0bsd)( licen[sc]e)?"),
+    ("0bsd", "bsd", r"(zero clause bsd|bsd zero clause)( licen[sc]e)?"),
+    ("0bsd", "0bsd", r"0bsd( licen[sc]e)?"),
     ("bsd", "bsd", r"bsd licen[sc]e"),
-    ("isc", "isc", r"isc licen[sc]e"),
+    ("isc", "isc ", r"isc licen[sc]e"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (v|version )?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e (v|version )?2( 0)?"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
@@ -106,11 +111,11 @@ LICENSES = (
     ("proprietary", "rights reserved", r"all rights reserved"),
 )
 
-# Signature kinds by falling trust: what stands before the name, and how sure the kind is.
+# Signature kinds by falling trust: words that every match holds, what stands before the name, and how sure the kind is.
 KINDS = (
-    (r"spdx licen[sc]e identifier ", 1.0),
-    (r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?", 0.9),
-    (r"", 0.7),
+    ("spdx ", r"spdx licen[sc]e identifier ", 1.0),
+    ("under ", r"(?:licen[sc]ed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:an? )?", 0.9),
+    ("", r"", 0.7),
 )
 
 
@@ -118,27 +123,20 @@ def _rules() -> Column:
     """All signature rules in order, as one constant array."""
     rules = [
         F.struct(
-            F.lit(keyword).alias("keyword"),
+            F.lit(f" {keyword}").alias("keyword"),
+            F.lit(f" {opening}").alias("opening"),
             F.lit(f"(?<= ){before}{name}(?= )").alias("pattern"),
             F.lit(label).alias("label"),
             F.lit(kind).alias("kind"),
         )
-        for kind, (before, _) in enumerate(KINDS)
+        for kind, (opening, before, _) in enumerate(KINDS)
         for label, keyword, name in LICENSES
     ]
     return F.array(*rules)
 
 
-def _places(words: Column, phrase: str) -> Column:
-    """Where the words of ``phrase`` stand consecutively in the array ``words``."""
-
-    def here(i: Column) -> Column:
-        found = F.lit(True)
-        for k, word in enumerate(phrase.split(" ")):
-            found = found & F.get(words, i + k).eqNullSafe(F.lit(word))
-        return found
-
-    return F.filter(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0))), here)
+def _spaces(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def _found(padded: Column, rule: Column) -> Column:
@@ -198,41 +196,40 @@ def scan_licenses(documents: DataFrame, text_column: str = "text") -> DataFrame:
     # The padding doubles a space where the text starts or ends with other characters than words.
     staged = staged.select("_row", F.concat(F.lit(" "), F.btrim("_padded"), F.lit(" ")).alias("_padded"))
     text = F.col("_padded")
-    keywords = dict.fromkeys(keyword for _, keyword, _ in LICENSES)
+    labelled = [(label, phrase) for phrase, label in BASE_PHRASES.items()]
+    keywords = {f" {keyword}" for _, keyword, _ in LICENSES}
     any_keyword = F.lit(False)
     for keyword in sorted({k for k in keywords if not any(o != k and o in k for o in keywords)}):
         any_keyword = any_keyword | text.contains(keyword)
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
     staged = staged.select(
         "_row",
-        F.when(text == "  ", 0).otherwise(spaces - 1).alias("_n_words"),
+        F.when(text == "  ", 0).otherwise(_spaces(text) - 1).alias("_n_words"),
         F.when(any_keyword, text).alias("_padded"),
     )
-    words = F.split(F.btrim("_padded"), " ")
-    with_phrase = {
-        label: F.when(text.contains(f" {phrase} "), F.col("_words")).alias(label) for phrase, label in BASE_PHRASES.items()
-    }
-    staged = staged.withColumn("_words", words)
-    places = {
-        label: F.coalesce(_places(with_phrase[label], phrase), F.array().cast("array<int>")) for phrase, label in BASE_PHRASES.items()
-    }
-    staged = staged.withColumns({f"_{label}": found for label, found in places.items()})
-    candidates = F.filter(_rules(), lambda rule: text.contains(rule["keyword"]))
+    # What lies between the places of each base phrase. Every word follows one space, so spaces count words.
+    between = {label: F.when(text.contains(f" {phrase} "), F.split(text, f" {phrase}(?= )")) for label, phrase in labelled}
+    staged = staged.withColumns({f"_{label}": pieces for label, pieces in between.items()})
+    count, first, last = [], [], []
+    for label, phrase in labelled:
+        pieces = F.col(f"_{label}")
+        count.append(F.when(pieces.isNotNull(), F.size(pieces) - 1).otherwise(0))
+        first.append(_spaces(F.get(pieces, F.lit(0))))
+        last.append(F.col("_n_words") + 1 - _spaces(F.element_at(pieces, -1)) - len(phrase.split(" ")))
+    candidates = F.filter(_rules(), lambda rule: text.contains(rule["opening"]) & text.contains(rule["keyword"]))
     detections = F.flatten(F.transform(candidates, lambda rule: _found(text, rule)))
     staged = staged.withColumns(
         {
-            "_all": F.concat(*[F.col(f"_{label}") for label in places]),
-            "_base": F.array_compact(F.array(*[F.when(F.size(F.col(f"_{label}")) > 0, F.lit(label)) for label in places])),
+            "_base": F.array_compact(F.array(*[F.when(F.col(f"_{label}").isNotNull(), F.lit(label)) for label, _ in labelled])),
             "_more": F.when(text.isNotNull(), _uncontained(detections)),
         }
     )
-    sure = F.element_at(F.array(*[F.lit(s) for _, s in KINDS], F.lit(0.0)), F.col("_more")["kind"] + 1)
+    sure = F.element_at(F.array(*[F.lit(s) for _, _, s in KINDS], F.lit(0.0)), F.col("_more")["kind"] + 1)
     more = F.coalesce(F.col("_more")["labels"], F.array().cast("array<string>"))
     out = {
         "n_words": F.col("_n_words").cast("long"),
-        "n_base": F.size("_all").cast("long"),
-        "first_word": F.array_min("_all").cast("long"),
-        "last_word": F.array_max("_all").cast("long"),
+        "n_base": reduce(Column.__add__, count).cast("long"),
+        "first_word": F.least(*first).cast("long"),
+        "last_word": F.greatest(*last).cast("long"),
         "base_labels": F.array_join(F.sort_array("_base"), ","),
         "labels": F.array_join(F.sort_array(F.array_union("_base", more)), ","),
         "score": F.coalesce(sure, F.lit(0.0)),
