@@ -136,11 +136,12 @@ def start_windowed_requests(
 
 # Drop resent copies: rows equal in all columns are kept once.
 def start_log_dedup(
-    spark, source: str, target: str, checkpoint: str, arrival_slack: str = "1 hour",
-    max_files_per_trigger=None, available_now=True, interval=None,
+    spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
+    """Rows may arrive in any order and however late: no watermark drops them. So the state store
+    holds every distinct row seen; for long runs, choose Spark's RocksDB state store, which keeps it on disk."""
     logs = read_stream(spark, source, max_files_per_trigger)
-    kept = logs.withWatermark("received_at", arrival_slack).dropDuplicates(list(LOG_COLUMNS))
+    kept = logs.dropDuplicates(list(LOG_COLUMNS))
     return _start(_appending(kept.select(*LOG_COLUMNS), target), checkpoint, available_now, interval)
 
 

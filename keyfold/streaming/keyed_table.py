@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class KeyedTable:
@@ -60,7 +61,9 @@ class KeyedTable:
         try:
             if base_versions:
                 base = self.spark.read.parquet(self._path(base_versions[-1]))
-                kept = base.join(updates.select(*self.key), self.key, "left_anti")
+                changed = updates.select(*[F.col(c).alias(f"changed_{c}") for c in self.key])
+                same_key = [F.col(c).eqNullSafe(F.col(f"changed_{c}")) for c in self.key]
+                kept = base.join(changed, same_key, "left_anti")
                 merged = kept.unionByName(updates.select(*base.columns))
             else:
                 merged = updates

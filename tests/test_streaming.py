@@ -36,11 +36,12 @@ def arrival_groups(spark, root, table, order, groups=4):
     return out
 
 
-def run_in_installments(spark, root, table, order, scratch, start, groups=4, stop_every=2):
-    """Deliver the groups one file each, in order, restarting the job after every
-    ``stop_every`` files from the same checkpoint."""
+def run_in_installments(spark, root, table, order, scratch, start, groups=4, stop_every=2, newest_first=False):
+    """Deliver the groups one file each, in order or the other way round, restarting the job after
+    every ``stop_every`` files from the same checkpoint."""
     src = os.path.join(scratch, "src")
-    for i, part in enumerate(arrival_groups(spark, root, table, order, groups)):
+    parts = arrival_groups(spark, root, table, order, groups)
+    for i, part in enumerate(reversed(parts) if newest_first else parts):
         part.coalesce(1).write.mode("append").parquet(src)
         if (i + 1) % stop_every == 0 or i + 1 == groups:
             for q in start(src):
@@ -93,9 +94,18 @@ def test_user_activity_resumes(spark, sf001, scratch_dir, paths):
     assert_same_rows(rows(got), rows(want), "user activity")
 
 
-def test_log_dedup_keeps_each_distinct_row_once(spark, sf001, scratch_dir, paths):
+def test_keyed_table_replaces_a_null_key(spark, paths):
+    table = KeyedTable(spark, paths["out"], ["ip"])
+    table.upsert(spark.createDataFrame([(None, 1), ("a", 1)], "ip string, n long"), 0)
+    table.upsert(spark.createDataFrame([(None, 2)], "ip string, n long"), 1)
+    assert sorted(rows(table.read()), key=str) == [("a", 1), (None, 2)]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_log_dedup_keeps_each_distinct_row_once(spark, sf001, scratch_dir, paths, newest_first):
     run_in_installments(spark, sf001, "access_logs", "received_at", scratch_dir,
-                        lambda src: [jobs.start_log_dedup(spark, src, paths["out"], paths["ckpt"], max_files_per_trigger=1)])
+                        lambda src: [jobs.start_log_dedup(spark, src, paths["out"], paths["ckpt"], max_files_per_trigger=1)],
+                        newest_first=newest_first)
     got = spark.read.parquet(paths["out"])
     want = spark.read.parquet(table_path(sf001, "access_logs")).distinct()
     assert_same_rows(rows(got), rows(want), "dedup")
