@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from keyfold.llm.shared_files import written
 from keyfold.llm.text_units import library_encoder, runs_of_rows
 
+# Texts encoded at once. Encoding takes many times their size, in every Python worker.
+ENCODED_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -187,7 +190,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = library_encoder(tokenizer_file), np.array([end_id], np.uint32)
         for batch in batches:
-            for rows in runs_of_rows(batch, "text"):
+            for rows in runs_of_rows(batch, "text", ENCODED_BYTES):
                 out: list[tuple] = []
                 for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1)), strict=True):
                     data, start = np.append(ids, end).tobytes(), 0
