@@ -158,3 +158,26 @@ def positions_within_key(
     offsets = counts.select(key, "_b", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
     out = rows.join(offsets, [key, "_b"])
     return out.withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint")).drop("_b", "_rn", "_off")
+
+
+def latest_event(
+    points: DataFrame, events: DataFrame, key: str, at: str, ts: str, value: str, bucket_micros: int = DEFAULT_BUCKET_MICROS
+) -> DataFrame:
+    """Each row of ``points`` with ``ts`` and ``value`` of the latest event of its key that is not after ``at``:
+    an as-of join. Of events at the same time, the one with the greatest ``value`` counts. Both columns are
+    NULL where no event is early enough; the names must not occur in ``points``."""
+    event = F.struct(F.col(ts).alias("ts"), F.col(value).alias("value"))
+    point = F.struct(*points.columns)
+    rows = points.select(F.col(key), F.col(at).alias("_at"), point.alias("_point")).unionByName(
+        events.where(F.col(key).isNotNull()).select(F.col(key), F.col(ts).alias("_at"), event.alias("_event")),
+        allowMissingColumns=True,
+    )
+    rows = rows.withColumn("_b", F.floor(utc_micros("_at") / bucket_micros))
+    # The frame ends with all rows of the same time, whatever their order.
+    w = Window.partitionBy(key, "_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = rows.withColumn("_in", F.max("_event").over(w)).where(F.col("_point").isNotNull())
+    buckets = rows.groupBy(key, "_b").agg(F.max("_event").alias("_last"))
+    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(key, "_b", F.max("_last").over(wb).alias("_before"))
+    found = inside.join(buckets, [key, "_b"], "left").withColumn("_found", F.coalesce("_in", "_before"))
+    return found.select("_point.*", F.col("_found.ts").alias(ts), F.col("_found.value").alias(value))

@@ -6,7 +6,7 @@ and hours are UTC calendar units of the request time ``ts``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.timeutil import MICROS_PER_HOUR, utc_date, utc_hour_start, utc_micros
@@ -84,15 +84,31 @@ def hourly_requests(logs: DataFrame) -> DataFrame:
     )
 
 
+def peak_requests_per_ip(logs: DataFrame, micros: int = 60_000_000) -> DataFrame:
+    """The most requests of each IP within any stretch of ``micros``, and when the first such stretch
+    starts. Resent copies count once.
+
+    A stretch starts at a request and ends in the same or the next bucket of its length, so each row
+    goes to two buckets and a busy IP is spread over all its buckets."""
+    at = utc_micros("ts")
+    own = F.floor(at / micros)
+    rows = logs.withColumn("_b", F.explode(F.array(own, own - 1))).repartition("ip", "_b").distinct()
+    w = Window.partitionBy("ip", "_b").orderBy("_at").rangeBetween(Window.currentRow, micros - 1)
+    counted = rows.select("ip", "_b", at.alias("_at")).withColumn("n", F.count(F.lit(1)).over(w))
+    starts = counted.where(F.floor(F.col("_at") / micros) == F.col("_b"))
+    peak = starts.groupBy("ip").agg(F.max(F.struct("n", (-F.col("_at")).alias("back"))).alias("_peak"))
+    return peak.select("ip", F.col("_peak.n").alias("peak_requests"), F.timestamp_micros(-F.col("_peak.back")).alias("peak_start"))
+
+
 def late_log_rows(logs: DataFrame, allowance_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Per server and UTC day of ``ts``: rows, rows behind the watermark, and the largest delay.
 
     A row's watermark is the largest ``ts`` among its server's rows with a strictly earlier
-    ``received_at``, minus the allowance. The running maximum is computed per hour bucket of
+    ``received_at``, minus the allowance. The running maximum is computed per minute of
     arrival and stitched across buckets, so each server's rows never meet in one task.
     """
     rows = logs.select("server", "ts", "received_at")
-    rows = prior_running_max(rows, "server", "received_at", "ts", "_seen")
+    rows = prior_running_max(rows, "server", "received_at", "ts", "_seen", bucket_micros=60_000_000)
     late = F.col("_seen").isNotNull() & (utc_micros("ts") < utc_micros("_seen") - F.lit(allowance_micros))
     delay = F.floor((utc_micros("received_at") - utc_micros("ts")) / 1_000_000)
     rows = rows.select("server", utc_date("ts").alias("day"), late.alias("_late"), delay.alias("_delay"))
@@ -148,3 +164,10 @@ FROM t GROUP BY server, day
 """
 
 DISTINCT_LOG_ROWS_SQL = "SELECT DISTINCT ip, ts, method, path, status, server, received_at FROM access_logs"
+
+PEAK_REQUESTS_PER_IP_SQL = """
+WITH c AS (SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY epoch_us(ts) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS n
+           FROM (SELECT DISTINCT * FROM access_logs)),
+m AS (SELECT *, max(n) OVER (PARTITION BY ip) AS most FROM c)
+SELECT ip, most AS peak_requests, min(ts) AS peak_start FROM m WHERE n = most GROUP BY ip, most
+"""

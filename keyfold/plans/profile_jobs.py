@@ -7,6 +7,8 @@ NULL lowest — deterministic, and the same choice in every job. Attributes are
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,32 @@ def users_without_activity(profiles: DataFrame, visits: DataFrame, purchases: Da
     return flags.where(F.col("has_profile") & ~active).select("user_id")
 
 
+def customer_overview(
+    profiles: DataFrame, visits: DataFrame, purchases: DataFrame, posts: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """One row per user of any input: the chosen profile, and what the user visited, bought, posted and rated.
+
+    The facts are reduced per user in one aggregate that combines before its shuffle, so the rows of one
+    input never multiply those of another."""
+    one, rating = F.lit(1), parse_integer("rating")
+    facts = (
+        visits.select("user_id", one.alias("_visit"), "ts"),
+        purchases.select("user_id", one.alias("_purchase"), parse_integer("amount").alias("_amount")),
+        posts.where("post_id IS NOT NULL").select("user_id", "post_id").distinct().select("user_id", one.alias("_post")),
+        posts.select("user_id"),
+        ratings.select("user_id", rating.alias("_rating")),
+    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts).where("user_id IS NOT NULL")
+    users = rows.groupBy("user_id").agg(
+        F.count("_visit").alias("n_visits"), F.max("ts").alias("last_visit"), F.count("_purchase").alias("n_purchases"),
+        F.sum("_amount").alias("total_amount"), F.count("_post").alias("n_posts"), F.count("_rating").alias("n_ratings"),
+        F.avg("_rating").alias("avg_rating"),
+    )
+    chosen = one_profile_per_user(profiles.where("user_id IS NOT NULL")).select("user_id", *PROFILE_ATTRS)
+    counts = [c for c in users.columns if c.startswith(("n_", "total"))]
+    return chosen.join(users, "user_id", "full").fillna(0, counts).select("user_id", *PROFILE_ATTRS, *users.columns[1:])
+
+
 def _city_rollup(profiles: DataFrame, facts: DataFrame, measures: dict[str, Column]) -> DataFrame:
     """Per-user reduction of ``facts`` joined to the chosen profile's city, then per city.
 
@@ -200,3 +228,19 @@ ENRICHED_VISITS_SQL = f"""
 SELECT v.user_id, v.ts, v.page, v.action, p.name, p.city
 FROM page_visits v LEFT JOIN {_CHOSEN} p ON v.user_id = p.user_id
 """
+
+CUSTOMER_OVERVIEW_SQL = r"""
+WITH p AS (SELECT user_id, name, age, gender, city FROM user_profiles WHERE user_id IS NOT NULL QUALIFY row_number() OVER (
+             PARTITION BY user_id ORDER BY name DESC NULLS LAST, age DESC NULLS LAST, gender DESC NULLS LAST, city DESC NULLS LAST) = 1),
+v AS (SELECT user_id, count(*) AS n, max(ts) AS ts FROM page_visits GROUP BY user_id),
+b AS (SELECT user_id, count(*) AS n,
+        sum(CASE WHEN regexp_full_match(trim(amount, ' '), '-?[0-9]+') THEN TRY_CAST(trim(amount, ' ') AS BIGINT) END) AS s FROM purchases GROUP BY user_id),
+t AS (SELECT user_id, count(DISTINCT post_id) AS n FROM user_posts GROUP BY user_id),
+r AS (SELECT user_id, count(x) AS n, avg(x) AS m FROM (SELECT user_id,
+        CASE WHEN regexp_full_match(trim(rating, ' '), '-?[0-9]+') THEN TRY_CAST(trim(rating, ' ') AS BIGINT) END AS x FROM movie_ratings) GROUP BY user_id),
+u AS (SELECT user_id FROM p UNION SELECT user_id FROM v UNION SELECT user_id FROM b UNION SELECT user_id FROM t UNION SELECT user_id FROM r)
+SELECT user_id, name, age, gender, city, coalesce(v.n, 0) AS n_visits, v.ts AS last_visit, coalesce(b.n, 0) AS n_purchases,
+       CAST(coalesce(b.s, 0) AS BIGINT) AS total_amount, coalesce(t.n, 0) AS n_posts, coalesce(r.n, 0) AS n_ratings, r.m AS avg_rating
+FROM u LEFT JOIN p USING (user_id) LEFT JOIN v USING (user_id) LEFT JOIN b USING (user_id) LEFT JOIN t USING (user_id)
+LEFT JOIN r USING (user_id) WHERE user_id IS NOT NULL
+"""

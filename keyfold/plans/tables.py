@@ -15,6 +15,7 @@ from keyfold.plans import (
     learning_jobs,
     log_jobs,
     movie_jobs,
+    order_jobs,
     profile_jobs,
     quality_jobs,
     sales_jobs,
@@ -23,6 +24,7 @@ from keyfold.plans import (
     text_jobs,
     visit_jobs,
 )
+from keyfold.session import run_folder
 from keyfold.sources.tables import TABLE_NAMES, read_table
 
 
@@ -409,3 +411,51 @@ def customer_segments(spark, root):
     return learning_jobs.customer_segments(
         _t(spark, root, "user_profiles"), _t(spark, root, "purchases"), _t(spark, root, "page_visits")
     )
+
+
+# Orders, funnels and retention
+def repeat_purchase_rate(spark, root):
+    """Share of the buyers of each product who bought it again within 30 days."""
+    return order_jobs.repeat_purchase_rate(_t(spark, root, "dated_purchases"))
+
+
+def products_bought_together(spark, root):
+    """Products bought in the same order, how often, and how much more often than by chance."""
+    return order_jobs.products_bought_together(_t(spark, root, "dated_purchases"))
+
+
+def last_page_before_order(spark, root):
+    """For each order, the page its buyer visited last before buying."""
+    return order_jobs.last_page_before_order(_t(spark, root, "dated_purchases"), _t(spark, root, "page_visits"))
+
+
+def purchase_funnel(spark, root):
+    """Per day, how many users viewed a page, then clicked, then purchased."""
+    return visit_jobs.purchase_funnel(_t(spark, root, "page_visits"))
+
+
+def session_length_distribution(spark, root):
+    """Per day, quantiles of how long visit sessions last and how many visits they have."""
+    return visit_jobs.session_length_distribution(_t(spark, root, "page_visits"))
+
+
+def weekly_visitor_retention(spark, root):
+    """Of the users first seen in each week, how many come back in each later week."""
+    return visit_jobs.weekly_visitor_retention(_t(spark, root, "page_visits"))
+
+
+def peak_requests_per_ip(spark, root):
+    """The most requests each client IP sent within any 60 seconds."""
+    return log_jobs.peak_requests_per_ip(_t(spark, root, "access_logs"))
+
+
+def customer_overview(spark, root):
+    """One row per user that brings together profile, visits, purchases, posts and ratings."""
+    names = ("user_profiles", "page_visits", "purchases", "user_posts", "movie_ratings")
+    return profile_jobs.customer_overview(*[_t(spark, root, name) for name in names])
+
+
+def line_search_index(spark, root):
+    """Which lines each word occurs in and how strongly it marks them, stored for look-ups by word."""
+    index = text_jobs.line_search_index(_t(spark, root, "text_lines"))
+    return text_jobs.write_line_index(index, run_folder(spark, "line-search-index"))

@@ -10,6 +10,7 @@ from keyfold.operators.aggregate import count_by, count_where
 from keyfold.operators.ranking import top_k
 from keyfold.operators.sketch import approx_distinct
 from keyfold.operators.tokenize import tokenize
+from keyfold.session import shared_folder
 
 LONG_TOKEN_LABEL = "Total count for token ="
 
@@ -57,6 +58,24 @@ def approx_distinct_words_per_feed(lines: DataFrame, column: str = "line", feed:
     return words.groupBy(feed).agg(F.count(F.lit(1)).alias("n_tokens"), approx_distinct("word").alias("n_words"))
 
 
+def line_search_index(lines: DataFrame, column: str = "line", line_id: str = "line_id") -> DataFrame:
+    """Occurrences ``n`` of each word in each line, and ``weight``: n times the logarithm of how many lines
+    there are for each line with the word."""
+    shared_folder(lines.sparkSession)
+    places = count_by(tokenize(lines, column, "words", keep=(line_id,)), ["word", line_id])
+    # As a stored table, the counts leave Spark free to split the lines of a frequent word.
+    spread = places.groupBy("word").agg(F.count(F.lit(1)).alias("_lines")).checkpoint()
+    total = lines.select(F.count(F.lit(1))).scalar()
+    weight = F.col("n") * F.log(total / F.col("_lines"))
+    return places.join(spread, "word").select("word", line_id, "n", weight.alias("weight"))
+
+
+def write_line_index(index: DataFrame, path: str) -> DataFrame:
+    """Store an index in order of its words, so that a filter on a word reads only the parts that hold it."""
+    index.repartitionByRange("word", "line_id").sortWithinPartitions("word", "line_id").write.parquet(path)
+    return index.sparkSession.read.parquet(path)
+
+
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS n
 FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
@@ -96,3 +115,9 @@ QUALIFY rank <= 100
 LINES_CONTAINING_SQL = r"""
 SELECT line_id, feed, line FROM text_lines WHERE contains(line, 'Gold')
 """
+
+LINE_SEARCH_INDEX_SQL = r"""
+WITH w AS (SELECT word, line_id, count(*) AS n
+           FROM (SELECT line_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) GROUP BY ALL)
+SELECT word, line_id, n, n * ln((SELECT count(*) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight FROM w
+"""

@@ -7,11 +7,11 @@ timeline so that a bot user with a large share of all visits is spread over many
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.render import list_with_trailing_separators, text_or_empty
-from keyfold.functions.timeutil import utc_date
+from keyfold.functions.timeutil import MICROS_PER_HOUR, utc_date, utc_micros
 from keyfold.operators.aggregate import count_by
 from keyfold.operators.graph import pagerank
 from keyfold.operators.join import attach_list
@@ -81,6 +81,66 @@ def visit_sessions(visits: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
     )
 
 
+def session_length_distribution(visits: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Per UTC day on which sessions start: their number, and exact quantiles of their length in whole
+    seconds and of their visits. Equal values are counted first, so a day is a short table of values."""
+    labelled = gap_sessions(known(visits), "user_id", "ts", gap_micros, distinct_rows=True)
+    sessions = labelled.groupBy("user_id", "session_start").agg(F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_visits"))
+    seconds = F.floor((utc_micros("_end") - utc_micros("session_start")) / 1_000_000)
+    measures = {"seconds": seconds, "visits": F.col("_visits")}
+    pairs = F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()])
+    values = sessions.select(utc_date("session_start").alias("day"), F.explode(pairs).alias("_one")).select("day", "_one.*")
+    values = count_by(values, ["day", "measure", "value"])
+    w = Window.partitionBy("day", "measure")
+    values = values.select("*", F.sum("n").over(w).alias("_all"), F.sum("n").over(w.orderBy("value")).alias("_up_to"))
+
+    def quantile(name: str, percent: int):
+        reached = (F.col("measure") == name) & (100 * F.col("_up_to") >= percent * F.col("_all"))
+        return F.min(F.when(reached, F.col("value"))).alias(f"{name}_p{percent}")
+
+    return values.groupBy("day").agg(F.max("_all").alias("n_sessions"), *[quantile(m, p) for m in measures for p in (50, 90, 99)])
+
+
+def purchase_funnel(visits: DataFrame) -> DataFrame:
+    """Per UTC day: users who viewed, of these the ones who clicked later, and of these the ones who
+    purchased later still.
+
+    Rows are summarised per user and hour first, which spreads a bot user; a day is then at most 24
+    summaries: first view, first click, first click after the hour's first view, and last purchase."""
+    steps = known(visits).where(F.col("action").isin("view", "click", "purchase")).select(
+        "user_id", "action", utc_date("ts").alias("day"), utc_micros("ts").alias("_at")
+    ).withColumn("_b", F.floor(F.col("_at") / MICROS_PER_HOUR))
+    at = {action: F.when(F.col("action") == action, F.col("_at")) for action in ("view", "click", "purchase")}
+    steps = steps.withColumn("_first_view", F.min(at["view"]).over(Window.partitionBy("user_id", "_b")))
+    hours = steps.groupBy("user_id", "_b").agg(
+        F.first("day").alias("day"),
+        F.min(at["view"]).alias("view"),
+        F.min(at["click"]).alias("click"),
+        F.min(F.when(at["click"] > F.col("_first_view"), F.col("_at"))).alias("next_click"),
+        F.max(at["purchase"]).alias("purchase"),
+    )
+    days = hours.groupBy("user_id", "day").agg(
+        F.min("view").alias("view"), F.max("purchase").alias("purchase"),
+        F.collect_list(F.struct("view", "click", "next_click")).alias("hours"),
+    ).where("view IS NOT NULL")
+    later = F.transform("hours", lambda h: F.when(h["view"] == F.col("view"), h["next_click"]).when(h["click"] > F.col("view"), h["click"]))
+    days = days.select("day", "purchase", F.array_min(later).alias("click"))
+    return days.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_viewed"), F.count("click").alias("n_clicked"),
+        F.count(F.when(F.col("purchase") > F.col("click"), 1)).alias("n_purchased"),
+    )
+
+
+def weekly_visitor_retention(visits: DataFrame) -> DataFrame:
+    """Of the users first seen in each week (from Monday, UTC), how many come back in each later week."""
+    weeks = known(visits).select("user_id", F.trunc(utc_date("ts"), "week").alias("week")).distinct()
+    weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    counts = weeks.groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("n_users"))
+    cohort = F.max(F.when(F.col("weeks_later") == 0, F.col("n_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("*", (F.col("n_users") / cohort).alias("share"))
+
+
 def user_page_visit_positions(visits: DataFrame) -> DataFrame:
     """Each visit of a known user with its 1-based position in the user's visits ordered by ts,
     then page: the row form of a user's page list, which no single user can overflow."""
@@ -170,6 +230,31 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_
        count(DISTINCT page) AS n_pages
 FROM s GROUP BY user_id, sid
 """
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH s AS (SELECT {_DAY.replace("ts", "session_start")} AS day, n_visits AS v,
+                  (epoch_us(session_end) - epoch_us(session_start)) // 1000000 AS s FROM ({VISIT_SESSIONS_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY s) AS i, row_number() OVER (PARTITION BY day ORDER BY v) AS k,
+             count(*) OVER (PARTITION BY day) AS n FROM s)
+SELECT day, count(*) AS n_sessions,
+       {", ".join(f"min({c}) FILTER (WHERE 100 * {i} >= {p} * n) AS {name}_p{p}"
+                  for c, i, name in (("s", "i", "seconds"), ("v", "k", "visits")) for p in (50, 90, 99))}
+FROM r GROUP BY day
+"""
+PURCHASE_FUNNEL_SQL = f"""
+WITH a AS (SELECT user_id, {_DAY} AS day, action, ts FROM page_visits WHERE user_id IS NOT NULL),
+v AS (SELECT user_id, day, min(ts) AS ts FROM a WHERE action = 'view' GROUP BY ALL),
+c AS (SELECT a.user_id, a.day, min(a.ts) AS ts FROM a JOIN v USING (user_id, day) WHERE action = 'click' AND a.ts > v.ts GROUP BY ALL),
+p AS (SELECT DISTINCT a.user_id, a.day FROM a JOIN c USING (user_id, day) WHERE action = 'purchase' AND a.ts > c.ts)
+SELECT v.day, count(*) AS n_viewed, count(c.user_id) AS n_clicked, count(p.user_id) AS n_purchased
+FROM v LEFT JOIN c USING (user_id, day) LEFT JOIN p USING (user_id, day) GROUP BY v.day
+"""
+WEEKLY_VISITOR_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week FROM page_visits WHERE user_id IS NOT NULL),
+c AS (SELECT week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS n_users,
+       count(*) / (SELECT count(*) FROM c z WHERE z.cohort_week = c.cohort_week AND z.week = z.cohort_week) AS share
+FROM c GROUP BY cohort_week, week
+"""
 USER_ACTIVITY_SQL = f"""
 SELECT user_id,
        CAST(max(CASE WHEN action = 'login' THEN {_DAY} END) AS VARCHAR) AS login_date,

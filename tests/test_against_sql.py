@@ -10,6 +10,7 @@ import pytest
 from keyfold.plans import (
     log_jobs,
     movie_jobs,
+    order_jobs,
     profile_jobs,
     quality_jobs,
     sales_jobs,
@@ -82,6 +83,15 @@ CASES = {
     "spend_per_city": profile_jobs.SPEND_PER_CITY_SQL,
     "sentiment_share_per_city": profile_jobs.SENTIMENT_SHARE_PER_CITY_SQL,
     "product_buyers": profile_jobs.PRODUCT_BUYERS_SQL,
+    "repeat_purchase_rate": order_jobs.REPEAT_PURCHASE_RATE_SQL,
+    "products_bought_together": order_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "last_page_before_order": order_jobs.LAST_PAGE_BEFORE_ORDER_SQL,
+    "purchase_funnel": visit_jobs.PURCHASE_FUNNEL_SQL,
+    "session_length_distribution": visit_jobs.SESSION_LENGTH_DISTRIBUTION_SQL,
+    "weekly_visitor_retention": visit_jobs.WEEKLY_VISITOR_RETENTION_SQL,
+    "peak_requests_per_ip": log_jobs.PEAK_REQUESTS_PER_IP_SQL,
+    "customer_overview": profile_jobs.CUSTOMER_OVERVIEW_SQL,
+    "line_search_index": text_jobs.LINE_SEARCH_INDEX_SQL,
     "quarantine_report": quality_jobs.quarantine_report_sql(),
     "exact_duplicate_rows": quality_jobs.exact_duplicate_rows_sql(TABLE_NAMES),
 }
@@ -92,7 +102,7 @@ CASES = {
 def test_matches_sql(spark, request, name, dataset):
     root = request.getfixturevalue(dataset)
     cols, got = spark_rows(getattr(tables, name)(spark, root))
-    want_cols, want = duckdb_rows(root, CASES[name], TABLE_NAMES)
+    want_cols, want = duckdb_rows(root, CASES[name], (*TABLE_NAMES, "dated_purchases"))
     assert cols == want_cols
     assert_same_rows(got, want, f"{name} on {dataset}")
 
