@@ -56,23 +56,23 @@ def is_decimal_text(c: Column | str) -> Column:
     return parse_decimal(c).isNotNull()
 
 
-def integer_reason(c: Column | str, name: str) -> Column:
-    """Why the field is not an integer, or NULL when it is one."""
+def integer_reason(c: Column | str, name: str, any_size: bool = False) -> Column:
+    """Why the field is not an integer (of 64 bits, unless ``any_size``), or NULL when it is one."""
     raw = _col(c)
     t = F.trim(raw)
     return (
         F.when(raw.isNull(), F.lit(f"{name}: missing"))
         .when(~t.rlike(INTEGER_PATTERN), F.lit(f"{name}: not an integer"))
-        .when(t.try_cast("bigint").isNull(), F.lit(f"{name}: out of 64-bit range"))
+        .when(F.lit(not any_size) & t.try_cast("bigint").isNull(), F.lit(f"{name}: out of 64-bit range"))
     )
 
 
-def decimal_reason(c: Column | str, name: str, decimal_type: str = EXACT_DECIMAL) -> Column:
-    """Why the field is not a plain decimal, or NULL when it is one."""
+def decimal_reason(c: Column | str, name: str, decimal_type: str = EXACT_DECIMAL, any_size: bool = False) -> Column:
+    """Why the field is not a plain decimal (that fits ``decimal_type``, unless ``any_size``), or NULL when it is one."""
     raw = _col(c)
     t = F.trim(raw)
     return (
         F.when(raw.isNull(), F.lit(f"{name}: missing"))
         .when(~t.rlike(DECIMAL_PATTERN), F.lit(f"{name}: not a decimal"))
-        .when(t.try_cast(decimal_type).isNull(), F.lit(f"{name}: out of range"))
+        .when(F.lit(not any_size) & t.try_cast(decimal_type).isNull(), F.lit(f"{name}: out of range"))
     )

@@ -8,6 +8,7 @@ the result and the quarantine output. Good rows get the parsed values in place o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from keyfold.functions.parse import (
 Check = tuple[str, str]
 
 _PARSERS = {"integer": parse_integer, "decimal": parse_decimal, "double": parse_double}
-_REASONS = {"integer": integer_reason, "decimal": decimal_reason, "double": decimal_reason}
+_REASONS = {"integer": integer_reason, "decimal": decimal_reason, "double": partial(decimal_reason, any_size=True)}
 
 
 def reason_column(checks: Sequence[Check]) -> Column:

@@ -23,7 +23,9 @@ CHECKED_FIELDS: tuple[tuple[str, str, str, str | None], ...] = (
 
 
 def _reason(column: str, kind: str):
-    return integer_reason(column, column) if kind == "integer" else decimal_reason(column, column)
+    """A number of any length counts as one here, whatever type a job reads it into."""
+    reason = integer_reason if kind == "integer" else decimal_reason
+    return reason(column, column, any_size=True)
 
 
 def _fields_by_table(fields: Sequence[tuple[str, str, str, str | None]]):
@@ -130,11 +132,9 @@ def quarantined_rows_sql(fields=CHECKED_FIELDS) -> str:
         t = f"trim({column}, ' ')"
         reason = (
             f"CASE WHEN {column} IS NULL THEN '{column}: missing' "
-            f"WHEN NOT regexp_full_match({t}, '{pat}') THEN '{column}: not {word}' "
-            f"ELSE '{column}: out of range' END"
+            f"ELSE '{column}: not {word}' END"
         )
-        cast = "BIGINT" if kind == "integer" else "DECIMAL(38,18)"
-        bad = f"({column} IS NULL OR NOT regexp_full_match({t}, '{pat}') OR TRY_CAST({t} AS {cast}) IS NULL)"
+        bad = f"({column} IS NULL OR NOT regexp_full_match({t}, '{pat}'))"
         parts.append(f"SELECT '{table}' AS table_name, '{column}' AS column_name, {reason} AS reason FROM {table} WHERE {scope}{bad}")
     return "\nUNION ALL\n".join(parts)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.plans import (
     learning_jobs,
+    load_jobs,
     log_jobs,
     movie_jobs,
     order_jobs,
@@ -459,3 +460,9 @@ def line_search_index(spark, root):
     """Which lines each word occurs in and how strongly it marks them, stored for look-ups by word."""
     index = text_jobs.line_search_index(_t(spark, root, "text_lines"))
     return text_jobs.write_line_index(index, run_folder(spark, "line-search-index"))
+
+
+def load_raw_tables(spark, root):
+    """Load the raw text tables into typed ones, set rows that do not parse aside, and report the balance."""
+    raw = {name: _t(spark, root, name) for name in load_jobs.NUMBERS}
+    return load_jobs.load_raw_tables(raw, run_folder(spark, "load-raw-tables"))

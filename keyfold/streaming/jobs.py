@@ -82,17 +82,15 @@ def _upsert_into(table: KeyedTable):
     return merge
 
 
-# Word count: the full table of counts is rewritten after each batch.
+# Word count: the full table of counts is written after each batch, as a new version.
 def start_word_count(
     spark, source: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
     lines = read_stream(spark, source, max_files_per_trigger)
     counts = tokenize(lines, "line", "words").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    def write_full(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_full), checkpoint, available_now, interval)
+    table = KeyedTable(spark, target, ["word"])
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(table.replace), checkpoint, available_now, interval)
 
 
 # Requests per ip: running counts in the state store, upserted by key.
@@ -155,7 +153,9 @@ def start_visit_enrichment(
     one_profile_per_user(profiles).select("user_id", "name", "city").write.mode("overwrite").parquet(profile_copy)
     chosen = spark.read.parquet(profile_copy)
     visits = read_stream(spark, source, max_files_per_trigger)
-    enriched = visits.join(chosen, "user_id", "left").select("user_id", "ts", "page", "action", "name", "city")
+    # Anonymous visits match nobody, whatever their part: it spreads them over all tasks.
+    part = F.when(F.col("user_id").isNull(), F.xxhash64("ts", "page")).otherwise(0)
+    enriched = visits.withColumn("_part", part).join(chosen.withColumn("_part", F.lit(0).cast("long")), ["user_id", "_part"], "left").select("user_id", "ts", "page", "action", "name", "city")
     return _start(_appending(enriched, target), checkpoint, available_now, interval)
 
 

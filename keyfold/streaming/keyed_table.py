@@ -1,9 +1,9 @@
 """A keyed table that streaming jobs upsert into, one row per key at all times.
 
-Stored as Parquet versions ``<root>/v=<n>``. Micro-batch ``b`` writes version ``b + 1`` from
-the latest complete version before it, so a batch replayed after a failure rewrites the same
-version from the same base: upserts are idempotent and a restart neither loses nor doubles
-anything. Readers take the latest complete version (one whose commit marker exists).
+Micro-batch ``b`` writes the rows of its own keys as version ``b + 1``, so its cost follows the batch and
+not the table. Every few versions the whole table is written as well, and readers combine the latest
+whole table with the changes after it. A batch replayed after a failure writes the same version again:
+a restart neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -13,60 +13,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.sources.versions import version_path, versions
+
 
 class KeyedTable:
     """One row per ``key``, stored as Parquet versions under ``root``; see the module notes."""
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], whole_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+        self.whole_every = whole_every
 
     def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+        """All complete versions."""
+        return sorted({*versions(self.spark, self.root), *versions(self.spark, f"{self.root}/whole")})
 
     def read(self, schema: str | None = None) -> DataFrame | None:
-        """The latest version; with no version yet, an empty table of ``schema`` (or None)."""
-        vs = self.versions()
-        if vs:
-            return self.spark.read.parquet(self._path(vs[-1]))
-        return self.spark.createDataFrame([], schema) if schema else None
+        """The latest state; with no version yet, an empty table of ``schema`` (or None)."""
+        whole = versions(self.spark, f"{self.root}/whole")[-1:]
+        changes = [v for v in versions(self.spark, self.root) if not whole or v > whole[0]]
+        paths = [(v, version_path(f"{self.root}/whole", v)) for v in whole]
+        paths += [(v, version_path(self.root, v)) for v in changes]
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema else None
+        parts = [self.spark.read.parquet(path).withColumn("_version", F.lit(v)) for v, path in paths]
+        rows, columns = parts[0], parts[0].columns[:-1]
+        if len(parts) == 1:
+            return rows.select(*columns)
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*columns), "_version").alias("_row"))
+        return latest.select("_row.*")
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``updates`` and add new keys, as version batch_id+1.
-
-        ``updates`` is read twice (its keys and its rows), so it is persisted for the duration
-        of the merge instead of recomputing the micro-batch.
-        """
-        target = batch_id + 1
-        base_versions = [v for v in self.versions() if v < target]
-        updates = updates.persist()
-        try:
-            if base_versions:
-                base = self.spark.read.parquet(self._path(base_versions[-1]))
-                changed = updates.select(*[F.col(c).alias(f"changed_{c}") for c in self.key])
-                same_key = [F.col(c).eqNullSafe(F.col(f"changed_{c}")) for c in self.key]
-                kept = base.join(changed, same_key, "left_anti")
-                merged = kept.unionByName(updates.select(*base.columns))
-            else:
-                merged = updates
-            merged.write.mode("overwrite").parquet(self._path(target))
-        finally:
-            updates.unpersist()
+        """Replace the rows of the keys in ``updates`` and add new keys, as version ``batch_id + 1``."""
+        version = batch_id + 1
+        updates.write.mode("overwrite").parquet(version_path(self.root, version))
+        if version % self.whole_every == 0 and version not in versions(self.spark, f"{self.root}/whole"):
+            self.replace(self.read(), batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table, as version ``batch_id + 1``."""
+        rows.write.mode("overwrite").parquet(version_path(f"{self.root}/whole", batch_id + 1))

@@ -15,10 +15,10 @@ from keyfold.streaming.keyed_table import KeyedTable
 
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Word counts maintained over text lines arriving as a stream; the full table is rewritten after each batch."""
+    """Word counts maintained over text lines arriving as a stream; the full table is written after each batch."""
     base = run_folder(spark, "streaming_word_count")
     jobs.run_until_caught_up(jobs.start_word_count(spark, table_path(root, "text_lines"), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    return KeyedTable(spark, f"{base}/out", ["word"]).read("word string, n bigint")
 
 
 def streaming_requests_per_ip(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from keyfold.plans import (
+    load_jobs,
     log_jobs,
     movie_jobs,
     order_jobs,
@@ -91,6 +92,7 @@ CASES = {
     "weekly_visitor_retention": visit_jobs.WEEKLY_VISITOR_RETENTION_SQL,
     "peak_requests_per_ip": log_jobs.PEAK_REQUESTS_PER_IP_SQL,
     "customer_overview": profile_jobs.CUSTOMER_OVERVIEW_SQL,
+    "load_raw_tables": load_jobs.LOAD_RAW_TABLES_SQL,
     "line_search_index": text_jobs.LINE_SEARCH_INDEX_SQL,
     "quarantine_report": quality_jobs.quarantine_report_sql(),
     "exact_duplicate_rows": quality_jobs.exact_duplicate_rows_sql(TABLE_NAMES),

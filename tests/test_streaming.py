@@ -60,7 +60,7 @@ def paths(scratch_dir):
 def test_word_count_resumes(spark, sf001, scratch_dir, paths):
     run_in_installments(spark, sf001, "text_lines", "line_id", scratch_dir,
                         lambda src: [jobs.start_word_count(spark, src, paths["out"], paths["ckpt"], max_files_per_trigger=1)])
-    assert_same_rows(rows(spark.read.parquet(paths["out"])), rows(batch.word_count(spark, sf001)), "word count")
+    assert_same_rows(rows(KeyedTable(spark, paths["out"], ["word"]).read()), rows(batch.word_count(spark, sf001)), "word count")
 
 
 def test_requests_per_ip_resumes(spark, sf001, scratch_dir, paths):
@@ -194,3 +194,12 @@ def test_keyed_table_upserts_are_idempotent_on_replay(spark, scratch_dir):
     table.upsert(second, 1)
     assert sorted(tuple(r) for r in table.read().collect()) == expected
     assert table.versions() == [1, 2]
+
+
+def test_small_batches_write_only_their_own_keys(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "kt")
+    table = KeyedTable(spark, root, ["k"], whole_every=3)
+    for batch_id in range(5):
+        table.upsert(spark.createDataFrame([("same", batch_id), (f"k{batch_id}", 0)], "k string, n bigint"), batch_id)
+        assert spark.read.parquet(f"{root}/v={batch_id + 1:012d}").count() == 2
+    assert sorted(rows(table.read())) == [*((f"k{i}", 0) for i in range(5)), ("same", 4)]
