@@ -1,19 +1,15 @@
 """Where jobs keep their intermediate and streaming state: the cluster's shared folder.
 
-Jobs that cut lineage or keep streaming progress need a folder every executor can reach. It is
-read from ``spark.checkpoint.dir``. Only on a local master, where the machine's disk is the
-whole cluster, is a fresh folder made when the setting is missing.
+Jobs that cut lineage or keep streaming progress need a folder every executor can reach. It is read from
+``spark.checkpoint.dir``; where that is missing, it is a folder in the warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[int, str] = {}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, as a URI or path."""
@@ -22,16 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if current:
         return current
     conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir() or conf
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(sc)
-    if key not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="keyfold-shared-")
-        sc.setCheckpointDir(_LOCAL_FALLBACK[key])
-    return sc.getCheckpointDir() or _LOCAL_FALLBACK[key]
+    sc.setCheckpointDir(conf or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/keyfold-checkpoints")
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
