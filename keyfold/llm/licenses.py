@@ -1,7 +1,9 @@
 """Find licence statements in texts by ordered signature rules.
 
-Every licence is described by one hand-written pattern of its name. Three kinds of signature come of
-it, in order of trust: a machine-readable tag, a grant ("released under the ..."), and the bare name.
+Every licence is described by hand-written patterns of its name. Three kinds of signature come of
+each, in order of trust: a machine-readable tag, a grant ("released under the ..."), and the bare name.
+The usual notices that need not name their licence are known by their wording, which counts as a bare
+name. "All rights reserved" says nothing of its own where it stands close to a licence.
 A rule runs only on texts that hold its keyword at the start of a word, and the words of its kind.
 Where detections overlap, one that lies within another of at least its trust is dropped, so
 ``licensed under the mit license`` is one detection.
@@ -38,6 +40,9 @@ LICENSES = (
     ("gpl", "general public", r"gnu general public licen[sc]e"),
     ("gpl-2.0", "gpl", r"(gnu )?gpl ?(v ?|version )?2( 0)?( only| or later)?"),
     ("gpl-3.0", "gpl", r"(gnu )?gpl ?(v ?|version )?3( 0)?( only| or later)?"),
+    ("gpl", "gpl", r"(gnu )?gpl"),
+    ("agpl", "agpl", r"(gnu )?agpl"),
+    ("lgpl", "lgpl", r"(gnu )?lgpl"),
     ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e (v|version )2 1( or later)?"),
     ("lgpl-3.0", "lesser", r"gnu lesser general public licen[sc]e (v|version )3( 0)?( or later)?"),
     ("lgpl", "lesser", r"gnu lesser general public licen[sc]e"),
@@ -111,6 +116,25 @@ LICENSES = (
     ("proprietary", "rights reserved", r"all rights reserved"),
 )
 
+_PUBLISHED = r"general public licen[sc]e as published by the free software foundation (either )?version"
+
+# Label, keyword and pattern of what licences and their notices say, in the same form.
+WORDINGS = (
+    ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
+    ("isc", "permission to use", r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "permission to use", r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("apache-2.0", "unless required by", r"unless required by applicable law or agreed to in writing software distributed under the licen[sc]e is distributed on an as is basis"),
+    ("gpl-2.0", "general public", rf"gnu {_PUBLISHED} 2"),
+    ("gpl-3.0", "general public", rf"gnu {_PUBLISHED} 3"),
+    ("lgpl-2.1", "lesser", rf"gnu lesser {_PUBLISHED} 2 1"),
+    ("lgpl-3.0", "lesser", rf"gnu lesser {_PUBLISHED} 3"),
+    ("agpl-3.0", "affero", rf"gnu affero {_PUBLISHED} 3"),
+)
+
+RESERVED = "proprietary"
+NOTICE = 400  # characters between "all rights reserved" and a licence of the same notice, at most
+
 # Signature kinds by falling trust: words that every match holds, what stands before the name, and how sure the kind is.
 KINDS = (
     ("spdx ", r"spdx licen[sc]e identifier ", 1.0),
@@ -130,7 +154,7 @@ def _rules() -> Column:
             F.lit(kind).alias("kind"),
         )
         for kind, (opening, before, _) in enumerate(KINDS)
-        for label, keyword, name in LICENSES
+        for label, keyword, name in (LICENSES if before else LICENSES + WORDINGS)
     ]
     return F.array(*rules)
 
@@ -161,10 +185,16 @@ def _uncontained(detections: Column) -> Column:
     """Labels and the best kind of the detections that lie in none of at least their trust.
 
     In order of start, longest first, a detection is contained if an earlier one of its kind or a
-    more trusted kind reaches as far."""
+    more trusted kind reaches as far. Reserved rights wait for the next licence: they only count if none
+    is close before or behind them. Of those that wait, the first is the farthest from what follows."""
     reach = [f"reach_{k}" for k in range(len(KINDS))]
     start = F.struct(
-        *[F.lit(-1).alias(r) for r in reach], F.array().cast("array<string>").alias("labels"), F.lit(len(KINDS)).alias("kind")
+        *[F.lit(-1).alias(r) for r in reach],
+        F.array().cast("array<string>").alias("labels"),
+        F.lit(len(KINDS)).alias("kind"),
+        F.lit(-NOTICE - 1).alias("licence"),
+        F.lit(None).cast("int").alias("waiting"),
+        F.lit(False).alias("reserved"),
     )
 
     def step(state: Column, one: Column) -> Column:
@@ -172,13 +202,26 @@ def _uncontained(detections: Column) -> Column:
         contained = F.lit(False)
         for k, r in enumerate(reach):
             contained = contained | ((one["kind"] >= k) & (state[r] >= end))
+        reserved = one["label"] == RESERVED
+        waits = reserved & (one["start"] - state["licence"] > NOTICE)
+        contained = contained | reserved
         return F.struct(
             *[F.when(one["kind"] == k, F.greatest(state[r], end)).otherwise(state[r]).alias(r) for k, r in enumerate(reach)],
             F.when(contained, state["labels"]).otherwise(F.array_union(state["labels"], F.array(one["label"]))).alias("labels"),
             F.when(contained, state["kind"]).otherwise(F.least(state["kind"], one["kind"])).alias("kind"),
+            F.when(reserved, state["licence"]).otherwise(F.greatest(state["licence"], end)).alias("licence"),
+            F.when(waits, F.coalesce(state["waiting"], end)).when(reserved, state["waiting"]).alias("waiting"),
+            (state["reserved"] | (~reserved & F.coalesce(one["start"] - state["waiting"] > NOTICE, F.lit(False)))).alias("reserved"),
+        )
+
+    def finish(state: Column) -> Column:
+        stands = state["reserved"] | state["waiting"].isNotNull()
+        return F.struct(
+            F.when(stands, F.array_append(state["labels"], F.lit(RESERVED))).otherwise(state["labels"]).alias("labels"),
+            F.when(stands, F.least(state["kind"], F.lit(len(KINDS) - 1))).otherwise(state["kind"]).alias("kind"),
         )
 
-    return F.aggregate(F.sort_array(detections), start, step, lambda s: F.struct(s["labels"].alias("labels"), s["kind"].alias("kind")))
+    return F.aggregate(F.sort_array(detections), start, step, finish)
 
 
 def scan_licenses(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -197,7 +240,7 @@ def scan_licenses(documents: DataFrame, text_column: str = "text") -> DataFrame:
     staged = staged.select("_row", F.concat(F.lit(" "), F.btrim("_padded"), F.lit(" ")).alias("_padded"))
     text = F.col("_padded")
     labelled = [(label, phrase) for phrase, label in BASE_PHRASES.items()]
-    keywords = {f" {keyword}" for _, keyword, _ in LICENSES}
+    keywords = {f" {keyword}" for _, keyword, _ in LICENSES + WORDINGS}
     any_keyword = F.lit(False)
     for keyword in sorted({k for k in keywords if not any(o != k and o in k for o in keywords)}):
         any_keyword = any_keyword | text.contains(keyword)

@@ -87,6 +87,26 @@ def test_licenses_prefer_the_widest_and_most_trusted_signature(spark, docs, empt
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_are_known_by_short_names_and_by_their_wording(spark):
+    """Made-up notices around the usual wording."""
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    notices = {
+        "Released under the GPL.": ("gpl", 0.9),
+        "uses LGPL and AGPL code": ("agpl,lgpl", 0.7),
+        f"(c) A. All rights reserved.\n * {bsd}": ("bsd", 0.7),
+        "MIT License. (c) A. All rights reserved.": ("mit", 0.7),
+        "(c) A. All rights reserved.": ("proprietary", 0.7),
+        f"All rights reserved. {'word ' * 200} {bsd}": ("bsd,proprietary", 0.7),
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ("mit", 0.7),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above": ("isc", 0.7),
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 "
+        "of the License": ("gpl,gpl-2.0", 0.7),
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert [(r.labels, r.score) for r in got] == list(notices.values())
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     folder = tempfile.mkdtemp(prefix="keyfold-tokens-")
     files = token_files.write_token_files(docs, folder, tokenizer("byte_bpe_50k.json"), 2)
