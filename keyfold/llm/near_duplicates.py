@@ -10,7 +10,9 @@ branches on. So a group of thousands of near copies gives a number of pairs in p
 
 Candidates are filtered by a 64-bit sketch and confirmed on the full sets. First each class is
 confirmed with its most similar candidate; the remaining pairs are only confirmed where they could
-still join two components.
+still join two components. Nodes that are large after the last level hold families of similar texts,
+which more branching would not part. Such nodes are put together where they share members, and all
+members of different components are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ LEAF = 12
 # A large node mostly has the centre of the node it came from, so not every level looks for it.
 CENTRE_EVERY = 2
 CENTRE_BITS = 32  # of the sketch, enough to tell which member is the most central
+BLOCK_BYTES = 4 << 20  # of text; one task compares two blocks at a time
 
 _FACTORS = mix(np.arange(100, 100 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
 
@@ -141,8 +144,9 @@ def _with_centre(members: DataFrame) -> DataFrame:
     return members.join(centres, "node")
 
 
-def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes that may be similar: ``a`` < ``b``, and ``apart``, their differing sketch bits."""
+def _candidates(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of classes that may be similar (``a`` < ``b``, and ``apart``, their differing sketch bits),
+    and the members (``node``, ``id``) of nodes that are still large after the last level."""
     most = _most_apart(threshold)
     members = classes.select("id", "sketch", F.explode(_roots(F.col("values"))).alias("node"))
     found = []
@@ -165,9 +169,11 @@ def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
         if level % CENTRE_EVERY == 0:
             pairs = pairs.union(_pairs_with(_with_centre(members), F.col("centre"), most))
         found.append(written(pairs, "pairs"))
+        if level + 1 == LEVELS:
+            break
         members = members.select("id", "sketch", "node").join(classes.select("id", "values"), "id")
         members = members.select("id", "sketch", F.explode(_branches(F.col("node"), F.col("values"), threshold)).alias("node"))
-    return written(reduce(DataFrame.union, found).distinct(), "candidates")
+    return written(reduce(DataFrame.union, found).distinct(), "candidates"), members.select("node", "id")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -188,6 +194,74 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """``members`` (``node``, ``id``, ``component``, ``bytes``) once for each pair of blocks (``one``, ``other``) that
+    they are compared in, with their own ``block``.
+
+    A node's largest component has blocks of its own, which are not compared with each other."""
+    parts = members.groupBy("node", "component").agg(F.sum("bytes").alias("bytes"))
+    nodes = parts.groupBy("node").agg(
+        F.max_by("component", F.struct("bytes", "component")).alias("main"),
+        F.ceil(F.max("bytes") / BLOCK_BYTES).alias("n_main"),
+        F.ceil((F.sum("bytes") - F.max("bytes")) / BLOCK_BYTES).alias("n_rest"),
+    )
+    in_main = F.col("component") == F.col("main")
+    salt = F.xxhash64("id", "node")
+    block = F.when(in_main, F.col("n_rest") + F.pmod(salt, "n_main")).otherwise(F.pmod(salt, "n_rest"))
+    last = F.when(in_main, F.col("n_rest")).otherwise(F.col("n_rest") + F.col("n_main")) - 1
+    dealt = members.join(nodes, "node").select("node", "id", "component", block.alias("block"), last.alias("last"))
+    dealt = dealt.select("node", "id", "component", "block", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("with"))
+    return dealt.select(
+        "node", "id", "component", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")
+    )
+
+
+def _links_across(large: DataFrame, groups: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join different components of ``groups`` within a family of ``large`` nodes: nodes
+    with members of several components, put together where they share members. Every pair of such members
+    is compared on its full sets, unless links found before have joined the two."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        sets = shingle_sets(cell["text"].combine_chunks(), words)
+        ids, labels, block = (cell[name].to_numpy().copy() for name in ("id", "component", "block"))
+        others = np.flatnonzero(block == cell["other"][0].as_py())
+        sizes = np.array([len(sets[k]) for k in others])
+        ends = np.cumsum(sizes)
+        known, places = np.unique(np.concatenate([sets[k] for k in others]), return_inverse=True)
+        known = np.append(known, np.uint64(0))  # so that a search always ends within it
+        held = np.zeros(len(known), np.int32)
+        links = []
+        for i in np.flatnonzero(block == cell["one"][0].as_py()):
+            if (labels[others] == labels[i]).all():
+                continue
+            own = np.searchsorted(known[:-1], sets[i])
+            own = own[known[own] == sets[i]]
+            held[own] = 1
+            upto = np.append(0, np.cumsum(held[places]))
+            held[own] = 0
+            shared = upto[ends] - upto[ends - sizes]
+            for k in others[100 * shared >= percent * (len(sets[i]) + sizes - shared)]:
+                if labels[k] != labels[i]:
+                    links.append((ids[i], ids[k]))
+                    labels[labels == labels[k]] = labels[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    members = large.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+    nodes = members.groupBy("node").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first")
+    )
+    split = members.join(nodes.where("low < high"), "node")
+    families = components(split.select(F.col("first").alias("a"), F.col("id").alias("b")))
+    members = split.select("id", "component").distinct().join(families.select("id", F.col("component").alias("node")), "id")
+    members = written(members, "families")
+    texts = rows.join(members.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    texts = written(texts.withColumn("bytes", F.octet_length("text")), "texts")
+    blocks = _blocks(members.join(texts.select("id", "bytes"), "id"))
+    with_texts = blocks.join(texts.select("id", "text").hint("merge"), "id")
+    return with_texts.groupBy("node", "one", "other").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -210,7 +284,7 @@ def near_duplicate_groups(
     )
     classes = written(classes.select("id", "sketch", "values").dropDuplicates(["id"]), "classes")
 
-    pairs = _candidates(classes, threshold)
+    pairs, large = _candidates(classes, threshold)
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     # Nothing bounds the number of candidates, so they are never broadcast.
     texts = written(rows.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
@@ -226,6 +300,9 @@ def near_duplicate_groups(
     links = links.union(written(_confirmed(open_pairs, texts, words, percent), "links"))
     links = links.union(copies.where("id != class").select(F.col("class").alias("a"), F.col("id").alias("b")))
     groups = components(links)
+    across = written(_links_across(large, groups, rows, words, percent), "links")
+    if not across.isEmpty():
+        groups = components(across.union(groups.select("id", "component")))
     return signed.select("id", "n_shingles").join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )

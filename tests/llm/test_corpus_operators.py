@@ -190,6 +190,40 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_pairs_within_a_large_family_below_the_threshold_are_found(spark):
+    """Made-up pages of one template, about 74 % alike, of which some have one much closer copy."""
+    rng = random.Random(11)
+    template = [f"t{k}" for k in range(300)]
+
+    def changed(words: list[str], n: int) -> list[str]:
+        places = set(rng.sample(range(300), n))
+        return [f"x{rng.getrandbits(40)}" if k in places else w for k, w in enumerate(words)]
+
+    pages = [changed(template, 8) for _ in range(1500)]
+    pages += [changed(page, 5) for page in pages[:150]]
+    numbers, rows, columns = {}, [], []
+    for i, page in enumerate(pages):
+        for k in range(298):
+            rows.append(i)
+            columns.append(numbers.setdefault(tuple(page[k : k + 3]), len(numbers)))
+    counts = np.bincount(columns)
+    common = np.flatnonzero(counts > 1)
+    place = np.full(len(counts), -1)
+    place[common] = np.arange(len(common))
+    held = np.zeros((len(pages), len(common)), np.float32)
+    kept = place[columns] >= 0
+    held[np.array(rows)[kept], place[columns][kept]] = 1
+    shared = held @ held.T
+    component = list(range(len(pages)))
+    for a, b in np.argwhere(np.triu(100 * shared >= 80 * (2 * 298 - shared), 1)).tolist():
+        old, new = max(component[a], component[b]), min(component[a], component[b])
+        component = [new if c == old else c for c in component]
+    assert len(set(component)) > 1000
+    docs = spark.createDataFrame([(i, " ".join(page)) for i, page in enumerate(pages)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, words=3, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+
+
 def test_byte_pairs_match_the_library_and_decode(docs, texts, empty):
     import tiktoken
 
