@@ -5,8 +5,8 @@ threshold. Equal sets are joined into classes first, by a fingerprint, so copies
 Then independent trees branch the classes: a node picks a few MinHash coordinates (1 / threshold on
 average), and its members go on together with those that share the value. Similar sets tend to stay
 together, others part. In a node of few members all pairs become candidates. A node that stays large
-compares its members with one of them, at every other level also with the most central one, and
-branches on. So a group of thousands of near copies gives a number of pairs in proportion to its size.
+compares its members with one of them and with the most central one, and branches on. So a group of
+thousands of near copies gives a number of pairs in proportion to its size.
 
 Candidates are filtered by a 64-bit sketch and confirmed on the full sets. First each class is
 confirmed with its most similar candidate; the remaining pairs are only confirmed where they could
@@ -37,8 +37,6 @@ TREES = 10
 LEVELS = 6
 STEP = 2  # coordinates that one level branches on
 LEAF = 12
-# A large node mostly has the centre of the node it came from, so not every level looks for it.
-CENTRE_EVERY = 2
 CENTRE_BITS = 32  # of the sketch, enough to tell which member is the most central
 BLOCK_BYTES = 4 << 20  # of text; one task compares two blocks at a time
 
@@ -165,9 +163,7 @@ def _candidates(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFr
         members = members.where(F.col("size") > LEAF)
         if members.isEmpty():
             break
-        pairs = _pairs_with(members, F.col("random"), most)
-        if level % CENTRE_EVERY == 0:
-            pairs = pairs.union(_pairs_with(_with_centre(members), F.col("centre"), most))
+        pairs = _pairs_with(members, F.col("random"), most).union(_pairs_with(_with_centre(members), F.col("centre"), most))
         found.append(written(pairs, "pairs"))
         if level + 1 == LEVELS:
             break
