@@ -28,6 +28,7 @@ STATISTICS = (
 FEATURES = 128
 KERNEL_WIDTH = 3.0
 RIDGE = 1e-3
+RUN_BYTES = 2 << 20  # of text that is measured at once
 BINS = 2000  # raw scores are counted in bins from -0.5 to 1.5 for calibration
 
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?", b"!", b"#*$%&|<>@=+_~^/\\{}[]", b"\n", bytes(range(128, 256))]
@@ -40,10 +41,9 @@ def statistics_of(texts: pa.Array) -> np.ndarray:
     n_bytes, n_words = np.diff(offsets), np.diff(firsts)
     shares = []
     for members in _CLASSES:
-        table = np.zeros(256, np.int8)
-        table[list(members)] = 1
-        counts = np.concatenate(([0], np.cumsum(table[data], dtype=np.int64)))
-        shares.append(np.diff(counts[offsets]))
+        table = np.zeros(256, bool)
+        table[list(members)] = True
+        shares.append(np.diff(np.searchsorted(np.flatnonzero(table[data]), offsets)))
     again = np.concatenate(([0, 0], np.cumsum(words[1:] == words[:-1]))) if len(words) else np.zeros(1, np.int64)
     distinct = [len(np.unique(words[a:b])) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True)]
     per_byte, per_word = 1 / np.maximum(n_bytes, 1), 1 / np.maximum(n_words, 1)
@@ -88,7 +88,7 @@ def text_statistics(documents: DataFrame, id_column: str = "doc_id", text_column
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in runs_of_rows(batch, "text"):
+            for rows in runs_of_rows(batch, "text", RUN_BYTES):
                 values = pa.array(statistics_of(rows.column(1)).tolist(), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([rows.column(0), values], ["id", "statistics"])
 
@@ -193,7 +193,7 @@ def keep_good(
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in runs_of_rows(batch, text_column):
+            for rows in runs_of_rows(batch, text_column, RUN_BYTES):
                 yield rows.filter(pa.array(model.score(statistics_of(rows.column(at))) >= 0.5))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm import (
     byte_pair_words,
+    group_join,
     licenses,
     near_duplicates,
     nearest,
@@ -16,8 +17,10 @@ from keyfold.llm import (
     quality_model,
     quality_rules,
     repeated_spans,
+    target_sampling,
     token_files,
     web_archives,
+    whitening,
 )
 from keyfold.session import run_folder
 from keyfold.sources.tables import read_table
@@ -120,3 +123,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, root, "embeddings")
     return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return target_sampling.resample_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document under links between texts that share nine tenths of their three-word shingles."""
+    return group_join.similar_text_groups(read_table(spark, root, "documents"), words=3, percent=90)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight widest principal components, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, root, "embeddings"), components=8)

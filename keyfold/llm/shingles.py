@@ -7,6 +7,8 @@ import pyarrow as pa
 
 from keyfold.llm.text_units import text_bytes
 
+PIECE_BYTES = 1 << 20
+
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
@@ -24,20 +26,26 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, A-Z read as a-z, and per text the place where its words start (n + 1).
-    Words are runs of anything but ASCII white space."""
+    Words are runs of anything but ASCII white space. They are hashed a piece of the texts at a time."""
     solid = ~_SPACE[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     inner = offsets[:-1][offsets[:-1] < len(data)]
     first[inner] = solid[inner]
     starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    lengths = np.diff(np.append(starts, len(data)))
-    within = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    terms = _BYTE[data[starts[0] :]] * powers[within] * solid[starts[0] :]
-    return mix(np.add.reduceat(terms, starts - starts[0])), np.searchsorted(starts, offsets)
+    hashes = np.zeros(len(starts), np.uint64)
+    start = 0
+    while start < len(starts):
+        stop = max(int(np.searchsorted(starts, starts[start] + PIECE_BYTES)), start + 1)
+        end = starts[stop] if stop < len(starts) else len(data)
+        own = starts[start:stop]
+        lengths = np.diff(np.append(own, end))
+        within = np.arange(own[0], end) - np.repeat(own, lengths)
+        powers = np.cumprod(np.full(int(lengths.max()), _BASE))
+        terms = _BYTE[data[own[0] : end]] * powers[within] * solid[own[0] : end]
+        hashes[start:stop] = mix(np.add.reduceat(terms, own - own[0]))
+        start = stop
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
