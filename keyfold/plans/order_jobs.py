@@ -47,6 +47,40 @@ def last_page_before_order(purchases: DataFrame, visits: DataFrame) -> DataFrame
     return found.select("order_id", "user_id", "purchased_at", "page", F.col("ts").alias("visited_at"))
 
 
+def time_to_second_purchase(purchases: DataFrame) -> DataFrame:
+    """Per product and number of days: how many buyers bought it again after exactly that many whole days, how many
+    had waited at least as long, and the share that buys again within that time.
+
+    Buyers who have not bought again yet count for as long as they have been watched (a Kaplan-Meier estimate), so recent
+    buyers do not make products look worse."""
+    times = purchases.where("user_id IS NOT NULL").select("product_id", "user_id", utc_micros("purchased_at").alias("_at")).distinct()
+    order = Window.partitionBy("product_id", "user_id").orderBy("_at")
+    buyers = times.withColumn("_n", F.row_number().over(order)).where("_n <= 2").groupBy("product_id", "user_id").agg(
+        F.min("_at").alias("_first"), F.max(F.when(F.col("_n") == 2, F.col("_at"))).alias("_again")
+    )
+    end = purchases.select(F.max(utc_micros("purchased_at"))).scalar()
+    days = F.floor((F.coalesce("_again", end) - F.col("_first")) / MICROS_PER_DAY).cast("int")
+    waits = buyers.groupBy("product_id", days.alias("days")).agg(F.count("_again").alias("n_ended"), F.count(F.lit(1)).alias("_all"))
+    # One row for each day at most is left of a product.
+    by_days = Window.partitionBy("product_id").orderBy("days")
+    waits = waits.withColumn("n_waiting", F.sum("_all").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+    still = F.product(1 - F.col("n_ended") / F.col("n_waiting")).over(by_days.rowsBetween(Window.unboundedPreceding, 0))
+    return waits.withColumn("share_again", 1 - still).where("n_ended > 0").select(
+        "product_id", "days", "n_ended", "n_waiting", "share_again"
+    )
+
+
+TIME_TO_SECOND_PURCHASE_SQL = """
+WITH t AS (SELECT DISTINCT product_id, user_id, epoch_us(purchased_at) AS bought FROM dated_purchases WHERE user_id IS NOT NULL),
+g AS (SELECT *, lead(bought) OVER w AS again, row_number() OVER w AS n FROM t WINDOW w AS (PARTITION BY product_id, user_id ORDER BY bought)),
+b AS (SELECT product_id, again IS NOT NULL AS ended,
+             (coalesce(again, (SELECT max(epoch_us(purchased_at)) FROM dated_purchases)) - bought) // 86400000000 AS days FROM g WHERE n = 1),
+d AS (SELECT product_id, days, count(*) FILTER (WHERE ended) AS n_ended,
+             (SELECT count(*) FROM b x WHERE x.product_id = b.product_id AND x.days >= b.days) AS n_waiting FROM b GROUP BY ALL)
+SELECT product_id, CAST(days AS INTEGER) AS days, n_ended, n_waiting,
+       1 - (SELECT product(1 - x.n_ended / x.n_waiting) FROM d x WHERE x.product_id = d.product_id AND x.days <= d.days) AS share_again
+FROM d WHERE n_ended > 0
+"""
 REPEAT_PURCHASE_RATE_SQL = """
 WITH t AS (SELECT DISTINCT product_id, user_id, purchased_at FROM dated_purchases WHERE user_id IS NOT NULL),
 g AS (SELECT product_id, user_id, purchased_at - lag(purchased_at) OVER (PARTITION BY product_id, user_id ORDER BY purchased_at)

@@ -20,6 +20,7 @@ from keyfold.plans import (
     profile_jobs,
     quality_jobs,
     sales_jobs,
+    search_jobs,
     stock_jobs,
     temperature_jobs,
     text_jobs,
@@ -466,3 +467,25 @@ def load_raw_tables(spark, root):
     """Load the raw text tables into typed ones, set rows that do not parse aside, and report the balance."""
     raw = {name: _t(spark, root, name) for name in load_jobs.NUMBERS}
     return load_jobs.load_raw_tables(raw, run_folder(spark, "load-raw-tables"))
+
+
+def time_to_second_purchase(spark, root):
+    """Per product, how the share of buyers who have bought it again grows with time, counting recent buyers correctly."""
+    return order_jobs.time_to_second_purchase(_t(spark, root, "dated_purchases"))
+
+
+def title_mentions(spark, root):
+    """Which text lines mention which catalog title, found through a stored index of all lines."""
+    return search_jobs.title_mentions(_t(spark, root, "text_lines"), _t(spark, root, "movies"), run_folder(spark, "substring-index"))
+
+
+def peak_active_users(spark, root):
+    """The most users active on the site at the same moment, per day."""
+    return visit_jobs.peak_active_users(_t(spark, root, "page_visits"))
+
+
+def rolling_users_per_page(spark, root):
+    """Per page and day, about how many users came in the last 7 and 28 days, and how many came back from the week before."""
+    path = run_folder(spark, "page-user-sketches")
+    visit_jobs.page_user_sketches(_t(spark, root, "page_visits")).write.parquet(path)
+    return visit_jobs.rolling_users_per_page(spark.read.parquet(path))

@@ -7,11 +7,13 @@ timeline so that a bot user with a large share of all visits is spread over many
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.render import list_with_trailing_separators, text_or_empty
-from keyfold.functions.timeutil import MICROS_PER_HOUR, utc_date, utc_micros
+from keyfold.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date, utc_micros
 from keyfold.operators.aggregate import count_by
 from keyfold.operators.graph import pagerank
 from keyfold.operators.join import attach_list
@@ -141,6 +143,72 @@ def weekly_visitor_retention(visits: DataFrame) -> DataFrame:
     return counts.select("*", (F.col("n_users") / cohort).alias("share"))
 
 
+def peak_active_users(visits: DataFrame) -> DataFrame:
+    """Per UTC day: the most users in a session at the same moment, and the first such moment.
+
+    Session starts and ends are added up in order of time. Running totals are taken within each minute and carried over
+    from one minute to the next, so the work spreads by time and no user or day lands in one task."""
+    sessions = gap_sessions(known(visits).select("user_id", "ts"), "user_id", "ts", SESSION_GAP_MICROS)
+    sessions = sessions.groupBy("user_id", "session_start").agg(utc_micros(F.max("ts")).alias("_end"))
+    sessions = sessions.select(utc_micros("session_start").alias("_start"), "_end")
+    day = lambda at: F.floor(F.col(at) / MICROS_PER_DAY)
+    # Each midnight inside a session is a moment of its own, which changes no count.
+    midnights = F.transform(
+        F.when(day("_start") < day("_end"), F.sequence(day("_start") + 1, day("_end"))),
+        lambda d: F.struct((d * MICROS_PER_DAY).alias("at"), F.lit(0).alias("change"), F.lit(True).alias("counts")),
+    )
+    edges = F.array(
+        F.struct(F.col("_start").alias("at"), F.lit(1).alias("change"), F.lit(True).alias("counts")),
+        F.struct((F.col("_end") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(False).alias("counts")),
+    )
+    moments = sessions.select(F.inline(F.concat(edges, F.coalesce(midnights, F.slice(edges, 1, 0)))))
+    moments = moments.groupBy("at").agg(F.sum("change").alias("_change"), F.max("counts").alias("_counts"))
+    moments = moments.withColumn("_minute", F.floor(F.col("at") / 60_000_000))
+    minutes = moments.groupBy("_minute").agg(F.sum("_change").alias("_sum"))
+    # One row for each minute of the whole time: few enough for one task.
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("_minute", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    inside = F.sum("_change").over(Window.partitionBy("_minute").orderBy("at"))
+    active = moments.withColumn("_inside", inside).join(minutes, "_minute").where("_counts")
+    active = active.select(day("at").cast("int").alias("_day"), (F.col("_before") + F.col("_inside")).alias("n"), (-F.col("at")).alias("at"))
+    peaks = active.groupBy("_day").agg(F.max(F.struct("n", "at")).alias("_peak"))
+    return peaks.select(
+        F.date_from_unix_date("_day").alias("day"), F.col("_peak.n").alias("peak_users"),
+        F.timestamp_micros(-F.col("_peak.at")).alias("peak_at"),
+    )
+
+
+def page_user_sketches(visits: DataFrame) -> DataFrame:
+    """A theta sketch of the known users of each page and UTC day. Sketches of any pages and days can be united and
+    intersected later, without the visits. Up to 16,384 users are counted exactly; beyond that the standard error is 0.8 %."""
+    return known(visits).groupBy("page", utc_date("ts").alias("day")).agg(F.theta_sketch_agg("user_id", F.lit(14)).alias("users"))
+
+
+def users_in_range(sketches: DataFrame, first_day: str, last_day: str, pages: Sequence[str]) -> DataFrame:
+    """About how many different users visited any of ``pages`` from ``first_day`` to ``last_day``, from sketches alone."""
+    wanted = sketches.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")) & F.col("page").isin(*pages))
+    return wanted.agg(F.theta_sketch_estimate(F.theta_union_agg("users", F.lit(14))).alias("n_users"))
+
+
+def rolling_users_per_page(sketches: DataFrame) -> DataFrame:
+    """Per page and day: about how many users came in the last 7 and 28 days, and how many of the last week's users
+    had come in the week before, from ``page_user_sketches``. A page has a row for each day until 27 days after a visit."""
+    end = sketches.select(F.max("day")).scalar()
+    later = F.explode(F.sequence("day", F.least(F.date_add("day", 27), end))).alias("day")
+    days = sketches.select("page", later).distinct().join(sketches, ["page", "day"], "left")
+    by_day = Window.partitionBy("page").orderBy(F.unix_date("day"))
+
+    def united(first: int, last: int) -> Column:
+        return F.theta_union_agg("users", F.lit(14)).over(by_day.rangeBetween(first, last))
+
+    days = days.select("page", "day", united(-6, 0).alias("_7"), united(-27, 0).alias("_28"), united(-13, -7).alias("_week_before"))
+    count = lambda sketch: F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long")
+    return days.select(
+        "page", "day", count("_7").alias("users_7"), count("_28").alias("users_28"),
+        count(F.theta_intersection("_7", "_week_before")).alias("users_back"),
+    )
+
+
 def user_page_visit_positions(visits: DataFrame) -> DataFrame:
     """Each visit of a known user with its 1-based position in the user's visits ordered by ts,
     then page: the row form of a user's page list, which no single user can overflow."""
@@ -248,6 +316,21 @@ p AS (SELECT DISTINCT a.user_id, a.day FROM a JOIN c USING (user_id, day) WHERE
 SELECT v.day, count(*) AS n_viewed, count(c.user_id) AS n_clicked, count(p.user_id) AS n_purchased
 FROM v LEFT JOIN c USING (user_id, day) LEFT JOIN p USING (user_id, day) GROUP BY v.day
 """
+PEAK_ACTIVE_USERS_SQL = f"""
+WITH s AS (SELECT session_start AS a, session_end AS b FROM ({VISIT_SESSIONS_SQL})),
+m AS (SELECT DISTINCT a AS moment FROM s UNION
+      SELECT unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b, INTERVAL 1 DAY)) FROM s),
+n AS (SELECT moment, (SELECT count(*) FROM s WHERE a <= moment AND moment <= b) AS n FROM m)
+SELECT {_DAY.replace("ts", "moment")} AS day, max(n) AS peak_users, arg_min(moment, (-n, moment)) AS peak_at FROM n GROUP BY 1
+"""
+ROLLING_USERS_PER_PAGE_SQL = f"""
+WITH v AS (SELECT DISTINCT page, user_id, {_DAY} AS d FROM page_visits WHERE user_id IS NOT NULL),
+g AS (SELECT DISTINCT page, CAST(unnest(generate_series(d, least(d + 27, (SELECT max(d) FROM v)), INTERVAL 1 DAY)) AS DATE) AS day FROM v),
+u AS (SELECT g.page, day, user_id, bool_or(d > day - 7) AS week, bool_or(d <= day - 7 AND d > day - 14) AS before
+      FROM g JOIN v ON v.page = g.page AND d BETWEEN day - 27 AND day GROUP BY ALL)
+SELECT page, day, count(*) FILTER (WHERE week) AS users_7, count(*) AS users_28, count(*) FILTER (WHERE week AND before) AS users_back
+FROM u GROUP BY ALL
+"""
 WEEKLY_VISITOR_RETENTION_SQL = f"""
 WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', {_DAY}) AS DATE) AS week FROM page_visits WHERE user_id IS NOT NULL),
 c AS (SELECT week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w)

@@ -9,14 +9,19 @@ available and stops, which is how batch schedules drive these jobs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyfold.functions.parse import parse_integer
 from keyfold.functions.timeutil import utc_date
 from keyfold.operators.tokenize import tokenize
 from keyfold.operators.validate import parsed, rejected
-from keyfold.plans.profile_jobs import one_profile_per_user
+from keyfold.plans.profile_jobs import PROFILE_ATTRS, one_profile_per_user
 from keyfold.plans.sales_jobs import QUANTITY_AND_REVENUE
 from keyfold.streaming.keyed_table import KeyedTable
 
@@ -188,3 +193,87 @@ def start_user_activity(
     )
     table = KeyedTable(spark, target, ["user_id"])
     return _start(_upserting(per_user, table), checkpoint, available_now, interval)
+
+
+# Visits that no purchase of the same user follows within a day.
+def start_visits_without_purchase(
+    spark, source: str, target: str, checkpoint: str, within: str = "24 hours", lateness: str = "6 hours",
+    max_files_per_trigger=None, available_now=True, interval=None,
+) -> StreamingQuery:
+    """A visit is appended once, when the watermark shows that its day is over; rows may be late by ``lateness``.
+    State holds the visits and purchases of about ``within`` and ``lateness`` together, and none from before."""
+
+    def known_users(name: str) -> DataFrame:
+        # Every row moves the watermark, also those of other actions or without a user: an observed count
+        # keeps Spark from filtering rows out before the watermark has seen them.
+        rows = read_stream(spark, source, max_files_per_trigger).withWatermark("ts", lateness)
+        return rows.observe(name, F.count(F.lit(1)).alias("n_rows")).where("user_id IS NOT NULL")
+
+    visits = known_users("visits").where("NOT (action <=> 'purchase')").select("user_id", "ts", "page", "action")
+    purchases = known_users("purchases").where("action = 'purchase'")
+    purchases = purchases.select(F.col("user_id").alias("buyer"), F.col("ts").alias("bought_at"))
+    follows = F.expr(f"user_id = buyer AND bought_at > ts AND bought_at <= ts + INTERVAL {within}")
+    alone = visits.join(purchases, follows, "left_outer").where("buyer IS NULL")
+    return _start(_appending(alone.select("user_id", "ts", "page", "action"), target), checkpoint, available_now, interval)
+
+
+# Spend per city, while purchases and changed profiles stream in.
+SPEND_COLUMNS = "city string, n_purchases bigint, total_amount bigint"
+_USER_STATE = "known boolean, name string, age string, gender string, city string, n bigint, total bigint"
+
+
+def _greatest(profile: tuple | None, rows: pd.DataFrame) -> tuple | None:
+    """The greatest of ``profile`` and the profile records among ``rows``, field by field as bytes, None lowest."""
+    records = rows.loc[rows["is_profile"], list(PROFILE_ATTRS)].itertuples(index=False, name=None)
+    found = [tuple(None if pd.isna(v) else v for v in record) for record in records]
+    return max([*([profile] if profile else []), *found], key=lambda r: [(v is not None, (v or "").encode()) for v in r], default=None)
+
+
+def _move_spend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the new rows of one user change: their spend so far leaves the city it was counted in, and all of it
+    goes to the city of the profile that is the greatest now."""
+    known, *profile, n, total = state.get if state.exists else (False, *[None] * len(PROFILE_ATTRS), 0, 0)
+    old, new, new_n, new_total = profile[-1], tuple(profile) if known else None, n, total
+    for rows in chunks:
+        new = _greatest(new, rows)
+        new_n += int(rows["n"].sum())
+        new_total += int(rows["amount"].sum())
+    state.update((new is not None, *(new or [None] * len(PROFILE_ATTRS)), new_n, new_total))
+    changes = [(old, -n, -total)] * (known and n > 0)
+    if new is not None and new_n:
+        changes.append((new[-1], new_n, new_total))
+    yield pd.DataFrame(changes, columns=["city", "n_purchases", "total_amount"])
+
+
+def start_spend_per_city(
+    spark, purchases: str, profiles: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
+) -> StreamingQuery:
+    """State holds one small record for each user. A batch only sends the changes of its own users to the keyed table
+    ``target``; a city that has lost all purchases stays there with a count of 0 (see ``spend_per_city``)."""
+    bought = read_stream(spark, purchases, max_files_per_trigger).select("user_id", parse_integer("amount").alias("amount"))
+    bought = bought.where("user_id IS NOT NULL AND amount IS NOT NULL").select(
+        "user_id", F.lit(False).alias("is_profile"), *[F.lit(None).cast("string").alias(a) for a in PROFILE_ATTRS],
+        F.lit(1).cast("long").alias("n"), "amount",
+    )
+    changed = read_stream(spark, profiles, max_files_per_trigger).where("user_id IS NOT NULL").select(
+        "user_id", F.lit(True).alias("is_profile"), *PROFILE_ATTRS, F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("amount")
+    )
+    moves = bought.unionByName(changed).groupBy("user_id").applyInPandasWithState(
+        _move_spend, SPEND_COLUMNS, _USER_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    table = KeyedTable(spark, target, ["city"])
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        before = table.read(SPEND_COLUMNS, before_batch=batch_id)
+        rows = batch.withColumn("_new", F.lit(True)).unionByName(before.withColumn("_new", F.lit(False)))
+        sums = rows.groupBy("city").agg(
+            F.sum("n_purchases").alias("n_purchases"), F.sum("total_amount").alias("total_amount"), F.max("_new").alias("_new")
+        )
+        table.upsert(sums.where("_new").drop("_new"), batch_id)
+
+    return _start(moves.writeStream.outputMode("update").foreachBatch(add_up), checkpoint, available_now, interval)
+
+
+def spend_per_city(spark: SparkSession, target: str) -> DataFrame:
+    """The cities with purchases in the keyed table of ``start_spend_per_city``."""
+    return KeyedTable(spark, target, ["city"]).read(SPEND_COLUMNS).where("n_purchases > 0")

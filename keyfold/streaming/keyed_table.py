@@ -29,10 +29,12 @@ class KeyedTable:
         """All complete versions."""
         return sorted({*versions(self.spark, self.root), *versions(self.spark, f"{self.root}/whole")})
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """The latest state; with no version yet, an empty table of ``schema`` (or None)."""
-        whole = versions(self.spark, f"{self.root}/whole")[-1:]
-        changes = [v for v in versions(self.spark, self.root) if not whole or v > whole[0]]
+    def read(self, schema: str | None = None, before_batch: int | None = None) -> DataFrame | None:
+        """The latest state, or the one that micro-batch ``before_batch`` found, also when that batch runs again. With no
+        version yet, an empty table of ``schema`` (or None)."""
+        known = lambda root: [v for v in versions(self.spark, root) if before_batch is None or v <= before_batch]
+        whole = known(f"{self.root}/whole")[-1:]
+        changes = [v for v in known(self.root) if not whole or v > whole[0]]
         paths = [(v, version_path(f"{self.root}/whole", v)) for v in whole]
         paths += [(v, version_path(self.root, v)) for v in changes]
         if not paths:

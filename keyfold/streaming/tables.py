@@ -76,3 +76,20 @@ def streaming_user_activity(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "streaming_user_activity")
     jobs.run_until_caught_up(jobs.start_user_activity(spark, table_path(root, "page_visits"), f"{base}/out", f"{base}/checkpoint"))
     return KeyedTable(spark, f"{base}/out", ["user_id"]).read("user_id string, login_date date, n_activities bigint")
+
+
+def streaming_visits_without_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Visits that no purchase of the same user followed within a day, each appended once its day is over."""
+    base = run_folder(spark, "streaming_visits_without_purchase")
+    jobs.run_until_caught_up(
+        jobs.start_visits_without_purchase(spark, table_path(root, "page_visits"), f"{base}/out", f"{base}/checkpoint")
+    )
+    return spark.read.schema("user_id string, ts timestamp, page string, action string").parquet(f"{base}/out")
+
+
+def streaming_spend_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and their total per city, kept right while purchases and changed profiles stream in."""
+    base = run_folder(spark, "streaming_spend_per_city")
+    paths = [table_path(root, name) for name in ("purchases", "user_profiles")]
+    jobs.run_until_caught_up(jobs.start_spend_per_city(spark, *paths, f"{base}/out", f"{base}/checkpoint"))
+    return jobs.spend_per_city(spark, f"{base}/out")

@@ -15,6 +15,7 @@ from keyfold.plans import (
     profile_jobs,
     quality_jobs,
     sales_jobs,
+    search_jobs,
     stock_jobs,
     tables,
     temperature_jobs,
@@ -91,6 +92,10 @@ CASES = {
     "session_length_distribution": visit_jobs.SESSION_LENGTH_DISTRIBUTION_SQL,
     "weekly_visitor_retention": visit_jobs.WEEKLY_VISITOR_RETENTION_SQL,
     "peak_requests_per_ip": log_jobs.PEAK_REQUESTS_PER_IP_SQL,
+    "time_to_second_purchase": order_jobs.TIME_TO_SECOND_PURCHASE_SQL,
+    "title_mentions": search_jobs.TITLE_MENTIONS_SQL,
+    "peak_active_users": visit_jobs.PEAK_ACTIVE_USERS_SQL,
+    "rolling_users_per_page": visit_jobs.ROLLING_USERS_PER_PAGE_SQL,
     "customer_overview": profile_jobs.CUSTOMER_OVERVIEW_SQL,
     "load_raw_tables": load_jobs.LOAD_RAW_TABLES_SQL,
     "line_search_index": text_jobs.LINE_SEARCH_INDEX_SQL,

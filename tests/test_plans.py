@@ -18,10 +18,14 @@ def exchanges(text: str) -> int:
     return text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") + text.count("Exchange SinglePartition")
 
 
-BATCH = [n for n in dir(tables) if not n.startswith("_") and callable(getattr(tables, n)) and n not in {
-    "read_table", "page_rank_of_pages", "post_sentiment_classifier", "movie_rating_recommender", "customer_segments",
-    "sentiment_accuracy", "rating_model_error", "DataFrame", "SparkSession",
-}]
+LEARNED = {
+    "page_rank_of_pages", "post_sentiment_classifier", "movie_rating_recommender", "customer_segments",
+    "sentiment_accuracy", "rating_model_error",
+}
+BATCH = [
+    name for name, job in vars(tables).items()
+    if getattr(job, "__module__", "") == tables.__name__ and not name.startswith("_") and name not in LEARNED
+]
 
 
 @pytest.mark.parametrize("name", BATCH)

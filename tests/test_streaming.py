@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from keyfold.plans import profile_jobs
 from keyfold.plans import tables as batch
 from keyfold.sources.tables import table_path
 from keyfold.streaming import jobs
@@ -203,3 +206,46 @@ def test_small_batches_write_only_their_own_keys(spark, scratch_dir):
         table.upsert(spark.createDataFrame([("same", batch_id), (f"k{batch_id}", 0)], "k string, n bigint"), batch_id)
         assert spark.read.parquet(f"{root}/v={batch_id + 1:012d}").count() == 2
     assert sorted(rows(table.read())) == [*((f"k{i}", 0) for i in range(5)), ("same", 4)]
+
+
+def test_spend_moves_with_changed_profiles(spark, odd_root, scratch_dir, paths):
+    """After every delivery, in turns of purchases and profiles, the table equals the batch result of the rows so far."""
+    sources = {name: os.path.join(scratch_dir, name) for name in ("purchases", "user_profiles")}
+    parts = {name: spark.read.parquet(table_path(odd_root, name)).randomSplit([1.0] * 3, seed=5) for name in sources}
+    for name, path in sources.items():
+        parts[name][0].limit(0).coalesce(1).write.parquet(path)
+    for turn in range(3):
+        for name, path in sources.items():
+            parts[name][turn].coalesce(2).write.mode("append").parquet(path)
+            jobs.run_until_caught_up(jobs.start_spend_per_city(spark, *sources.values(), paths["out"], paths["ckpt"], max_files_per_trigger=1))
+            expected = profile_jobs.spend_per_city(*[spark.read.parquet(path) for path in sources.values()])
+            assert_same_rows(rows(jobs.spend_per_city(spark, paths["out"])), rows(expected), f"spend per city, turn {turn}")
+
+
+def test_a_batch_that_runs_again_finds_the_same_table(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir, ["k"], whole_every=2)
+    for batch in range(5):
+        table.upsert(spark.createDataFrame([(batch % 3, batch)], "k int, v int"), batch)
+    assert {tuple(r) for r in table.read("k int, v int", before_batch=3).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert table.read("k int, v int", before_batch=0).count() == 0
+    assert {tuple(r) for r in table.read().collect()} == {(0, 3), (1, 4), (2, 2)}
+
+
+def test_visits_without_purchase_are_reported_once(spark, sf001, scratch_dir, paths):
+    run_in_installments(spark, sf001, "page_visits", "received_at", scratch_dir,
+                        lambda src: [jobs.start_visits_without_purchase(spark, src, paths["out"], paths["ckpt"], max_files_per_trigger=1)])
+    visits = spark.read.parquet(table_path(sf001, "page_visits"))
+    last = visits.agg(F.max("ts")).first()[0]
+    late = F.col("received_at") > F.col("ts") + F.expr("INTERVAL 6 HOURS")
+    bought = visits.where("action = 'purchase'").select(F.col("user_id").alias("buyer"), F.col("ts").alias("at"), late.alias("late"))
+    known = visits.where("user_id IS NOT NULL AND action != 'purchase'").withColumn("was_late", late)
+
+    def alone(purchases):
+        follows = F.expr("user_id = buyer AND at > ts AND at <= ts + INTERVAL 24 HOURS")
+        return known.join(purchases, follows, "left_anti")
+
+    columns = ["user_id", "ts", "page", "action"]
+    got = Counter(rows(spark.read.parquet(paths["out"]).select(*columns)))
+    must = Counter(rows(alone(bought).where(~F.col("was_late") & (F.col("ts") < F.lit(last - timedelta(hours=30)))).select(*columns)))
+    may = Counter(rows(alone(bought.where("NOT late")).where(F.col("ts") <= F.lit(last - timedelta(hours=24))).select(*columns)))
+    assert not must - got and not got - may and sum(must.values()) > 1000
