@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job from text inputs to a text output")
     run.add_argument("job")
     run.add_argument("paths", nargs="+", help="the job's paths in order (see 'list'): inputs, then outputs")
-    run.add_argument("--quarantine", help="folder for rejected rows (jobs that validate numbers)")
+    run.add_argument("--quarantine", help="folder for rejected rows, next to the output by default (jobs that validate numbers)")
     run.add_argument("--mode", choices=["overwrite", "errorifexists"], help="override the job's save mode")
     tab = sub.add_parser("table", help="run a job over a folder of Parquet tables, writing Parquet")
     tab.add_argument("job")

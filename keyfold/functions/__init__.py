@@ -5,8 +5,6 @@ from keyfold.functions.parse import (
     INTEGER_PATTERN,
     decimal_reason,
     integer_reason,
-    is_decimal_text,
-    is_integer_text,
     parse_decimal,
     parse_double,
     parse_integer,
@@ -37,8 +35,6 @@ __all__ = [
     "WORD_TOKENS",
     "decimal_reason",
     "integer_reason",
-    "is_decimal_text",
-    "is_integer_text",
     "list_with_trailing_separators",
     "parse_decimal",
     "parse_double",

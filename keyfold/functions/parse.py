@@ -46,16 +46,6 @@ def parse_double(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the field parses as an integer; never NULL."""
-    return parse_integer(c).isNotNull()
-
-
-def is_decimal_text(c: Column | str) -> Column:
-    """True when the field parses as a plain decimal; never NULL."""
-    return parse_decimal(c).isNotNull()
-
-
 def integer_reason(c: Column | str, name: str, any_size: bool = False) -> Column:
     """Why the field is not an integer (of 64 bits, unless ``any_size``), or NULL when it is one."""
     raw = _col(c)

@@ -27,8 +27,3 @@ def utc_hour_start(ts: Column | str) -> Column:
     """The timestamp truncated to the whole UTC hour."""
     m = utc_micros(ts)
     return F.timestamp_micros(m - F.pmod(m, F.lit(MICROS_PER_HOUR)))
-
-
-def utc_bucket(ts: Column | str, bucket_micros: int) -> Column:
-    """Index of the fixed-width UTC time bucket holding the timestamp."""
-    return F.floor(utc_micros(ts) / bucket_micros)

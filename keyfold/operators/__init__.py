@@ -16,7 +16,7 @@ from keyfold.operators.sequence import consecutive_pairs, gap_sessions, position
 from keyfold.operators.setops import union_all
 from keyfold.operators.sketch import approx_distinct, approx_median, approx_quantiles
 from keyfold.operators.tokenize import tokenize
-from keyfold.operators.validate import parsed, reason_column, rejected, split_valid, tag_reasons
+from keyfold.operators.validate import parsed, reason_column, rejected, tag_reasons
 
 __all__ = [
     "approx_distinct",
@@ -39,7 +39,6 @@ __all__ = [
     "rank_within",
     "reason_column",
     "rejected",
-    "split_valid",
     "sum_by",
     "tag_reasons",
     "tokenize",

@@ -53,8 +53,3 @@ def parsed(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def rejected(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Rows failing any check, unchanged, with a ``reason`` column."""
     return tag_reasons(df, checks).where(F.col("reason").isNotNull())
-
-
-def split_valid(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, DataFrame]:
-    """Good rows with parsed values, and rejected rows with reasons."""
-    return parsed(df, checks), rejected(df, checks)

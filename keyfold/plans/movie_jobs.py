@@ -79,12 +79,6 @@ def average_rating_by_movie(ratings: DataFrame) -> DataFrame:
     return rating_stats(ratings).select("movie_id", "avg_rating")
 
 
-def average_rating_text_lines(ratings: DataFrame) -> DataFrame:
-    """``movie_id<TAB>mean`` lines with the mean as a single-precision number."""
-    out = average_rating_by_movie(ratings)
-    return out.select("movie_id", F.concat_ws("\t", "movie_id", render_float("avg_rating")).alias("line"))
-
-
 def movie_genres(movies: DataFrame) -> DataFrame:
     """Distinct ``(movie_id, genre)`` pairs of the catalog."""
     pieces = movies.select("movie_id", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.timeutil import MICROS_PER_DAY, utc_micros
-from keyfold.operators.aggregate import count_by
+from keyfold.operators.aggregate import collect_by, count_by
 from keyfold.operators.sequence import latest_event
 
 
@@ -40,6 +40,11 @@ def products_bought_together(purchases: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "n_orders", lift.alias("lift"))
 
 
+def order_baskets(purchases: DataFrame) -> DataFrame:
+    """The different products of each order, by id."""
+    return collect_by(purchases.select("order_id", "product_id").distinct(), "order_id", "product_id", name="products")
+
+
 def last_page_before_order(purchases: DataFrame, visits: DataFrame) -> DataFrame:
     """For each order, the page its buyer visited last before or at the time of buying, and when."""
     orders = purchases.select("order_id", "user_id", "purchased_at").distinct()
@@ -97,6 +102,7 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS n_order
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
 JOIN p ON p.product_id = x.product_id JOIN p q ON q.product_id = y.product_id GROUP BY 1, 2
 """
+ORDER_BASKETS_SQL = "SELECT order_id, list(DISTINCT product_id ORDER BY product_id) AS products FROM dated_purchases GROUP BY order_id"
 LAST_PAGE_BEFORE_ORDER_SQL = """
 WITH o AS (SELECT DISTINCT order_id, user_id, purchased_at FROM dated_purchases)
 SELECT order_id, o.user_id, purchased_at, max(struct_pack(ts := ts, page := page)).page AS page, max(ts) AS visited_at

@@ -2,9 +2,10 @@
 
 Inputs are text files in the jobs' original layouts: plain lines, or comma-separated records
 read by position (see ``LAYOUTS``). Outputs are text: ``key<TAB>value`` lines in byte order of
-the key unless stated otherwise. Jobs that validate numbers can write rejected rows, with the
-reason, to a ``quarantine`` folder. Outputs either replace an earlier output or refuse to run
-when one exists, per job.
+the key unless stated otherwise. Jobs that validate numbers write rejected rows, with the reason,
+to a ``quarantine`` folder: ``<output>-rejected`` unless the caller names another one, or none at
+all if that is None. Outputs either replace an earlier output or refuse to run when one exists, per
+job, and rejected rows do the same.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ from keyfold.sources.sinks import (
     write_quarantine,
 )
 from keyfold.sources.tables import read_table
-from keyfold.sources.text import read_delimited, read_lines
+from keyfold.sources.text import read_delimited, read_lines, read_sources
+
+BESIDE_OUTPUT = "beside the output"
 
 # Positional layouts of the comma-separated inputs.
 LAYOUTS = {
@@ -61,6 +64,19 @@ def _read(spark: SparkSession, path: str, layout: str, keep_line: bool = False)
     return read_delimited(spark, path, LAYOUTS[layout], keep_line=keep_line)
 
 
+def _read_both(spark: SparkSession, *sources: tuple[str, str]) -> list[DataFrame]:
+    """The inputs of a job with several, each with its path and layout."""
+    return read_sources(spark, [(path, LAYOUTS[layout]) for path, layout in sources])
+
+
+def _set_aside(rejects: DataFrame, table: str, output: str, quarantine: str | None, mode: str) -> None:
+    """Write what a job rejects to ``quarantine``, or next to its output."""
+    if quarantine == BESIDE_OUTPUT:
+        quarantine = f"{output.rstrip('/')}-rejected"
+    if quarantine:
+        write_quarantine(rejects, quarantine, table, mode=mode)
+
+
 def _labelled(df: DataFrame, output: str, mode: str) -> None:
     write_keyed_text(df, output, "label", ["n"], mode=mode)
 
@@ -83,31 +99,27 @@ def run_multi_source_word_count(spark, lines_a, lines_b, output, mode=MODE_REPLA
 
 
 # Temperatures
-def run_min_temperature_by_country(spark, temps_path, output, quarantine=None, mode=MODE_REPLACE):
+def run_min_temperature_by_country(spark, temps_path, output, quarantine=BESIDE_OUTPUT, mode=MODE_REPLACE):
     """Records 'country,year,temp' in; 'country<TAB>year<TAB>min' lines; rejects to ``quarantine``."""
     temps = _read(spark, temps_path, "temperatures")
-    if quarantine:
-        write_quarantine(temperature_jobs.min_temperature_rejects(temps), quarantine, "temperatures")
+    _set_aside(temperature_jobs.min_temperature_rejects(temps), "temperatures", output, quarantine, mode)
     out = temperature_jobs.min_temperature_by_country(temps)
     write_keyed_text(out, output, "country", ["year", "min_temp"], mode=mode)
 
 
-def run_monthly_average_temperature(spark, daily_path, monthly_path, output, quarantine=None, mode=MODE_REPLACE):
+def run_monthly_average_temperature(spark, daily_path, monthly_path, output, quarantine=BESIDE_OUTPUT, mode=MODE_REPLACE):
     """Daily 'date,month,temp' and monthly 'month,temp' records in; 'month<TAB>mean' with two decimals."""
-    daily = _read(spark, daily_path, "daily_temps")
-    monthly = _read(spark, monthly_path, "monthly_temps")
-    if quarantine:
-        write_quarantine(temperature_jobs.monthly_temperature_rejects(daily, monthly), quarantine, "month_temps")
+    daily, monthly = _read_both(spark, (daily_path, "daily_temps"), (monthly_path, "monthly_temps"))
+    _set_aside(temperature_jobs.monthly_temperature_rejects(daily, monthly), "month_temps", output, quarantine, mode)
     lines = temperature_jobs.monthly_temperature_text_lines(daily, monthly)
     write_lines(lines, output, mode=mode, order_by=["month"])
 
 
 # Movies and ratings
-def run_average_rating_by_movie(spark, ratings_path, output, quarantine=None, mode=MODE_REPLACE):
+def run_average_rating_by_movie(spark, ratings_path, output, quarantine=BESIDE_OUTPUT, mode=MODE_REPLACE):
     """Records 'user,movie,rating' in; 'movie<TAB>mean' as a single-precision number; rejects to ``quarantine``."""
     ratings = _read(spark, ratings_path, "ratings")
-    if quarantine:
-        write_quarantine(movie_jobs.rating_rejects(ratings), quarantine, "ratings")
+    _set_aside(movie_jobs.rating_rejects(ratings), "ratings", output, quarantine, mode)
     out = movie_jobs.average_rating_by_movie(ratings)
     write_keyed_text(out, output, "movie_id", [render_float("avg_rating")], mode=mode)
 
@@ -153,55 +165,50 @@ def run_all_genres_count(spark, movies_path, output, genres=("Drama", "Romance")
 # Two-input jobs
 def run_user_activity(spark, logins_path, activities_path, output, mode=MODE_REPLACE):
     """Logins 'user,date' and activities 'user,activity' in; 'user<TAB>date<TAB>a, b, ' lines."""
-    out = visit_jobs.user_activity(_read(spark, logins_path, "logins"), _read(spark, activities_path, "activities"))
+    out = visit_jobs.user_activity(*_read_both(spark, (logins_path, "logins"), (activities_path, "activities")))
     write_lines(visit_jobs.user_activity_text_lines(out), output, mode=mode, order_by=["user_id"])
 
 
-def run_sales_totals(spark, online_path, store_path, output, quarantine=None, mode=MODE_REPLACE):
+def run_sales_totals(spark, online_path, store_path, output, quarantine=BESIDE_OUTPUT, mode=MODE_REPLACE):
     """Two channels of 'product,quantity,revenue' in; 'product<TAB>quantity<TAB>revenue' lines; rejects to ``quarantine``."""
-    online, store = _read(spark, online_path, "sales"), _read(spark, store_path, "sales")
-    if quarantine:
-        write_quarantine(sales_jobs.sales_rejects(online, store), quarantine, "sales")
+    online, store = _read_both(spark, (online_path, "sales"), (store_path, "sales"))
+    _set_aside(sales_jobs.sales_rejects(online, store), "sales", output, quarantine, mode)
     out = sales_jobs.sales_totals(online, store)
     write_keyed_text(out, output, "product_id", ["total_quantity", "total_revenue"], mode=mode)
 
 
-def run_average_stock_price(spark, prices_path, volumes_path, output, quarantine=None, mode=MODE_FAIL_IF_EXISTS):
+def run_average_stock_price(spark, prices_path, volumes_path, output, quarantine=BESIDE_OUTPUT, mode=MODE_FAIL_IF_EXISTS):
     """Prices and volumes 'symbol,date,value' in; 'symbol<TAB>mean' lines, NaN without a price; fails if the output exists."""
-    prices, volumes = _read(spark, prices_path, "prices"), _read(spark, volumes_path, "volumes")
-    if quarantine:
-        tagged = prices.withColumn("feed", F.lit("price"))
-        write_quarantine(stock_jobs.price_rejects(tagged), quarantine, "prices")
+    prices, volumes = _read_both(spark, (prices_path, "prices"), (volumes_path, "volumes"))
+    _set_aside(stock_jobs.price_rejects(prices.withColumn("feed", F.lit("price"))), "prices", output, quarantine, mode)
     out = stock_jobs.average_stock_price(prices, volumes)
     write_keyed_text(out, output, "symbol", [render_double("avg_price")], mode=mode)
 
 
 def run_requests_per_ip(spark, logs_a, logs_b, output, mode=MODE_FAIL_IF_EXISTS):
     """Two server logs 'ip,ts,method,path,status' in; 'ip<TAB>n' lines; fails if the output exists."""
-    out = log_jobs.requests_per_ip(_read(spark, logs_a, "logs"), _read(spark, logs_b, "logs"))
+    out = log_jobs.requests_per_ip(*_read_both(spark, (logs_a, "logs"), (logs_b, "logs")))
     write_keyed_text(out, output, "ip", ["n"], mode=mode)
 
 
 def run_customer_purchase_history(spark, profiles_path, purchases_path, output, mode=MODE_FAIL_IF_EXISTS):
     """Profiles and purchases in; 'id<TAB>name | age | gender | city | p, q, ' lines; fails if the output exists."""
-    out = profile_jobs.customer_purchase_history(_read(spark, profiles_path, "profiles"), _read(spark, purchases_path, "purchases"))
+    out = profile_jobs.customer_purchase_history(*_read_both(spark, (profiles_path, "profiles"), (purchases_path, "purchases")))
     write_lines(profile_jobs.profile_list_text_lines(out, "products"), output, mode=mode, order_by=["user_id"])
 
 
 def run_user_page_visits(spark, clicks_path, profiles_path, output, mode=MODE_FAIL_IF_EXISTS):
     """Clicks 'user,ts,page,action' and profiles in; profile line with pages in time order; fails if the output exists."""
-    out = profile_jobs.user_page_visits(_read(spark, clicks_path, "clicks"), _read(spark, profiles_path, "profiles"))
+    out = profile_jobs.user_page_visits(*_read_both(spark, (clicks_path, "clicks"), (profiles_path, "profiles")))
     write_lines(profile_jobs.profile_list_text_lines(out, "pages"), output, mode=mode, order_by=["user_id"])
 
 
 def run_user_post_sentiments(spark, posts_path, profiles_path, output, mode=MODE_FAIL_IF_EXISTS):
     """Posts 'user,post,text,label' and profiles in; profile line with labels by post id; fails if the output exists."""
-    out = profile_jobs.user_post_sentiments(_read(spark, posts_path, "posts"), _read(spark, profiles_path, "profiles"))
+    out = profile_jobs.user_post_sentiments(*_read_both(spark, (posts_path, "posts"), (profiles_path, "profiles")))
     write_lines(profile_jobs.profile_list_text_lines(out, "sentiments"), output, mode=mode, order_by=["user_id"])
 
 
-
-
 # Jobs over a folder of Parquet tables
 def run_quarantine_report(spark, root, output, quarantine, mode=MODE_REPLACE):
     """Write the per-field reject counts to ``output`` and every rejected row, with its table,

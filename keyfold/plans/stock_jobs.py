@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.parse import parse_double, parse_integer
 from keyfold.functions.render import render_double
+from keyfold.operators.aggregate import mean_by
 from keyfold.operators.validate import rejected
 
 PRICE = (("value", "double"),)
@@ -30,7 +31,7 @@ def average_stock_price_of_feed(feed: DataFrame) -> DataFrame:
     price = F.when(F.col("feed") == "price", parse_double("value"))
     rows = feed.select("symbol", F.col("feed"), price.alias("price"))
     rows = rows.where((F.col("feed") == "volume") | F.col("price").isNotNull())
-    return rows.groupBy("symbol").agg(F.avg("price").alias("avg_price"))
+    return mean_by(rows, "symbol", "price", "avg_price")
 
 
 def average_stock_price(prices: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -38,12 +39,6 @@ def average_stock_price(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     return average_stock_price_of_feed(_tagged(prices, volumes))
 
 
-def average_stock_price_text_lines(result: DataFrame) -> DataFrame:
-    """``symbol<TAB>mean`` lines, ``NaN`` when a symbol has no price."""
-    line = F.concat_ws("\t", "symbol", render_double("avg_price"))
-    return result.select("symbol", line.alias("line"))
-
-
 def price_rejects(feed: DataFrame) -> DataFrame:
     """Price rows whose value does not parse, with the reason."""
     return rejected(feed.where(F.col("feed") == "price"), PRICE)

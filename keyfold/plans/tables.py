@@ -426,6 +426,11 @@ def products_bought_together(spark, root):
     return order_jobs.products_bought_together(_t(spark, root, "dated_purchases"))
 
 
+def order_baskets(spark, root):
+    """The different products of each order."""
+    return order_jobs.order_baskets(_t(spark, root, "dated_purchases"))
+
+
 def last_page_before_order(spark, root):
     """For each order, the page its buyer visited last before buying."""
     return order_jobs.last_page_before_order(_t(spark, root, "dated_purchases"), _t(spark, root, "page_visits"))

@@ -61,11 +61,6 @@ def daily_active_users(visits: DataFrame) -> DataFrame:
     )
 
 
-def distinct_known_visits(visits: DataFrame) -> DataFrame:
-    """Visits with a user, exact copies collapsed."""
-    return known(visits).distinct()
-
-
 def page_transitions(visits: DataFrame) -> DataFrame:
     """How often users go from one page directly to the next (by ts, then page)."""
     pairs = consecutive_pairs(known(visits), "user_id", "ts", "page", distinct_rows=True)
@@ -226,18 +221,6 @@ def page_rank_of_pages(visits: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(nodes, edges, damping).select(F.col("node").alias("page"), "score")
 
 
-def login_rows(visits: DataFrame) -> DataFrame:
-    """Logins as ``user_id, login_date`` (UTC date of ts as YYYY-MM-DD)."""
-    lg = known(visits).where(F.col("action") == "login")
-    return lg.select("user_id", utc_date("ts").cast("string").alias("login_date"))
-
-
-def activity_rows(visits: DataFrame) -> DataFrame:
-    """Non-login visits of known users as ``user_id, activity``."""
-    act = known(visits).where(F.col("action") != "login")
-    return act.select("user_id", F.col("action").alias("activity"))
-
-
 def user_activity(logins: DataFrame, activities: DataFrame) -> DataFrame:
     """For each user with a login or an activity: the latest login date and all activities.
 

@@ -87,6 +87,7 @@ CASES = {
     "product_buyers": profile_jobs.PRODUCT_BUYERS_SQL,
     "repeat_purchase_rate": order_jobs.REPEAT_PURCHASE_RATE_SQL,
     "products_bought_together": order_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "order_baskets": order_jobs.ORDER_BASKETS_SQL,
     "last_page_before_order": order_jobs.LAST_PAGE_BEFORE_ORDER_SQL,
     "purchase_funnel": visit_jobs.PURCHASE_FUNNEL_SQL,
     "session_length_distribution": visit_jobs.SESSION_LENGTH_DISTRIBUTION_SQL,

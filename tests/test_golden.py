@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from keyfold.plans import runners
+from keyfold.plans import load_jobs, runners
 
 CASES = {
     "word_count": (runners.run_word_count, [["a  b\ta ", "", "A a,"]], ["A\t1", "a\t2", "a,\t1", "b\t1"]),
@@ -153,6 +153,37 @@ def test_quarantine_keeps_rejected_rows_with_reason(spark, scratch_dir):
     assert rejected == {(None, "rating: missing"), ("8.5", "rating: not an integer"), ("marks", "rating: not an integer")}
 
 
+REJECTS = {
+    "min_temperature_by_country": (runners.run_min_temperature_by_country, [["A,1990,5", "A,1990,x"]], {"temp: not an integer": 1}),
+    "average_rating_by_movie": (runners.run_average_rating_by_movie, [["1,x,80", "1,x"]], {"rating: missing": 1}),
+    "sales_totals": (runners.run_sales_totals, [["p,1,2", "p,,2"], ["q,1,", "q,2,3"]], {"quantity: not an integer": 1, "revenue: not an integer": 1}),
+    "monthly_average_temperature": (
+        runners.run_monthly_average_temperature, [["d,Jan,1", "d,Jan,12C"], ["Jan,2", "Feb,NA"]], {"temp: not a decimal": 2}
+    ),
+    "average_stock_price": (runners.run_average_stock_price, [["S,d,1.5", "S,d,N/A"], ["S,d,x"]], {"value: not a decimal": 1}),
+}
+
+
+@pytest.mark.parametrize("name", sorted(REJECTS))
+def test_rejected_rows_are_written_beside_the_output(spark, scratch_dir, name):
+    run, inputs, expected = REJECTS[name]
+    paths, out = write_inputs(scratch_dir, inputs), os.path.join(scratch_dir, "out")
+    run(spark, *paths, out)
+    assert {r["reason"]: r["count"] for r in spark.read.parquet(f"{out}-rejected").groupBy("reason").count().collect()} == expected
+    run(spark, *paths, os.path.join(scratch_dir, "other"), quarantine=None)
+    assert not os.path.exists(os.path.join(scratch_dir, "other-rejected"))
+
+
+def test_a_new_load_takes_the_place_of_an_earlier_one(spark, sf0001, odd_root, scratch_dir):
+    for root in (odd_root, sf0001):
+        raw = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in load_jobs.NUMBERS}
+        balance = {r.table_name: r for r in load_jobs.load_raw_tables(raw, scratch_dir).collect()}
+        for name in raw:
+            assert load_jobs.loaded_table(spark, scratch_dir, name).count() == balance[name].n_loaded
+        rejected = load_jobs.loaded_table(spark, scratch_dir, "rejected")
+        assert rejected.count() == sum(r.n_rejected for r in balance.values())
+
+
 def test_wide_sums_do_not_wrap(spark, scratch_dir):
     paths = write_inputs(scratch_dir, [["p,1,2147483647"], ["p,1,1"]])
     out = os.path.join(scratch_dir, "out")
