@@ -10,9 +10,9 @@ their rarest ones: with ``n`` tokens, at least ``SHARED`` of the rarest ``n - th
 is comes from counts over all texts, in a table of fixed size; where tokens share a place in it, the order changes
 and the result doesn't.
 
-Groups are first opened with themselves and with their neighbour. Most members of a family of near copies are then
-known to belong together, and tokens that join members of one component only are left out of the search. So a
-family of thousands costs little more than as many single texts.
+Groups are first opened with themselves and with neighbours that share smallest hashes. Most members of a family of
+near copies are then known to belong together and are grouped anew, by component. Groups of one component are never
+paired, so a family of thousands costs little more than as many single texts.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ GROUP = 64  # classes in a group, at most
 GROUP_SHINGLES = 500_000  # a group with as many takes no more members
 SLOTS, SLICE = 1 << 20, 1 << 16  # places of the table of token counts, and of one row of it
 RUN_BYTES = 4 << 20
-_FACTORS = mix(np.arange(300, 302, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(300, 303, dtype=np.uint64)) | np.uint64(1)
 
 
 def _slots(tokens: np.ndarray) -> np.ndarray:
@@ -42,9 +42,9 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
 
 
 def _sign(texts: DataFrame, words: int) -> DataFrame:
-    """Each text's number of shingles, a 128-bit fingerprint of their set and its two smallest hashes. Rows with a
+    """Each text's number of shingles, a 128-bit fingerprint of their set and its three smallest hashes. Rows with a
     ``slice`` hold a part of the token counts instead."""
-    names = ["id", "n_shingles", "print_1", "print_2", "least_1", "least_2", "slice", "counts"]
+    names = ["id", "n_shingles", "print_1", "print_2", "least_1", "least_2", "least_3", "slice", "counts"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
@@ -60,11 +60,11 @@ def _sign(texts: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column(0), sizes, *hashes, *none], names)
         parts = [(k, part) for k, part in enumerate(counts.reshape(-1, SLICE)) if part.any()]
         if parts:
-            none = [pa.nulls(len(parts), pa.int64())] * 6
+            none = [pa.nulls(len(parts), pa.int64())] * 7
             number, held = pa.array([k for k, _ in parts], pa.int32()), pa.array([p.tobytes() for _, p in parts], pa.binary())
             yield pa.RecordBatch.from_arrays([*none, number, held], names)
 
-    schema = ", ".join(f"{name} long" for name in names[:6]) + ", slice int, counts binary"
+    schema = ", ".join(f"{name} long" for name in names[:7]) + ", slice int, counts binary"
     return texts.mapInArrow(sign, schema)
 
 
@@ -101,26 +101,47 @@ def _rarest(texts: DataFrame, words: int, percent: int, levels: np.ndarray) -> D
 
 
 def _grouped(classes: DataFrame) -> DataFrame:
-    """``id``, ``n_shingles``, ``group`` (the id of its first member) and ``before``, the group before it if that holds
-    classes with the same smallest hashes."""
+    """``classes`` (``id``, ``n_shingles``, ``least_1`` to ``least_3``) with their ``group``, the id of its first member."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, group, before, held, shingles = None, None, None, 0, 0
+        last, group, held, shingles = None, None, 0, 0
         for batch in batches:
-            groups, befores = [], []
-            for key, size, *least in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if least != last:
-                    group, before, held, shingles = key, None, 0, 0
-                elif held == GROUP or shingles >= GROUP_SHINGLES:
-                    group, before, held, shingles = key, group, 0, 0
+            groups = []
+            for key, size, *least in zip(*(c.to_pylist() for c in batch.columns[:4]), strict=True):
+                if least != last or held == GROUP or shingles >= GROUP_SHINGLES:
+                    group, held, shingles = key, 0, 0
                 last, held, shingles = least, held + 1, shingles + size
                 groups.append(group)
-                befores.append(before)
-            columns = [*batch.columns[:2], pa.array(groups, pa.int64()), pa.array(befores, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "group", "before"])
-
-    ordered = classes.select("id", "n_shingles", "least_1", "least_2").orderBy("least_1", "least_2", "id")
-    return ordered.mapInArrow(deal, "id long, n_shingles long, group long, before long")
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(groups, pa.int64())], [*batch.schema.names, "group"])
+
+    ordered = classes.select("id", "n_shingles", "least_1", "least_2", "least_3").orderBy("least_1", "least_2", "id")
+    return ordered.mapInArrow(deal, "id long, n_shingles long, least_1 long, least_2 long, least_3 long, group long")
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs of groups to open first: each one with itself, and with the first that shares two smallest hashes with it."""
+    pairs = members.where("id != group").select(F.col("group").alias("one"), F.col("group").alias("other"))
+    for least in (["least_1", "least_3"], ["least_2", "least_3"]):
+        firsts = members.groupBy(*least).agg(F.min("group").alias("first"), F.max("group").alias("last"))
+        firsts = written(firsts.where("first < last").select(*least, F.col("first").alias("one")), "groups")
+        near = members.select(*least, F.col("group").alias("other")).join(firsts, least).where("one < other")
+        pairs = pairs.union(near.select("one", "other"))
+    return pairs.distinct()
+
+
+def _regrouped(members: DataFrame, known: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles``, ``group`` and ``component``: members of a ``known`` component are grouped with each
+    other now, and only those that are still alone keep their group."""
+    members = written(members.join(known, "id", "left"), "groups")
+    parts = members.where("component IS NOT NULL").groupBy("component")
+    parts = parts.agg(F.ceil(F.greatest(F.count(F.lit(1)) / GROUP, F.sum("n_shingles") / GROUP_SHINGLES)).alias("parts"))
+    members = members.join(written(parts, "groups"), "component", "left")
+    group = F.xxhash64("component", F.pmod(F.xxhash64("id"), "parts"))
+    return members.select(
+        "id", "n_shingles",
+        F.when(F.col("parts").isNull(), F.col("group")).otherwise(group).alias("group"),
+        F.coalesce("component", "id").alias("component"),
+    )
 
 
 def _links(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -153,8 +174,13 @@ def _links(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, p
 
 def _qualifying(tokens: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share enough tokens, in members of different components, to hold a link."""
-    matrix = tokens.join(members, "id").select("group", "component", F.explode("tokens").alias("token"))
-    matrix = matrix.groupBy("token", "group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    matrix = tokens.join(members, "id").select("group", "component", "n_shingles", F.posexplode("tokens").alias("place", "token"))
+    # The largest set with which a set can be similar and share this token among its rarest.
+    reach = F.floor((F.col("n_shingles") - F.col("place") + SHARED - 1) * (100 + percent) / percent) - F.col("n_shingles")
+    matrix = matrix.groupBy("token", "group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(reach).alias("reach"), F.min("n_shingles").alias("fewest"),
+    )
     matrix = written(matrix.withColumn("only", F.when(F.col("low") == F.col("high"), F.col("low"))), "matrix")
 
     # A token's main component is the one that most of its groups belong to. Two of these are never paired.
@@ -168,13 +194,15 @@ def _qualifying(tokens: DataFrame, members: DataFrame, percent: int) -> DataFram
     )
     mains = written(mains.where("low < high AND groups > 1").select("token", "main"), "matrix")
     shared = matrix.join(mains, "token").select(
-        "token", "group", "only", F.coalesce(F.col("only") == F.col("main"), F.lit(False)).alias("in_main")
+        "token", "group", "only", "reach", "fewest", F.coalesce(F.col("only") == F.col("main"), F.lit(False)).alias("in_main")
     )
     shared = written(shared, "matrix")
     one, other = shared.where("NOT in_main").alias("one"), shared.alias("other")
     apart = ~F.coalesce(F.col("one.only") == F.col("other.only"), F.lit(False))
     once = F.col("other.in_main") | (F.col("one.group") < F.col("other.group"))
-    met = one.join(other, (F.col("one.token") == F.col("other.token")) & (F.col("one.group") != F.col("other.group")) & apart & once)
+    within = (F.col("one.reach") >= F.col("other.fewest")) & (F.col("other.reach") >= F.col("one.fewest"))
+    different = F.col("one.group") != F.col("other.group")
+    met = one.join(other, (F.col("one.token") == F.col("other.token")) & different & apart & once & within)
     ends = [f("one.group", "other.group").alias(name) for f, name in ((F.least, "one"), (F.greatest, "other"))]
     met = met.groupBy(*ends).agg(F.count(F.lit(1)).alias("shared"))
 
@@ -209,20 +237,16 @@ def similar_text_groups(
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     alike = ["n_shingles", "print_1", "print_2"]
     firsts = linkable.groupBy(*alike).agg(
-        F.min("id").alias("first"), F.min("least_1").alias("least_1"), F.min("least_2").alias("least_2")
+        F.min("id").alias("first"), *[F.min(least).alias(least) for least in ("least_1", "least_2", "least_3")]
     )
     firsts = written(firsts, "classes")
     copies = linkable.select("id", *alike).join(firsts, alike).where("id != first")
     copies = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
     members = written(_grouped(firsts.withColumnRenamed("first", "id").dropDuplicates(["id"])), "groups")
 
-    alone = members.where("id != group").select(F.col("group").alias("one"), F.col("group").alias("other"))
-    neighbours = members.where("before IS NOT NULL").select("before", "group")
-    links = _links(alone.union(neighbours).distinct(), members.withColumn("component", F.col("id")), texts, words, percent)
-    members = members.join(components(links), "id", "left").select(
-        "id", "n_shingles", "group", F.coalesce("component", "id").alias("component")
-    )
-    members = written(members, "groups")
+    single = members.withColumn("component", F.col("id"))
+    links = _links(_neighbours(members), single, texts, words, percent)
+    members = written(_regrouped(members, components(links)), "groups")
     links = links.union(_links(_qualifying(tokens.dropDuplicates(["id"]), members, percent), members, texts, words, percent))
     return signed.select("id", "n_shingles").join(components(links.union(copies)), "id", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id")
