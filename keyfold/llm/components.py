@@ -22,7 +22,8 @@ def components(links: DataFrame) -> DataFrame:
             break
         seen = mark
         both = stars.select(F.col("low").alias("id"), F.col("high").alias("near")).union(stars.select("high", "low"))
-        least = both.groupBy("id").agg(F.least("id", F.min("near")).alias("least"))
+        # Written first, so that Spark can split an id with very many neighbours in the join.
+        least = written(both.groupBy("id").agg(F.least("id", F.min("near")).alias("least")), "components")
         larger = both.where("near > id").join(least, "id")
         stars = _pairs(larger, "near", "least")
         least = stars.groupBy("high").agg(F.min("low").alias("least"))

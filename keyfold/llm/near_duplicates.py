@@ -244,12 +244,15 @@ def _links_across(large: DataFrame, groups: DataFrame, rows: DataFrame, words: i
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
     members = large.join(groups, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
-    nodes = members.groupBy("node").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first")
-    )
+    nodes = members.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     split = members.join(nodes.where("low < high"), "node")
-    families = components(split.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    members = split.select("id", "component").distinct().join(families.select("id", F.col("component").alias("node")), "id")
+    # A member's nodes are as few as the trees and their branches. The least of them is linked with the others.
+    held = split.groupBy("id", "component").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    held = written(held.select("id", "component", "nodes", F.get("nodes", F.lit(0)).alias("node")), "families")
+    near = held.select("node", F.explode(F.slice("nodes", 2, F.size("nodes"))).alias("other")).distinct()
+    families = components(near.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    members = held.join(families.select(F.col("id").alias("node"), F.col("component").alias("family")), "node", "left")
+    members = members.select("id", "component", F.coalesce("family", "node").alias("node"))
     members = written(members, "families")
     texts = rows.join(members.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"])
     texts = written(texts.withColumn("bytes", F.octet_length("text")), "texts")
@@ -293,7 +296,11 @@ def near_duplicate_groups(
     group_a, group_b = (known.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in "ab")
     apart = ~F.coalesce(F.col("group_a"), F.col("a")).eqNullSafe(F.coalesce(F.col("group_b"), F.col("b")))
     open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(group_a, "a", "left").join(group_b, "b", "left").where(apart)
-    links = links.union(written(_confirmed(open_pairs, texts, words, percent), "links"))
+    found = written(_confirmed(open_pairs, texts, words, percent), "links")
+    # Many of these links join the same two components, and one of them is enough.
+    found = found.join(group_a, "a", "left").join(group_b, "b", "left")
+    found = found.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")).distinct()
+    links = known.select(F.col("component").alias("a"), F.col("id").alias("b")).union(found)
     links = links.union(copies.where("id != class").select(F.col("class").alias("a"), F.col("id").alias("b")))
     groups = components(links)
     across = written(_links_across(large, groups, rows, words, percent), "links")
