@@ -28,7 +28,8 @@ from keyfold.llm.text_units import coded_units, runs_of_rows, spread, text_bytes
 # How these vocabularies split a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PARTS = "run long, bucket int, ids array<long>, counts binary, data binary"
+PARTS = "run long, bucket int, ids array<long>, counts binary, data binary, buckets binary"
+REMEMBERED = 500_000  # words whose ids a task remembers
 
 
 @lru_cache(maxsize=2)
@@ -57,7 +58,7 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary())
     names = [f.split(" ")[0] for f in PARTS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -76,19 +77,22 @@ def encode_texts(documents: DataFrame, rank_file: str, id_column: str = "doc_id"
             for rows in runs_of_rows(batch, "text"):
                 words, codes, firsts = coded_units(*text_bytes(rows.column(1)))
                 words = words.to_pylist()
-                # Words are numbered anew in order of bucket, so that a bucket's answer needs no numbers.
+                # Frequent words have small numbers, which compress well. A bucket keeps its words in order of
+                # their numbers, so its answer needs none: the run only has to know each word's bucket.
+                frequent = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
+                number = np.empty(len(words), np.uint32)
+                number[frequent] = np.arange(len(words))
+                words = [words[i] for i in frequent.tolist()]
                 bucket = np.fromiter((crc32(w) % buckets for w in words), np.int32, len(words))
                 order = np.argsort(bucket, kind="stable")
-                number = np.empty(len(words), np.uint32)
-                number[order] = np.arange(len(words))
-                yield _rows([(run, -1, rows.column(0).to_pylist(), _pack(np.diff(firsts)), _pack(number[codes]))])
+                yield _rows([(run, -1, rows.column(0).to_pylist(), _pack(np.diff(firsts)), _pack(number[codes]), _pack(bucket))])
                 bounds = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
                 parts = []
                 for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                     if a < b:
                         own = [words[i] for i in order[a:b].tolist()]
                         text = zstandard.ZstdCompressor(level=1).compress(b"".join(own))
-                        parts.append((run, k, None, _pack(np.fromiter(map(len, own), np.uint32, len(own))), text))
+                        parts.append((run, k, None, _pack(np.fromiter(map(len, own), np.uint32, len(own))), text, None))
                 if parts:
                     yield _rows(parts)
                 run += 1
@@ -97,10 +101,12 @@ def encode_texts(documents: DataFrame, rank_file: str, id_column: str = "doc_id"
         encoding, known = _encoding(rank_file), {}
         for batch in batches:
             for r in range(batch.num_rows):
-                run, bucket, ids, counts, data = (c[r].as_py() for c in batch.columns)
+                run, bucket, _, counts, data, _ = (c[r].as_py() for c in batch.columns)
                 if bucket < 0:
                     yield batch.slice(r, 1)
                     continue
+                if len(known) > REMEMBERED:
+                    known = {}
                 text, at, found = zstandard.ZstdDecompressor().decompress(data), 0, []
                 for length in _unpack(counts).tolist():
                     word = text[at : at + length]
@@ -109,17 +115,20 @@ def encode_texts(documents: DataFrame, rank_file: str, id_column: str = "doc_id"
                         ids = known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
                     found.append(ids)
                 lengths = np.fromiter(map(len, found), np.uint32, len(found)) // 4
-                yield _rows([(run, bucket, None, _pack(lengths), _pack(np.frombuffer(b"".join(found), np.uint32)))])
+                yield _rows([(run, bucket, None, _pack(lengths), _pack(np.frombuffer(b"".join(found), np.uint32)), None)])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = {}
         for batch in batches:
             for r in range(batch.num_rows):
-                run, bucket, ids, counts, data = (c[r].as_py() for c in batch.columns)
+                run, bucket, ids, counts, data, buckets = (c[r].as_py() for c in batch.columns)
                 if bucket < 0:
                     if held:
                         yield from _put_together(held)
-                    held = {"documents": ids, "words": _unpack(counts), "numbers": _unpack(data), "lengths": [], "ids": []}
+                    order = np.argsort(_unpack(buckets), kind="stable")
+                    place = np.empty(len(order), np.uint32)
+                    place[order] = np.arange(len(order))  # of each word among the answers of all buckets
+                    held = {"documents": ids, "words": _unpack(counts), "numbers": place[_unpack(data)], "lengths": [], "ids": []}
                 else:
                     held["lengths"].append(_unpack(counts))
                     held["ids"].append(_unpack(data))
