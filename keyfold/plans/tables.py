@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.plans import (
+    identity_jobs,
     learning_jobs,
     load_jobs,
     log_jobs,
@@ -494,3 +495,8 @@ def rolling_users_per_page(spark, root):
     path = run_folder(spark, "page-user-sketches")
     visit_jobs.page_user_sketches(_t(spark, root, "page_visits")).write.parquet(path)
     return visit_jobs.rolling_users_per_page(spark.read.parquet(path))
+
+
+def person_of_each_user(spark, root):
+    """The user ids that belong to one person, although their email addresses may differ by a typing error."""
+    return identity_jobs.person_of_each_user(_t(spark, root, "user_emails"))
