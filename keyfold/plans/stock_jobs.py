@@ -7,6 +7,8 @@ symbol and trading day first, so their windows are bounded by the calendar, not
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,47 @@ def price_rejects(feed: DataFrame) -> DataFrame:
     return rejected(feed.where(F.col("feed") == "price"), PRICE)
 
 
+def _level_changes(prices: np.ndarray, least_days: int) -> list[int]:
+    """Where the level of a stretch of prices changes: it is split where the spread (the sum of squared distances from
+    the mean) of both parts is the least, if that halves the spread, and the parts are treated likewise."""
+    splits, open_stretches = [], [(0, len(prices))]
+    while open_stretches:
+        start, end = open_stretches.pop()
+        own, n = prices[start:end] - prices[start], end - start
+        if n < 2 * least_days or not own.any():
+            continue
+        own = own - own.mean()
+        sums, squares, sizes = own.cumsum(), (own**2).cumsum(), np.arange(1, n + 1)
+        places = np.arange(least_days, n - least_days + 1)  # how many days the earlier part has
+        first = squares[places - 1] - sums[places - 1] ** 2 / sizes[places - 1]
+        second = squares[-1] - squares[places - 1] - (sums[-1] - sums[places - 1]) ** 2 / (n - places)
+        best = int(np.argmin(np.round((first + second) / squares[-1], 12)))
+        if first[best] + second[best] <= squares[-1] / 2:
+            at = start + int(places[best])
+            splits.append(at)
+            open_stretches += [(start, at), (at, end)]
+    return sorted(splits)
+
+
+def price_level_changes(feed: DataFrame, least_days: int = 5) -> DataFrame:
+    """Days on which the price level of a symbol changed, with the mean price of the level before and of the new one.
+
+    A symbol has one price a day by then, so what a task gets at once is bounded by the calendar."""
+
+    def changes(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("trade_date")
+        prices = days["day_price"].to_numpy()
+        splits = _level_changes(prices, least_days)
+        means = [part.mean() for part in np.split(prices, splits)]
+        return pd.DataFrame({
+            "symbol": days["symbol"].iloc[0], "change_date": days["trade_date"].iloc[splits].to_numpy(),
+            "mean_before": means[:-1], "mean_after": means[1:],
+        })
+
+    schema = "symbol string, change_date date, mean_before double, mean_after double"
+    return daily_prices(feed).groupBy("symbol").applyInPandas(changes, schema)
+
+
 def daily_prices(feed: DataFrame) -> DataFrame:
     """Mean valid price per symbol and valid ISO trade date."""
     date = F.when(F.col("trade_date").rlike(ISO_DATE), F.col("trade_date").try_cast("date"))

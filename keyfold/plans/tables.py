@@ -500,3 +500,8 @@ def rolling_users_per_page(spark, root):
 def person_of_each_user(spark, root):
     """The user ids that belong to one person, although their email addresses may differ by a typing error."""
     return identity_jobs.person_of_each_user(_t(spark, root, "user_emails"))
+
+
+def price_level_changes(spark, root):
+    """Days on which the price level of a symbol changed, with the mean price before and after."""
+    return stock_jobs.price_level_changes(_t(spark, root, "stock_feed"))

@@ -18,13 +18,13 @@ def exchanges(text: str) -> int:
     return text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") + text.count("Exchange SinglePartition")
 
 
-LEARNED = {
+WITH_PYTHON_OR_STEPS = {
     "page_rank_of_pages", "post_sentiment_classifier", "movie_rating_recommender", "customer_segments",
-    "sentiment_accuracy", "rating_model_error",
+    "sentiment_accuracy", "rating_model_error", "price_level_changes",
 }
 BATCH = [
     name for name, job in vars(tables).items()
-    if getattr(job, "__module__", "") == tables.__name__ and not name.startswith("_") and name not in LEARNED
+    if getattr(job, "__module__", "") == tables.__name__ and not name.startswith("_") and name not in WITH_PYTHON_OR_STEPS
 ]
 
 
