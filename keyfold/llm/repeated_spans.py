@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.shared_files import written
 from keyfold.llm.shingles import mix
-from keyfold.session import run_folder
+from keyfold.session import run_folder, written
 
 WINDOW = 256
 GRAM = 16

@@ -1,4 +1,4 @@
-"""Intermediate tables and files in the folder that all executors share."""
+"""Files that tasks write to a folder that all executors share."""
 
 from __future__ import annotations
 
@@ -9,17 +9,6 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
-from keyfold.session import run_folder
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table written to a new folder of the shared folder: its rows are computed once,
-    and a lost executor costs no recomputation."""
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
