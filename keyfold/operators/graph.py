@@ -1,9 +1,9 @@
 """PageRank over a weighted directed graph, as iterated DataFrame joins.
 
 Power iteration with uniform teleport and uniform redistribution of dangling mass (rank held by
-nodes without out-edges). Nodes get numeric ids once; the normalised edge list (by destination),
-the node table and every rank vector share one hash partitioning by node id, sized by the edge
-count, so a step's joins and its aggregate by destination need no shuffle. Each step is one
+nodes without out-edges). Nodes get numeric ids once; the normalised edge list (by destination)
+and the node table are hash partitioned by node id, sized by the edge count. While the rank vector
+is small enough to be broadcast, a step shuffles no edges. Each step is one
 Spark job: join the edge list with the rank
 vector, sum contributions by destination, add teleport and the dangling share, and in the same
 pass measure the L1 change and the next dangling mass, the only two numbers that travel to the

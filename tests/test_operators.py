@@ -189,3 +189,14 @@ def test_pagerank_refuses_unfinished_scores(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "b", 1)], "src string, dst string, weight int")
     with pytest.raises(RuntimeError, match="after 2 steps"):
         pagerank(nodes, edges, max_steps=2)
+
+
+def test_pagerank_is_the_same_without_a_broadcast(spark):
+    rng = random.Random(8)
+    nodes = spark.createDataFrame([(f"n{i}",) for i in range(30)], "node string")
+    rows = [(f"n{rng.randrange(25)}", f"n{rng.randrange(30)}", rng.randrange(1, 5)) for _ in range(120)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight int")
+    wide, narrow = (
+        {r.node: r.score for r in pagerank(nodes, edges, tol=1e-6, max_broadcast_nodes=most).collect()} for most in (0, 100)
+    )
+    assert wide.keys() == narrow.keys() and all(wide[n] == pytest.approx(narrow[n]) for n in wide)
