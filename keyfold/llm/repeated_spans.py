@@ -1,9 +1,10 @@
 """Remove passages that occur more than once in a corpus, byte for byte.
 
 A byte goes if it is covered by a string of ``length`` bytes that also starts anywhere else. This is what
-a suffix array tells, found by prefix doubling: positions carry a rank for their next bytes, Spark brings
+a suffix array tells, and it is found in a similar way: positions carry a rank for their next bytes, Spark brings
 equal ranks together, positions whose rank is unique can repeat nothing and drop out, and the others are
-ranked again over a longer prefix, until the prefix reaches ``length``.
+ranked again over a longer prefix, until the prefix reaches ``length``. A rank is a 64-bit fingerprint of the
+prefix, taken at three lengths, and not a pair of earlier ranks as in prefix doubling.
 
 Ranking every byte of a corpus would move many times its size. So the first prefixes are ranked at
 sampled positions, chosen by content: the position with the smallest hash among ``WINDOW`` neighbours, which
