@@ -8,6 +8,9 @@ together, others part. In a node of few members all pairs become candidates. A n
 compares its members with one of them and with the most central one, and branches on. So a group of
 thousands of near copies gives a number of pairs in proportion to its size.
 
+Members of the first large nodes are linked at once, and nodes whose members are then all in one
+component are left out of all further branching: they can join nothing more.
+
 Candidates are filtered by a 64-bit sketch and confirmed on the full sets. First each class is
 confirmed with its most similar candidate; the remaining pairs are only confirmed where they could
 still join two components. Nodes that are large after the last level hold families of similar texts,
@@ -142,21 +145,70 @@ def _with_centre(members: DataFrame) -> DataFrame:
     return members.join(centres, "node")
 
 
-def _candidates(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs of classes that may be similar (``a`` < ``b``, and ``apart``, their differing sketch bits),
-    and the members (``node``, ``id``) of nodes that are still large after the last level."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs_of_rows(batch, "text_a"):
+                for rows in runs_of_rows(run, "text_b"):
+                    alike = []
+                    for one, other in zip(shingle_sets(rows.column(2), words), shingle_sets(rows.column(3), words), strict=True):
+                        shared = len(np.intersect1d(one, other, assume_unique=True))
+                        alike.append(100 * shared >= percent * (len(one) + len(other) - shared))
+                    yield rows.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    with_texts = pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_texts = with_texts.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pair (``a``, ``b``) of each class with the candidate whose sketch is the closest."""
+    both = pairs.select("a", "b", "apart").union(pairs.select("b", "a", "apart"))
+    best = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs`` with the component of each end, ``group_a`` and ``group_b``; an end without one is its own."""
+    for end in "ab":
+        group = F.coalesce("component", end).alias(f"group_{end}")
+        pairs = pairs.join(groups.select(F.col("id").alias(end), "component"), end, "left").select(*pairs.columns, group)
+    return pairs
+
+
+def _texts_of(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of both ends of ``pairs``. Nothing bounds their number, so the ends are never broadcast."""
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    return written(rows.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
+
+
+def _candidates(
+    classes: DataFrame, rows: DataFrame, words: int, percent: int
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Pairs of classes that may be similar (``a`` < ``b``, and ``apart``, their differing sketch bits), the
+    members (``node``, ``id``) of nodes that are still large after the last level, and links found on the way.
+
+    Members of large first nodes are linked at once with the closest of the members they were compared with. A
+    node whose members are then all in one component can add nothing, so no later level works on it."""
+    threshold = percent / 100
     most = _most_apart(threshold)
-    members = classes.select("id", "sketch", F.explode(_roots(F.col("values"))).alias("node"))
-    found = []
+    members = classes.select("id", "sketch", F.col("id").alias("component"), F.explode(_roots(F.col("values"))).alias("node"))
+    found, links = [], None
     for level in range(LEVELS):
         members = written(members, "branches")
         nodes = members.groupBy("node").agg(
-            F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("id", "node"), "id", "sketch")).alias("random")
+            F.count(F.lit(1)).alias("size"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.min(F.struct(F.xxhash64("id", "node"), "id", "sketch")).alias("random"),
         )
-        members = written(members.join(nodes.where("size > 1"), "node"), "branches")
-        small = members.where(F.col("size") <= LEAF).select("node", "id", "sketch")
+        members = written(members.join(nodes.where("low < high").drop("low", "high"), "node"), "branches")
+        small = members.where(F.col("size") <= LEAF).select("node", "id", "sketch", "component")
         one, other = small.alias("one"), small.alias("other")
         near = (F.col("one.node") == F.col("other.node")) & (F.col("one.id") < F.col("other.id"))
+        near &= F.col("one.component") != F.col("other.component")
         bits = _apart(F.col("one.sketch"), F.col("other.sketch"))
         pairs = one.join(other, near & (bits <= most))
         found.append(written(pairs.select(F.col("one.id").alias("a"), F.col("other.id").alias("b"), bits.alias("apart")), "pairs"))
@@ -165,29 +217,21 @@ def _candidates(classes: DataFrame, threshold: float) -> tuple[DataFrame, DataFr
             break
         pairs = _pairs_with(members, F.col("random"), most).union(_pairs_with(_with_centre(members), F.col("centre"), most))
         found.append(written(pairs, "pairs"))
+        if level == 0:
+            first = found.pop()
+            closest = written(_closest(first), "pairs")
+            links = written(_confirmed(closest, _texts_of(closest, rows), words, percent), "links")
+            groups = written(components(links), "components")
+            rest = _with_groups(first.join(closest, ["a", "b"], "left_anti"), groups).where("group_a != group_b")
+            found.append(rest.select("a", "b", "apart"))
+            members = members.drop("component").join(groups, "id", "left")
+            members = members.withColumn("component", F.coalesce("component", "id"))
         if level + 1 == LEVELS:
             break
-        members = members.select("id", "sketch", "node").join(classes.select("id", "values"), "id")
-        members = members.select("id", "sketch", F.explode(_branches(F.col("node"), F.col("values"), threshold)).alias("node"))
-    return written(reduce(DataFrame.union, found).distinct(), "candidates"), members.select("node", "id")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs_of_rows(batch, "text_a"):
-                for rows in runs_of_rows(run, "text_b"):
-                    alike = []
-                    for one, other in zip(shingle_sets(rows.column(2), words), shingle_sets(rows.column(3), words), strict=True):
-                        shared = len(np.intersect1d(one, other, assume_unique=True))
-                        alike.append(100 * shared >= percent * (len(one) + len(other) - shared))
-                    yield rows.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    with_texts = pairs.select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_texts = with_texts.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+        members = members.select("id", "sketch", "component", "node").join(classes.select("id", "values"), "id")
+        branches = F.explode(_branches(F.col("node"), F.col("values"), threshold))
+        members = members.select("id", "sketch", "component", branches.alias("node"))
+    return written(reduce(DataFrame.union, found).distinct(), "candidates"), members.select("node", "id"), links
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -270,7 +314,6 @@ def near_duplicate_groups(
     A-Z count as a-z, and a text with fewer words is one shingle. A text without words, or NULL, is
     linked with nothing. Rows with equal ids count as one document each for its text but share the
     id's component; rows without an id are left out of all links and have no component."""
-    threshold = percent / 100
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = written(_sign(rows, words), "signatures")
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
@@ -283,23 +326,16 @@ def near_duplicate_groups(
     )
     classes = written(classes.select("id", "sketch", "values").dropDuplicates(["id"]), "classes")
 
-    pairs, large = _candidates(classes, threshold)
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    # Nothing bounds the number of candidates, so they are never broadcast.
-    texts = written(rows.join(ends.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
-    both = pairs.union(pairs.select("b", "a", "apart"))
-    best = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs, large, early = _candidates(classes, rows, words, percent)
+    texts = _texts_of(pairs, rows)
+    best = _closest(pairs)
     links = written(_confirmed(best, texts, words, percent), "links")
 
-    known = components(links)
-    group_a, group_b = (known.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in "ab")
-    apart = ~F.coalesce(F.col("group_a"), F.col("a")).eqNullSafe(F.coalesce(F.col("group_b"), F.col("b")))
-    open_pairs = pairs.join(best, ["a", "b"], "left_anti").join(group_a, "a", "left").join(group_b, "b", "left").where(apart)
+    known = components(links.union(early) if early is not None else links)
+    open_pairs = _with_groups(pairs.join(best, ["a", "b"], "left_anti"), known).where("group_a != group_b")
     found = written(_confirmed(open_pairs, texts, words, percent), "links")
     # Many of these links join the same two components, and one of them is enough.
-    found = found.join(group_a, "a", "left").join(group_b, "b", "left")
-    found = found.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")).distinct()
+    found = _with_groups(found, known).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
     links = known.select(F.col("component").alias("a"), F.col("id").alias("b")).union(found)
     links = links.union(copies.where("id != class").select(F.col("class").alias("a"), F.col("id").alias("b")))
     groups = components(links)
