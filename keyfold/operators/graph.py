@@ -1,14 +1,13 @@
 """PageRank over a weighted directed graph, as iterated DataFrame joins.
 
 Power iteration with uniform teleport and uniform redistribution of dangling mass (rank held by
-nodes without out-edges). Nodes get numeric ids once; the normalised edge list (by destination)
-and the node table are hash partitioned by node id, sized by the edge count. While the rank vector
-is small enough to be broadcast, a step shuffles no edges. Each step is one
-Spark job: join the edge list with the rank
-vector, sum contributions by destination, add teleport and the dangling share, and in the same
-pass measure the L1 change and the next dangling mass, the only two numbers that travel to the
-driver. The rank vector is broadcast only when its row count proves it small (N rows of two
-8-byte numbers and a flag under ``max_broadcast_nodes``); otherwise both sides are shuffled.
+nodes without out-edges). Nodes get numeric ids once. Edges are spread by both of their ends, so a
+page that very many others link to is not the work of one task. Each step is one Spark job: join the
+edges with the rank vector, sum contributions by destination within each partition, and shuffle only
+these sums, at most one for each node and partition. In the same pass it adds teleport and the
+dangling share, and measures the L1 change and the next dangling mass, the only two numbers that
+travel to the driver. The rank vector is broadcast only when its row count proves it small (N rows of
+two 8-byte numbers and a flag under ``max_broadcast_nodes``); otherwise both sides are shuffled.
 The rank vector is cached per step and checkpointed to the shared folder every
 ``checkpoint_every`` steps, so a lost executor never replays a long lineage.
 """
@@ -54,11 +53,8 @@ def pagerank(
     links = e.join(out_w, "s").select(
         F.col("s").alias("src"), F.col("d").alias("dst"), (F.col("weight") / F.col("_w")).alias("p")
     ).checkpoint()
-    # One hash partitioning by node id, sized by the edge count, shared by the edge list (by
-    # destination), the node table and every rank vector: per step, only the rank broadcast
-    # moves data; the joins and the aggregate by destination stay within partitions.
     parts = max(spark.sparkContext.defaultParallelism, -(-links.count() // EDGES_PER_PARTITION))
-    links = links.repartition(parts, "dst").checkpoint()
+    links = links.repartition(parts, "src", "dst").checkpoint()
     ids = v.join(out_w, v["vid"] == out_w["s"], "left").select(
         F.col("vid").alias("id"), F.col("s").isNull().alias("dangling")
     ).repartition(parts, "id").checkpoint()

@@ -154,7 +154,8 @@ def start_visit_enrichment(
     max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
     """``profiles`` is reduced to one record per user and written once to ``profile_copy``, so
-    each micro-batch joins against a compact Parquet table instead of recomputing the choice."""
+    each micro-batch joins against a compact Parquet table instead of recomputing the choice. The join keeps no
+    state, so adaptive execution splits the visits of a user who has very many of a batch over several tasks."""
     one_profile_per_user(profiles).select("user_id", "name", "city").write.mode("overwrite").parquet(profile_copy)
     chosen = spark.read.parquet(profile_copy)
     visits = read_stream(spark, source, max_files_per_trigger)

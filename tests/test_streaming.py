@@ -125,6 +125,34 @@ def test_visit_enrichment_keeps_every_visit(spark, sf001, scratch_dir, paths):
     assert_same_rows(rows(got), rows(want), "enrichment")
 
 
+def test_visit_enrichment_splits_a_very_active_user(spark, paths, scratch_dir):
+    """Visits made up for the test: nearly all are of one user."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    user = F.when(F.col("id") % 100 == 0, F.concat(F.lit("u"), "id")).otherwise("bot")
+    visits = spark.range(0, 100_000, 1, 8).select(
+        user.alias("user_id"), F.timestamp_seconds("id").alias("ts"), F.sha2(F.col("id").cast("string"), 256).alias("page"), F.lit("view").alias("action")
+    )
+    source = f"{scratch_dir}/busy-visits"
+    visits.write.parquet(source)
+    profiles = visits.select("user_id", F.lit("n").alias("name"), F.lit("1").alias("age"), F.lit("x").alias("gender"), F.lit("c").alias("city")).distinct()
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        query = jobs.start_visit_enrichment(spark, source, profiles, paths["out"], paths["ckpt"], paths["copy"])
+        jobs.run_until_caught_up(query)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in query._jsq.explainInternal(False)
+    assert spark.read.parquet(paths["out"]).where("city = 'c'").count() == 100_000
+
+
 def test_windowed_requests_count_every_on_time_row(spark, sf001, scratch_dir, paths):
     final = paths["copy"]
     run_in_installments(spark, sf001, "access_logs", "received_at", scratch_dir,
