@@ -112,6 +112,83 @@ LICENSES = (
     ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(ative|ative work)?s"),
     ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike"),
     ("cc-by", "creative commons", r"creative commons attribution"),
+    ("aladdin", "aladdin", r"aladdin free public licen[sc]e"),
+    ("apsl-2.0", "apple public", r"apple public source licen[sc]e( (v|version )?2( 0)?)?"),
+    ("beerware", "beerware", r"beerware( licen[sc]e)?"),
+    ("bittorrent-1.1", "bittorrent", r"bittorrent open source licen[sc]e( (v|version )?1 [01])?"),
+    ("blueoak-1.0.0", "blue oak", r"blue oak model licen[sc]e( (v|version )?1( 0 0)?)?"),
+    ("bsd-3-clause-clear", "clear bsd", r"clear bsd licen[sc]e"),
+    ("catosl-1.1", "computer associates", r"computer associates trusted open source licen[sc]e( (v|version )?1 1)?"),
+    ("cdla-permissive", "community data", r"community data licen[sc]e agreement permissive( (v|version )?[12]( 0)?)?"),
+    ("cdla-sharing", "community data", r"community data licen[sc]e agreement sharing( (v|version )?1( 0)?)?"),
+    ("cecill", "cecill", r"cecill( free software)? licen[sc]e( agreement)?( (v|version )?[12]( [01])?)?"),
+    ("cecill-b", "cecill b", r"cecill b( free software)? licen[sc]e"),
+    ("cecill-c", "cecill c", r"cecill c( free software)? licen[sc]e"),
+    ("cern-ohl", "cern open", r"cern open hardware licen[sc]e( (v|version )?[12]( [012])?)?"),
+    ("clartistic", "clarified artistic", r"clarified artistic licen[sc]e"),
+    ("cnri-python", "cnri", r"cnri (open source |python )?licen[sc]e( agreement)?"),
+    ("commons-clause", "commons clause", r"commons clause( licen[sc]e condition)?"),
+    ("condor-1.1", "condor", r"condor public licen[sc]e( (v|version )?1 [01])?"),
+    ("cua-opl-1.0", "cua office", r"cua office public licen[sc]e( (v|version )?1( 0)?)?"),
+    ("ecos-2.0", "ecos", r"ecos licen[sc]e( (v|version )?2( 0)?)?"),
+    ("efl-2.0", "eiffel forum", r"eiffel forum licen[sc]e( (v|version )?[12]( 0)?)?"),
+    ("entessa", "entessa", r"entessa public licen[sc]e( (v|version )?1( 0)?)?"),
+    ("etalab-2.0", "etalab", r"etalab open licen[sc]e( (v|version )?2( 0)?)?"),
+    ("eudatagrid", "eu datagrid", r"eu datagrid software licen[sc]e"),
+    ("frameworx-1.0", "frameworx", r"frameworx open licen[sc]e( (v|version )?1( 0)?)?"),
+    ("freetype", "freetype", r"freetype (project )?licen[sc]e"),
+    ("hippocratic", "hippocratic", r"hippocratic licen[sc]e( (v|version )?[123]( [01])?)?"),
+    ("hpnd", "historical permission", r"historical permission notice and disclaimer"),
+    ("ijg", "independent jpeg", r"independent jpeg group licen[sc]e"),
+    ("imagemagick", "imagemagick", r"imagemagick licen[sc]e"),
+    ("intel", "intel open", r"intel open source licen[sc]e"),
+    ("ipa", "ipa font", r"ipa font licen[sc]e( agreement)?( (v|version )?1( 0)?)?"),
+    ("ipl-1.0", "ibm public", r"ibm public licen[sc]e( (v|version )?1( 0)?)?"),
+    ("jasper-2.0", "jasper", r"jasper licen[sc]e( (v|version )?2( 0)?)?"),
+    ("json", "json licen", r"json licen[sc]e"),
+    ("lal-1.3", "free art", r"free art licen[sc]e( (v|version )?1 [23])?"),
+    ("llama-2", "llama 2", r"llama 2 community licen[sc]e( agreement)?"),
+    ("llama-3", "llama 3", r"llama 3( [123])? community licen[sc]e( agreement)?"),
+    ("lpl-1.02", "lucent", r"lucent public licen[sc]e( (v|version )?1( 02?)?)?"),
+    ("lppl", "latex project", r"latex project public licen[sc]e( (v|version )?1( [0123][ac]?)?)?"),
+    ("miros", "miros", r"miros licen[sc]e"),
+    ("motosoto", "motosoto", r"motosoto open source licen[sc]e"),
+    ("ms-pl", "microsoft public", r"microsoft public licen[sc]e"),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal licen[sc]e"),
+    ("mulan-psl", "mulan", r"mulan permissive software licen[sc]e( (v|version )?[12]( 0)?)?"),
+    ("multics", "multics", r"multics licen[sc]e"),
+    ("nasa-1.3", "nasa open", r"nasa open source agreement( (v|version )?1 3)?"),
+    ("naumen", "naumen", r"naumen public licen[sc]e"),
+    ("ngpl", "nethack", r"nethack general public licen[sc]e"),
+    ("nokia", "nokia open", r"nokia open source licen[sc]e"),
+    ("npl", "netscape", r"netscape public licen[sc]e( (v|version )?1( [01])?)?"),
+    ("nposl-3.0", "non profit open", r"non profit open software licen[sc]e( (v|version )?3( 0)?)?"),
+    ("oclc-2.0", "oclc", r"oclc research public licen[sc]e( (v|version )?2( 0)?)?"),
+    ("ogl-uk", "open government", r"open government licen[sc]e( (v ?|version )?[123]( 0)?)?"),
+    ("ogtsl", "open group test", r"open group test suite licen[sc]e"),
+    ("openldap", "openldap", r"openldap public licen[sc]e( (v|version )?2( [0-8])?)?"),
+    ("openrail", "openrail", r"openrail( m)?( licen[sc]e)?"),
+    ("opubl-1.0", "open publication", r"open publication licen[sc]e( (v|version )?1( 0)?)?"),
+    ("parity", "parity public", r"parity public licen[sc]e( (v|version )?[67]( 0)?( 0)?)?"),
+    ("pddl-1.0", "public domain", r"public domain dedication and licen[sc]e( (v|version )?1( 0)?)?"),
+    ("polyform-noncommercial", "polyform", r"polyform noncommercial licen[sc]e( 1 0 0)?"),
+    ("polyform-small-business", "polyform", r"polyform small business licen[sc]e( 1 0 0)?"),
+    ("prosperity", "prosperity public", r"prosperity public licen[sc]e( (v|version )?[23]( 0)?( 0)?)?"),
+    ("qpl-1.0", "q public", r"q public licen[sc]e( (v|version )?1( 0)?)?"),
+    ("rpl-1.5", "reciprocal public", r"reciprocal public licen[sc]e( (v|version )?1( [15])?)?"),
+    ("rpsl-1.0", "realnetworks", r"realnetworks public source licen[sc]e( (v|version )?1( 0)?)?"),
+    ("rscpl", "ricoh", r"ricoh source code public licen[sc]e"),
+    ("simpl-2.0", "simple public", r"simple public licen[sc]e( (v|version )?2( 0)?)?"),
+    ("sissl", "sun industry", r"sun industry standards source licen[sc]e( (v|version )?1 [12])?"),
+    ("sleepycat", "sleepycat", r"sleepycat( public)? licen[sc]e"),
+    ("spl-1.0", "sun public", r"sun public licen[sc]e( (v|version )?1( 0)?)?"),
+    ("tcl", "tcl", r"tcl( tk)? licen[sc]e"),
+    ("upl-1.0", "universal permissive", r"universal permissive licen[sc]e( (v|version )?1( 0)?)?"),
+    ("vim", "vim licen", r"vim licen[sc]e"),
+    ("vsl-1.0", "vovida", r"vovida software licen[sc]e( (v|version )?1( 0)?)?"),
+    ("watcom-1.0", "sybase open", r"sybase open watcom public licen[sc]e( (v|version )?1( 0)?)?"),
+    ("wxwindows", "wxwindows", r"wxwindows library licen[sc]e( (v|version )?3( 1)?)?"),
+    ("zpl", "zope", r"zope public licen[sc]e( (v|version )?[12]( [01])?)?"),
     ("public-domain", "public domain", r"(dedicated to|placed in|released into|in) the public domain"),
     ("proprietary", "rights reserved", r"all rights reserved"),
 )
@@ -130,6 +207,38 @@ WORDINGS = (
     ("lgpl-2.1", "lesser", rf"gnu lesser {_PUBLISHED} 2 1"),
     ("lgpl-3.0", "lesser", rf"gnu lesser {_PUBLISHED} 3"),
     ("agpl-3.0", "affero", rf"gnu affero {_PUBLISHED} 3"),
+    ("apache-2.0", "see the licen", r"see the licen[sc]e for the specific language governing permissions and limitations under the licen[sc]e"),
+    ("artistic-1.0", "the intent of this", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("beerware", "as long as you retain", r"as long as you retain this notice you can do whatever you want with this stuff"),
+    ("bsd-4-clause", "all advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsl-1.0", "permission is hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("busl-1.1", "the licensor hereby", r"the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("cc0-1.0", "to the extent possible", r"to the extent possible under law [^ ]+( [^ ]+){0,9}? ha(s|ve) waived all copyright"),
+    ("cddl-1.0", "the contents of this", r"the contents of this file are subject to the terms of the common development and distribution licen[sc]e"),
+    ("elastic-2.0", "you may not provide", r"you may not provide the software to third parties as a hosted or managed service"),
+    ("epl-1.0", "this program and", r"this program and the accompanying materials are made available under the terms of the eclipse public licen[sc]e (v|version )?1 0"),
+    ("epl-2.0", "this program and", r"this program and the accompanying materials are made available under the terms of the eclipse public licen[sc]e (v|version )?2 0"),
+    ("fair", "usage of the works", r"usage of the works is permitted provided that this instrument is retained with the works"),
+    ("fsfap", "copying and distribution", r"copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+    ("fsful", "the free software foundation gives", r"the free software foundation gives unlimited permission to copy distribute and modify it"),
+    ("hpnd", "permission to use", r"permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted"),
+    ("ijg", "this software is based", r"this software is based in part on the work of the independent jpeg group"),
+    ("json", "the software shall be", r"the software shall be used for good not evil"),
+    ("libtiff", "permission to use", r"permission to use copy modify distribute and sell this software and its documentation for any purpose is hereby granted without fee"),
+    ("lppl", "this work may be", r"this work may be distributed and or modified under the conditions of the latex project public licen[sc]e"),
+    ("mpl-1.1", "the contents of this", r"the contents of this file are subject to the mozilla public licen[sc]e version 1 1"),
+    ("mpl-2.0", "this source code form", r"this source code form is subject to the terms of the mozilla public licen[sc]e (v|version )?2 0"),
+    ("ncsa", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction"),
+    ("openssl", "this product includes", r"this product includes software developed by the openssl project"),
+    ("php-3.01", "this product includes", r"this product includes php software"),
+    ("postgresql", "permission to use", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("psf-2.0", "psf hereby grants", r"psf hereby grants licensee a nonexclusive royalty free world ?wide licen[sc]e"),
+    ("unlicense", "this is free and", r"this is free and unencumbered software released into the public domain"),
+    ("upl-1.0", "subject to the condition", r"subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software"),
+    ("vim", "there are no restrictions", r"there are no restrictions on distributing unmodified copies of vim"),
+    ("x11", "except as contained", r"except as contained in this notice the name of the x consortium shall not be used"),
+    ("zlib", "in no event will", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("proprietary", "unauthorized copying", r"unauthorized copying of this file via any medium is strictly prohibited"),
 )
 
 RESERVED = "proprietary"
