@@ -14,6 +14,7 @@ is shuffled.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -268,6 +269,14 @@ def _rules() -> Column:
     return F.array(*rules)
 
 
+def _needs_licence(pattern: str) -> bool:
+    """Whether every match of ``pattern`` holds a word that starts with "licen": one that stands in no group."""
+    outside = pattern
+    while "(" in outside:
+        outside = re.sub(r"\([^()]*\)", "", outside)
+    return " licen" in outside
+
+
 def _spaces(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -349,7 +358,8 @@ def scan_licenses(documents: DataFrame, text_column: str = "text") -> DataFrame:
     staged = staged.select("_row", F.concat(F.lit(" "), F.btrim("_padded"), F.lit(" ")).alias("_padded"))
     text = F.col("_padded")
     labelled = [(label, phrase) for phrase, label in BASE_PHRASES.items()]
-    keywords = {f" {keyword}" for _, keyword, _ in LICENSES + WORDINGS}
+    # Most names end in "licence", so one search for its first letters stands for all of their keywords.
+    keywords = {" licen"} | {f" {keyword}" for _, keyword, name in LICENSES + WORDINGS if not _needs_licence(name)}
     any_keyword = F.lit(False)
     for keyword in sorted({k for k in keywords if not any(o != k and o in k for o in keywords)}):
         any_keyword = any_keyword | text.contains(keyword)
