@@ -18,3 +18,9 @@ def versions(spark: SparkSession, root: str, marker: str | None = "_SUCCESS") ->
         return []
     found = [status.getPath() for status in fs.listStatus(folder) if status.getPath().getName().startswith("v=")]
     return sorted(int(p.getName()[2:]) for p in found if marker is None or fs.exists(path(p, marker)))
+
+
+def drop_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete a version that the caller has written in this run and that nobody reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(root, version))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -23,6 +23,7 @@ from keyfold.operators.tokenize import tokenize
 from keyfold.operators.validate import parsed, rejected
 from keyfold.plans.profile_jobs import PROFILE_ATTRS, one_profile_per_user
 from keyfold.plans.sales_jobs import QUANTITY_AND_REVENUE
+from keyfold.sources.versions import drop_version, version_path, versions
 from keyfold.streaming.keyed_table import KeyedTable
 
 LOG_COLUMNS = ("ip", "ts", "method", "path", "status", "server", "received_at")
@@ -197,25 +198,66 @@ def start_user_activity(
 
 
 # Visits that no purchase of the same user follows within a day.
+VISIT_COLUMNS = "user_id string, ts timestamp, page string, action string"
+
+
+def _without_purchase(visits: DataFrame, purchases: DataFrame, within: str) -> DataFrame:
+    """The ``visits`` that none of the ``purchases`` of the same user follows by at most ``within``.
+
+    Time is cut into spans as long as ``within``. What follows a visit is either later in its own span or early in the
+    next one, so the last purchase of the one and the first of the other decide: a visit meets one row, however much
+    its user buys."""
+    span = lambda rows: rows.withColumn("_span", F.window("ts", within)["start"])
+    bought = span(purchases.select("user_id", "ts"))
+    own = bought.select("user_id", "_span", F.col("ts").alias("_last"), F.lit(None).cast("timestamp").alias("_first"))
+    earlier = (F.col("_span") - F.expr(f"INTERVAL {within}")).alias("_span")
+    following = bought.select("user_id", earlier, F.lit(None).cast("timestamp").alias("_last"), F.col("ts").alias("_first"))
+    deciding = own.union(following).groupBy("user_id", "_span").agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+    follows = F.expr(f"coalesce(_last > ts, false) OR coalesce(_first <= ts + INTERVAL {within}, false)")
+    return span(visits).join(deciding, ["user_id", "_span"], "left").where(~follows).select(*visits.columns)
+
+
 def start_visits_without_purchase(
     spark, source: str, target: str, checkpoint: str, within: str = "24 hours", lateness: str = "6 hours",
     max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
-    """A visit is appended once, when the watermark shows that its day is over; rows may be late by ``lateness``.
-    State holds the visits and purchases of about ``within`` and ``lateness`` together, and none from before."""
-
-    def known_users(name: str) -> DataFrame:
-        # Every row moves the watermark, also those of other actions or without a user: an observed count
-        # keeps Spark from filtering rows out before the watermark has seen them.
-        rows = read_stream(spark, source, max_files_per_trigger).withWatermark("ts", lateness)
-        return rows.observe(name, F.count(F.lit(1)).alias("n_rows")).where("user_id IS NOT NULL")
-
-    visits = known_users("visits").where("NOT (action <=> 'purchase')").select("user_id", "ts", "page", "action")
-    purchases = known_users("purchases").where("action = 'purchase'")
-    purchases = purchases.select(F.col("user_id").alias("buyer"), F.col("ts").alias("bought_at"))
-    follows = F.expr(f"user_id = buyer AND bought_at > ts AND bought_at <= ts + INTERVAL {within}")
-    alone = visits.join(purchases, follows, "left_outer").where("buyer IS NULL")
-    return _start(_appending(alone.select("user_id", "ts", "page", "action"), target), checkpoint, available_now, interval)
+    """A visit is reported once, when its day is over: when a row of ``within`` and ``lateness`` later has come. Micro-batch
+    ``b`` writes what it reports as version ``b + 1`` under ``target`` (see ``visits_without_purchase``), so one that
+    runs again after a failure reports nothing twice.
+
+    The rows of days that are not over yet are kept next to the progress in ``checkpoint``: those of about ``within`` and
+    ``lateness`` together, and none from before."""
+    kept = f"{checkpoint}/open"
+    columns = ["user_id", "ts", "page", "action"]
+    written: list[int] = []
+
+    def close_days(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in versions(spark, kept) if v <= batch_id][-1:]
+        before = spark.read.schema(VISIT_COLUMNS).parquet(*[version_path(kept, v) for v in earlier]) if earlier else batch.limit(0)
+        rows = batch.select(*columns, F.lit(True).alias("_new")).unionByName(before.select(*columns, F.lit(False).alias("_new")))
+        # Every row tells the time, also one without a user.
+        over = lambda ts: F.unix_micros(F.max(ts) - F.expr(f"INTERVAL {within}") - F.expr(f"INTERVAL {lateness}"))
+        closed, closing = rows.agg(over(F.when(~F.col("_new"), F.col("ts"))), over(F.col("ts"))).first()
+        if closed is not None:
+            rows = rows.where(F.col("ts") > F.timestamp_micros(F.lit(closed)))
+        is_over = F.col("ts") <= F.timestamp_micros(F.lit(closing).cast("long"))
+        known = rows.where("user_id IS NOT NULL").select(*columns)
+        visits = known.where(is_over & ~F.col("action").eqNullSafe("purchase"))
+        alone = _without_purchase(visits, known.where("action = 'purchase'"), within)
+        alone.write.mode("overwrite").parquet(version_path(target, batch_id + 1))
+        rows.where(~is_over).select(*columns).write.mode("overwrite").parquet(version_path(kept, batch_id + 1))
+        # Only the version this batch started from is needed again, should it be repeated.
+        while written and written[0] < batch_id:
+            drop_version(spark, kept, written.pop(0))
+        written.append(batch_id + 1)
+
+    visits = read_stream(spark, source, max_files_per_trigger)
+    return _start(visits.writeStream.foreachBatch(close_days), checkpoint, available_now, interval)
+
+
+def visits_without_purchase(spark: SparkSession, target: str) -> DataFrame:
+    """All visits that ``start_visits_without_purchase`` has reported in ``target``."""
+    return spark.read.schema(VISIT_COLUMNS).parquet(target).select("user_id", "ts", "page", "action")
 
 
 # Spend per city, while purchases and changed profiles stream in.

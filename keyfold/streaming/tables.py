@@ -84,7 +84,7 @@ def streaming_visits_without_purchase(spark: SparkSession, root: str) -> DataFra
     jobs.run_until_caught_up(
         jobs.start_visits_without_purchase(spark, table_path(root, "page_visits"), f"{base}/out", f"{base}/checkpoint")
     )
-    return spark.read.schema("user_id string, ts timestamp, page string, action string").parquet(f"{base}/out")
+    return jobs.visits_without_purchase(spark, f"{base}/out")
 
 
 def streaming_spend_per_city(spark: SparkSession, root: str) -> DataFrame:

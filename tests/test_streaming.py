@@ -277,3 +277,23 @@ def test_visits_without_purchase_are_reported_once(spark, sf001, scratch_dir, pa
     must = Counter(rows(alone(bought).where(~F.col("was_late") & (F.col("ts") < F.lit(last - timedelta(hours=30)))).select(*columns)))
     may = Counter(rows(alone(bought.where("NOT late")).where(F.col("ts") <= F.lit(last - timedelta(hours=24))).select(*columns)))
     assert not must - got and not got - may and sum(must.values()) > 1000
+
+
+def test_a_visit_of_a_busy_user_is_not_paired_with_each_purchase(spark, scratch_dir, paths):
+    """One user visits and buys 20,000 times within a day; others do at the very edges of the following day."""
+    src, hour = os.path.join(scratch_dir, "src"), 3600
+    edges = [  # user, second, action
+        ("equal", 5 * hour, "view"), ("equal", 5 * hour, "purchase"), ("edge", 5 * hour, "view"), ("edge", 29 * hour, "purchase"),
+        ("past", 5 * hour, "view"), ("past", 29 * hour + 1, "purchase"), ("before", 5 * hour, "view"), ("before", 4 * hour, "purchase"),
+        ("twice", 23 * hour, None), ("twice", 23 * hour, None), (None, 5 * hour, "view"), ("open", 55 * hour, "view"), (None, 80 * hour, "view"),
+    ]
+    busy = spark.range(40_000).selectExpr("'busy' user_id", "id * 2 second", "if(id % 2 = 0, 'view', 'purchase') action")
+    visits = busy.union(spark.createDataFrame(edges, "user_id string, second long, action string"))
+    visits = visits.selectExpr("user_id", "timestamp_seconds(second) ts", "'/' page", "action", "timestamp_seconds(second) received_at")
+    visits.coalesce(1).write.parquet(src)
+    query = jobs.start_visits_without_purchase(spark, src, paths["out"], paths["ckpt"])
+    done = query.awaitTermination(60)
+    query.stop()
+    assert done
+    got = Counter(rows(jobs.visits_without_purchase(spark, paths["out"]).select("user_id")))
+    assert got == {("equal",): 1, ("past",): 1, ("before",): 1, ("twice",): 2}
