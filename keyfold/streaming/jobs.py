@@ -9,13 +9,9 @@ available and stops, which is how batch schedules drive these jobs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyfold.functions.parse import parse_integer
 from keyfold.functions.timeutil import utc_date
@@ -262,59 +258,45 @@ def visits_without_purchase(spark: SparkSession, target: str) -> DataFrame:
 
 # Spend per city, while purchases and changed profiles stream in.
 SPEND_COLUMNS = "city string, n_purchases bigint, total_amount bigint"
-_USER_STATE = "known boolean, name string, age string, gender string, city string, n bigint, total bigint"
-
+_USER_SPEND = "user_id string, profile struct<name: string, age: string, gender: string, city: string>, n bigint, total bigint"
 
-def _greatest(profile: tuple | None, rows: pd.DataFrame) -> tuple | None:
-    """The greatest of ``profile`` and the profile records among ``rows``, field by field as bytes, None lowest."""
-    records = rows.loc[rows["is_profile"], list(PROFILE_ATTRS)].itertuples(index=False, name=None)
-    found = [tuple(None if pd.isna(v) else v for v in record) for record in records]
-    return max([*([profile] if profile else []), *found], key=lambda r: [(v is not None, (v or "").encode()) for v in r], default=None)
 
-
-def _move_spend(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new rows of one user change: their spend so far leaves the city it was counted in, and all of it
+def _moves(users: DataFrame) -> DataFrame:
+    """What changed ``users`` mean for the cities: their spend so far leaves the city it was counted in, and all of it
     goes to the city of the profile that is the greatest now."""
-    known, *profile, n, total = state.get if state.exists else (False, *[None] * len(PROFILE_ATTRS), 0, 0)
-    old, new, new_n, new_total = profile[-1], tuple(profile) if known else None, n, total
-    for rows in chunks:
-        new = _greatest(new, rows)
-        new_n += int(rows["n"].sum())
-        new_total += int(rows["amount"].sum())
-    state.update((new is not None, *(new or [None] * len(PROFILE_ATTRS)), new_n, new_total))
-    changes = [(old, -n, -total)] * (known and n > 0)
-    if new is not None and new_n:
-        changes.append((new[-1], new_n, new_total))
-    yield pd.DataFrame(changes, columns=["city", "n_purchases", "total_amount"])
+    counted = users.where("profile IS NOT NULL AND n > 0").selectExpr("profile.city", "n AS n_purchases", "total AS total_amount")
+    before = users.where("was.profile IS NOT NULL AND was.n > 0")
+    return counted.union(before.selectExpr("was.profile.city", "-was.n AS n_purchases", "-was.total AS total_amount"))
 
 
 def start_spend_per_city(
     spark, purchases: str, profiles: str, target: str, checkpoint: str, max_files_per_trigger=None, available_now=True, interval=None,
 ) -> StreamingQuery:
-    """State holds one small record for each user. A batch only sends the changes of its own users to the keyed table
-    ``target``; a city that has lost all purchases stays there with a count of 0 (see ``spend_per_city``)."""
-    bought = read_stream(spark, purchases, max_files_per_trigger).select("user_id", parse_integer("amount").alias("amount"))
-    bought = bought.where("user_id IS NOT NULL AND amount IS NOT NULL").select(
-        "user_id", F.lit(False).alias("is_profile"), *[F.lit(None).cast("string").alias(a) for a in PROFILE_ATTRS],
-        F.lit(1).cast("long").alias("n"), "amount",
-    )
-    changed = read_stream(spark, profiles, max_files_per_trigger).where("user_id IS NOT NULL").select(
-        "user_id", F.lit(True).alias("is_profile"), *PROFILE_ATTRS, F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("amount")
-    )
-    moves = bought.unionByName(changed).groupBy("user_id").applyInPandasWithState(
-        _move_spend, SPEND_COLUMNS, _USER_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    table = KeyedTable(spark, target, ["city"])
+    """The greatest profile and the spend of each user are kept in a keyed table next to the progress in ``checkpoint``.
+    A batch only sends the changes of its own users to the keyed table ``target``; a city that has lost all purchases stays
+    there with a count of 0 (see ``spend_per_city``)."""
+    profile = F.struct(*PROFILE_ATTRS)  # the greatest one is found field by field, as bytes, NULL lowest
+    bought = read_stream(spark, purchases, max_files_per_trigger).select("user_id", parse_integer("amount").alias("total"))
+    bought = bought.where("total IS NOT NULL").selectExpr("user_id", "NULL AS profile", "1L AS n", "total")
+    changed = read_stream(spark, profiles, max_files_per_trigger).select("user_id", profile.alias("profile"))
+    facts = bought.union(changed.selectExpr("user_id", "profile", "0L AS n", "0L AS total")).where("user_id IS NOT NULL")
+    users, cities = KeyedTable(spark, f"{checkpoint}/users", ["user_id"]), KeyedTable(spark, target, ["city"])
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
-        before = table.read(SPEND_COLUMNS, before_batch=batch_id)
-        rows = batch.withColumn("_new", F.lit(True)).unionByName(before.withColumn("_new", F.lit(False)))
+        new = batch.groupBy("user_id").agg(F.max("profile").alias("profile"), F.sum("n").alias("n"), F.sum("total").alias("total"))
+        before = users.read(_USER_SPEND, before_batch=batch_id).select("user_id", F.struct("profile", "n", "total").alias("was"))
+        sum_with = lambda name: (F.col(name) + F.coalesce(F.col("was")[name], F.lit(0))).alias(name)
+        merged = new.join(before, "user_id", "left").select(
+            "user_id", F.greatest("profile", F.col("was")["profile"]).alias("profile"), sum_with("n"), sum_with("total"), "was"
+        )
+        moves = _moves(users.upsert(merged, batch_id)).withColumn("_new", F.lit(True))
+        rows = moves.unionByName(cities.read(SPEND_COLUMNS, before_batch=batch_id).withColumn("_new", F.lit(False)))
         sums = rows.groupBy("city").agg(
             F.sum("n_purchases").alias("n_purchases"), F.sum("total_amount").alias("total_amount"), F.max("_new").alias("_new")
         )
-        table.upsert(sums.where("_new").drop("_new"), batch_id)
+        cities.upsert(sums.where("_new").drop("_new"), batch_id)
 
-    return _start(moves.writeStream.outputMode("update").foreachBatch(add_up), checkpoint, available_now, interval)
+    return _start(facts.writeStream.foreachBatch(add_up), checkpoint, available_now, interval)
 
 
 def spend_per_city(spark: SparkSession, target: str) -> DataFrame:

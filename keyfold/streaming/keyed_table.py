@@ -48,12 +48,13 @@ class KeyedTable:
         latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*columns), "_version").alias("_row"))
         return latest.select("_row.*")
 
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in ``updates`` and add new keys, as version ``batch_id + 1``."""
+    def upsert(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        """Replace the rows of the keys in ``updates`` and add new keys, as version ``batch_id + 1``. Returns the rows written."""
         version = batch_id + 1
         updates.write.mode("overwrite").parquet(version_path(self.root, version))
         if version % self.whole_every == 0 and version not in versions(self.spark, f"{self.root}/whole"):
             self.replace(self.read(), batch_id)
+        return self.spark.read.schema(updates.schema).parquet(version_path(self.root, version))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table, as version ``batch_id + 1``."""

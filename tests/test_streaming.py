@@ -297,3 +297,17 @@ def test_a_visit_of_a_busy_user_is_not_paired_with_each_purchase(spark, scratch_
     assert done
     got = Counter(rows(jobs.visits_without_purchase(spark, paths["out"]).select("user_id")))
     assert got == {("equal",): 1, ("past",): 1, ("before",): 1, ("twice",): 2}
+
+
+def test_spend_of_many_users_is_added_up_together(spark, scratch_dir, paths):
+    """300,000 users with one purchase each, half of them moving from one city to another by a greater profile."""
+    sources = {name: os.path.join(scratch_dir, name) for name in ("purchases", "user_profiles")}
+    users = spark.range(300_000).selectExpr("concat('u', id) user_id", "id")
+    users.selectExpr("user_id", "'p' product_id", "'P' product", "'2' amount").write.parquet(sources["purchases"])
+    profiles = users.selectExpr("user_id", "'a' name", "'1' age", "'f' gender", "'Old' city")
+    profiles.union(users.where("id % 2 = 0").selectExpr("user_id", "'b'", "NULL", "NULL", "'New'")).write.parquet(sources["user_profiles"])
+    query = jobs.start_spend_per_city(spark, *sources.values(), paths["out"], paths["ckpt"])
+    done = query.awaitTermination(60)
+    query.stop()
+    assert done
+    assert sorted(rows(jobs.spend_per_city(spark, paths["out"]))) == [("New", 150_000, 300_000), ("Old", 150_000, 300_000)]
