@@ -31,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once. Documents stay, with an empty text if nothing is left."""
-    return repeated_spans.remove_repeats(docs, length=400).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Cut passages of 50 words or more, or of 400 bytes or more, that occur more than once. Documents stay, with an empty
+    text if nothing is left."""
+    return repeated_spans.remove_repeats(docs, length=400, words=50).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

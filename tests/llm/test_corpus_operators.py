@@ -174,6 +174,34 @@ def test_repeated_passages_match_brute_force(docs, texts, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_repeated_runs_of_words_match_brute_force(spark):
+    rng = random.Random(3)
+    made_up = [["".join(rng.choices("abcdeé", k=rng.randint(1, 6))) for _ in range(rng.choice((20, 52, 70, 300)))] for _ in range(80)]
+    shared = [made_up[k][:n] for k, n in ((0, 49), (1, 50), (2, 51), (3, 60), (4, 200))]
+    texts = []
+    for k, own in enumerate(made_up):
+        at = rng.randrange(len(own))
+        words = own[:at] + (shared[k % 5] if k % 3 == 0 else []) + own[at:]
+        texts.append(rng.choice(("", " ")) + rng.choice((" ", "\n", " \t")).join(words))
+    texts += ["x " * 49, "y " * 50, "z " * 51, "one " * 20, " ".join(made_up[5][:50]), " ".join(made_up[5][:50]), "", None]
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())) for t in texts]
+    seen: dict[tuple[bytes, ...], int] = {}
+    for words in found:
+        for p in range(len(words) - 49):
+            run = tuple(m[0] for m in words[p : p + 50])
+            seen[run] = seen.get(run, 0) + 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = repeated_spans.repeated_spans(docs, length=100_000, words=50)
+    got = {r.doc_id: r.kept for r in repeated_spans.with_spans(docs, spans).select("document.doc_id", "kept").collect()}
+    for i, words in enumerate(found):
+        text = (texts[i] or "").encode()
+        gone = np.zeros(len(text), bool)
+        for p in range(len(words) - 49):
+            if seen[tuple(m[0] for m in words[p : p + 50])] > 1:
+                gone[words[p].start() : words[p + 49].end()] = True
+        assert bytes(got[i]) == bytes(b for b, g in zip(text, gone, strict=True) if not g)
+
+
 def test_near_duplicates_match_brute_force(docs, texts, empty):
     sets = {}
     for i, text in texts:

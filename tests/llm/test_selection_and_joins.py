@@ -109,6 +109,13 @@ def test_spectrum_of_repeated_eigenvalues(matrix):
     assert np.allclose(np.sort(values), np.linalg.eigvalsh(matrix)) and np.allclose(matrix @ vectors, vectors * values)
 
 
+def test_pipeline_cuts_shared_passages_of_short_words(spark, tmp_path):
+    shared = " ".join(f"w{k}" for k in range(52))  # fewer than 400 bytes
+    docs = spark.createDataFrame([(i, f"{prose(i, 60)} {shared} {i}", 0) for i in range(3)], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.remove_repeats(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in cut} == {i: f"{prose(i, 60)}  {i}" for i in range(3)}
+
+
 def test_every_pipeline_stage_takes_odd_texts(spark, tmp_path):
     shared = prose(90, 100)
     good = [prose(s, 80) + ".\n" + (shared if s % 9 == 0 else "") for s in range(60)]
