title_mentions: look titles up by one rare piece instead of matching two

Symptom: title_mentions spills to disk, and the tasks that look titles up hold hundreds of MB each.
Evidence: each title was paired with all lines of its two rarest three-character pieces, and the pairs were aggregated to find common lines; 40,120 movies on 150,000 lines made 20 million pairs. The sort of the index spilled too, as its partitions were merged by their compressed size.
Fix: the index also keeps the character after each piece. A title is looked up by its rarest piece with that character, and its lines are confirmed directly. The index is sorted in parts sized by the characters of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1080 -> 961 s, shuffle 3.30 -> 1.39 GB, spill 1.38 -> 0.00 GB, read 0.84 -> 0.76 GB, longest task 85 -> 22 s, peak JVM execution memory of a task 2013 -> 187 MB; at 6 GB of input CPU 6724 -> 4220 s, shuffle 18.29 -> 8.30 GB, spill 9.14 -> 0.00 GB, read 4.91 -> 4.52 GB, longest task 508 -> 77 s, peak JVM execution memory of a task 3606 -> 386 MB; with hot keys, at 1 GB of input CPU 1522 -> 757 s, shuffle 3.30 -> 1.39 GB, spill 1.38 -> 0.00 GB, read 0.84 -> 0.76 GB, longest task 121 -> 16 s, peak JVM execution memory of a task 2013 -> 187 MB.

@@ -1,32 +1,36 @@
 """Find any text inside lines without reading all lines: a stored index of three-character pieces.
 
 At every character of a line a piece starts that is three characters long, or shorter at the line's end. The index holds
-which lines each piece occurs in, in order of pieces. A text of up to three characters is in exactly the lines with a piece
-that starts with it. A longer text can only be in lines that hold all of its pieces; the rarest ones are looked up, and what
-they have in common is confirmed on the lines themselves.
+which lines each piece occurs in and which character is ``next`` there, in order of pieces. A text of up to three characters is in exactly the lines with a piece
+that starts with it. A longer text can only be in lines that hold all of its pieces. When many texts are searched, only the
+lines of each one's rarest piece with its next character are looked up and confirmed on the lines themselves.
 
 Characters are Unicode code points, compared as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIECE = 3
-LOOKED_UP = 2  # pieces of a text whose lines are intersected before the text is confirmed
+SORTED = 500_000  # characters whose pieces one task sorts, where the session has shuffle partitions enough
 
 
-def _piece_arrays(rows: DataFrame, column: str) -> DataFrame:
-    """``rows`` with the distinct ``pieces`` of ``column``. Splitting it into characters first keeps the work in
-    proportion to its length."""
+def _pieces(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with ``pieces``: the distinct pieces of ``column``, each with the next character behind it. Splitting it into
+    characters first keeps the work in proportion to its length."""
     rows = rows.withColumn("_c", F.regexp_extract_all(column, F.lit("(?s)."), F.lit(0)))
     joined = F.col("_c")
-    for k in range(1, PIECE):
+    for k in range(1, PIECE + 1):
         joined = F.zip_with(joined, F.slice("_c", k + 1, F.size("_c")), lambda piece, c: F.concat(piece, F.coalesce(c, F.lit(""))))
     return rows.withColumn("pieces", F.array_distinct(joined)).drop("_c")
 
 
+def _piece_and_next(both: str) -> list[Column]:
+    return [F.substring(both, 1, PIECE).alias("piece"), F.substring(both, PIECE + 1, 1).alias("next")]
+
+
 def write_substring_index(lines: DataFrame, folder: str, column: str = "line", line_id: str = "line_id") -> None:
     """Index ``lines`` in a new ``folder``: ``places`` (which lines hold a piece), ``counts`` (how many they are) and
     ``lines`` (the texts). All three are stored in order of their key, so a filter reads only the parts that match."""
@@ -34,19 +38,24 @@ def write_substring_index(lines: DataFrame, folder: str, column: str = "line", l
     texts = lines.select(F.col(line_id).alias("line_id"), F.col(column).alias("line"))
     texts.repartitionByRange("line_id").sortWithinPartitions("line_id").write.parquet(f"{folder}/lines")
     # An outer explode keeps Spark from computing the pieces once more, to filter out empty lines.
-    places = _piece_arrays(texts, "line").select(F.explode_outer("pieces").alias("piece"), "line_id").where("piece IS NOT NULL")
-    # Ranges of both columns split the lines of a frequent piece over several parts.
-    places = places.repartitionByRange("piece", "line_id").withColumn("part", F.spark_partition_id())
-    places.sortWithinPartitions("part", "piece", "line_id").write.partitionBy("part").parquet(f"{folder}/places")
+    places = _pieces(texts, "line").select(F.explode_outer("pieces").alias("both"), "line_id").where("both IS NOT NULL")
+    places = places.select(*_piece_and_next("both"), "line_id")
+    # Pieces take many times less room in a shuffle than in a sort, so Spark would give too many of them to one task.
+    characters = _stored(spark, folder, "lines").agg(F.sum(F.length("line"))).first()[0] or 0
+    parts = min(1 + characters // SORTED, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Ranges of all columns split the lines of a frequent piece over several parts.
+    order = ["piece", "next", "line_id"]
+    places = places.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id())
+    places.sortWithinPartitions("part", *order).write.partitionBy("part").parquet(f"{folder}/places")
     stored = _stored(spark, folder, "places")
-    stored.groupBy("piece", "part").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("piece").sortWithinPartitions(
+    stored.groupBy("piece", "next", "part").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("piece").sortWithinPartitions(
         "piece"
     ).write.parquet(f"{folder}/counts")
 
 
 _SCHEMAS = {
-    "places": "piece string, line_id long, part int",
-    "counts": "piece string, part int, n long",
+    "places": "piece string, next string, line_id long, part int",
+    "counts": "piece string, next string, part int, n long",
     "lines": "line_id long, line string",
 }
 
@@ -62,7 +71,8 @@ def find_lines(spark: SparkSession, folder: str, text: str) -> DataFrame:
         return lines
     own = sorted({text[i : i + PIECE] for i in range(max(len(text) - PIECE + 1, 1))})
     held = F.col("piece").startswith(text) if len(text) < PIECE else F.col("piece").isin(own)
-    found = _stored(spark, folder, "places").where(held).groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
+    found = _stored(spark, folder, "places").where(held).select("piece", "line_id").distinct()
+    found = found.groupBy("line_id").agg(F.count(F.lit(1)).alias("n"))
     if len(text) >= PIECE:
         found = found.where(F.col("n") == len(own))
     return lines.join(found.select("line_id"), "line_id", "left_semi").where(F.col("line").contains(text))
@@ -77,24 +87,25 @@ def mentions(spark: SparkSession, folder: str, texts: DataFrame) -> DataFrame:
     texts = texts.select("text").where(F.col("text") != "").distinct()
 
     starts = F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(PIECE)), lambda n: F.substring("piece", F.lit(1), n))))
-    short = texts.where(F.length("text") <= PIECE).join(counts.select("piece", "part", starts.alias("text")), "text")
+    short = texts.where(F.length("text") <= PIECE).join(
+        counts.select("piece", "part").distinct().select("piece", "part", starts.alias("text")), "text"
+    )
     found = short.join(places, ["part", "piece"]).select("text", "line_id").distinct()
 
-    whole = _piece_arrays(texts.where(F.length("text") > PIECE), "text")
-    whole = whole.select("text", F.filter("pieces", lambda p: F.length(p) == PIECE).alias("pieces"))
-    whole = whole.select("text", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    spread = counts.groupBy("piece").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
-    whole = whole.join(spread, "piece").groupBy("text", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "piece", "parts"))).alias("known")
+    whole = _pieces(texts.where(F.length("text") > PIECE), "text")
+    whole = whole.select("text", F.filter("pieces", lambda p: F.length(p) > PIECE).alias("pieces"))
+    whole = whole.select("text", F.size("pieces").alias("size"), F.explode("pieces").alias("both"))
+    whole = whole.select("text", "size", *_piece_and_next("both"))
+    spread = counts.groupBy("piece", "next").agg(F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
+    whole = whole.join(spread, ["piece", "next"]).groupBy("text", "size").agg(
+        F.count(F.lit(1)).alias("known"), F.min(F.struct("n", "piece", "next", "parts")).alias("rarest")
     )
     # A text with a piece that no line holds is nowhere.
-    rare = whole.where(F.size("known") == F.col("size")).select(
-        "text", F.least("size", F.lit(LOOKED_UP)).alias("size"), F.explode(F.slice("known", 1, LOOKED_UP)).alias("_p")
-    )
-    rare = rare.select("text", "size", "_p.piece", F.explode("_p.parts").alias("part"))
-    common = rare.join(places, ["part", "piece"]).groupBy("text", "size", "line_id").agg(F.count(F.lit(1)).alias("n"))
-    common = common.where(F.col("n") == F.col("size")).join(_stored(spark, folder, "lines"), "line_id")
-    return found.union(common.where(F.col("line").contains(F.col("text"))).select("text", "line_id"))
+    rare = whole.where("known = size").select("text", "rarest.piece", "rarest.next", F.explode("rarest.parts").alias("part"))
+    # Lines of a second piece would be more rows than they rule out, and a task would have to hold them to match them.
+    possible = rare.join(places, ["part", "piece", "next"]).select("text", "line_id")
+    possible = possible.join(_stored(spark, folder, "lines"), "line_id")
+    return found.union(possible.where(F.col("line").contains(F.col("text"))).select("text", "line_id"))
 
 
 def title_mentions(lines: DataFrame, movies: DataFrame, folder: str) -> DataFrame:

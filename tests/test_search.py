@@ -33,3 +33,13 @@ def test_a_search_reads_only_matching_parts(spark, scratch_dir):
     assert "StringStartsWith(piece,Go)" in plan(search_jobs.find_lines(spark, f"{scratch_dir}/index", "Go"))
     many = search_jobs.mentions(spark, f"{scratch_dir}/index", spark.createDataFrame([("Gold",)], "text string"))
     assert "dynamicpruning" in plan(many)
+
+
+def test_a_title_is_looked_up_by_one_piece_without_gathering_its_lines(spark, scratch_dir):
+    # "Gold" and "gold" share most pieces; only lines with the looked-up piece and its next character reach the lines.
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(["Golf", "Gold", "bold", "Gold", None, ""])], "line_id long, line string")
+    search_jobs.write_substring_index(rows, f"{scratch_dir}/index")
+    found = search_jobs.mentions(spark, f"{scratch_dir}/index", spark.createDataFrame([("Gold",), (None,), ("Gold",)], "text string"))
+    assert sorted(map(tuple, found.collect())) == [("Gold", 1), ("Gold", 3)]
+    whole = plan(found).split("Union", 1)[-1]
+    assert not [line for line in whole.splitlines() if "Aggregate" in line and "line_id" in line and "text" in line and "size" in line]
