person_of_each_user: sort the texts of close addresses once, in small parts

Symptom: person_of_each_user spills about as often as it shuffles, both before and after the shuffle that finds close addresses.
Evidence: every address gives a text for each character left out and each pair of neighbours swapped. They were collected into sets before the shuffle, though hardly any two are equal, so map tasks held and spilled all of them; a second branch shuffled the shortened texts again.
Fix: one shuffle of the texts, with addresses themselves among them, serves all kinds of typing errors. Windows over one sort replace the sets, swaps are made in one direction only, and the number of partitions follows the characters of the addresses.
Effect: at 1 GB of input CPU 1092 -> 497 s, shuffle 3.87 -> 2.18 GB, spill 1.65 -> 0.00 GB, read 0.38 -> 0.42 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 372 -> 110 MB; at 6 GB of input CPU 4579 -> 1878 s, shuffle 23.08 -> 13.90 GB, spill 13.81 -> 0.00 GB, read 2.19 -> 2.39 GB, longest task 267 -> 38 s, peak JVM execution memory of a task 372 -> 235 MB; with hot keys, at 1 GB of input CPU 969 -> 427 s, shuffle 3.87 -> 2.18 GB, spill 1.65 -> 0.00 GB, read 0.38 -> 0.42 GB, longest task 45 -> 6 s, peak JVM execution memory of a task 372 -> 110 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.operators.components import components
-from keyfold.session import written
+from keyfold.session import parts_by_length, written
+
+SORTED = 200_000  # characters of addresses whose texts one task sorts, where the session has shuffle partitions enough
 
 
 def _address(email: Column | str) -> Column:
@@ -19,27 +21,28 @@ def close_addresses(addresses: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between the distinct values of ``address``, which connect any two that are one typing error
     apart: a character replaced, added or left out, or two neighbours swapped.
 
-    No two addresses are compared. Those that differ in one place only are equal without the character there; those with
-    two neighbours swapped are equal once these two are sorted. Each set of equal forms is linked with its first address.
-    Its size is bounded by the number of characters that can stand in one place."""
-    places = addresses.select("address", F.explode(F.sequence(F.lit(1), F.length("address"))).alias("i"))
-    before, own, after = (
-        F.substring("address", F.lit(1), F.col("i") - 1),
-        F.substring("address", F.col("i"), F.lit(2)),
-        F.substring("address", F.col("i") + 2, F.length("address")),
-    )
-    one, two = F.substring(own, 1, 1), F.substring(own, 2, 1)
-    places = places.select(
-        "address", "i", F.concat(before, two, after).alias("without"), F.concat(before, F.least(one, two), F.greatest(one, two), after).alias("sorted")
-    )
+    No two addresses are compared. Each one is put in a group for itself, for every text that is left without one of its
+    characters, and for every text with two neighbours swapped. An address that has its own text's group is linked with all
+    in it. In other groups, those that are equal without the character in the same place are linked with the first of them.
+    The size of a group is bounded by the length of its text and by the number of characters that can stand in one place."""
+    place = F.col("place")
+    places = addresses.select("address", F.explode(F.sequence(F.lit(0), F.length("address"))).alias("place"))
+    before, after = F.substring("address", F.lit(1), place - 1), F.substring("address", place + 2, F.length("address"))
+    one, two = F.substring("address", place, F.lit(1)), F.substring("address", place + 1, F.lit(1))
+    # Place 0 is the address itself. Swapping in one direction is enough: the other address is in that group as itself.
+    text = F.when(place == 0, F.col("address")).otherwise(F.concat(before, two, after))
+    swapped = F.when((place > 0) & (two != "") & (one > two), F.concat(before, two, one, after))
     forms = places.select("address", F.explode(F.array(
-        F.struct(F.lit("replaced").alias("kind"), "i", F.col("without").alias("form")),
-        F.struct(F.lit("swapped").alias("kind"), "i", F.col("sorted").alias("form")),
-    )).alias("form"))
-    alike = forms.groupBy("form").agg(F.sort_array(F.collect_set("address")).alias("alike")).where(F.size("alike") > 1)
-    links = alike.select(F.get("alike", F.lit(0)).alias("a"), F.explode(F.slice("alike", 2, F.size("alike"))).alias("b"))
-    shorter = places.select(F.col("without").alias("a"), F.col("address").alias("b"))
-    return links.union(shorter.join(addresses.select(F.col("address").alias("a")), "a").select("a", "b")).distinct()
+        F.struct(text.alias("text"), "place"), F.struct(swapped.alias("text"), F.lit(None).cast("int").alias("place"))
+    )).alias("form")).select("address", "form.*").where("text IS NOT NULL")
+    forms = forms.repartition(parts_by_length(addresses, "address", SORTED), "text")
+
+    # Windows, as most groups have one member: aggregating before the shuffle would hold all texts and merge hardly any.
+    # Both use the same order, so that the rows are sorted once.
+    group = Window.partitionBy("text").orderBy("place", "address").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    forms = forms.withColumn("whole", F.max(F.when(place == 0, F.col("address"))).over(group))
+    first = F.when(place.isNotNull(), F.first("address").over(Window.partitionBy("text", "place").orderBy("address")))
+    return forms.select(F.coalesce("whole", first).alias("a"), F.col("address").alias("b")).where("a != b").distinct()
 
 
 def person_of_each_user(emails: DataFrame) -> DataFrame:
@@ -50,7 +53,8 @@ def person_of_each_user(emails: DataFrame) -> DataFrame:
     known = rows.where("address IS NOT NULL")
     firsts = written(known.groupBy("user_id").agg(F.min("address").alias("first")), "addresses")
     same_user = known.join(firsts, "user_id").select(F.col("first").alias("a"), F.col("address").alias("b"))
-    groups = components(same_user.union(close_addresses(known.select("address").distinct())))
+    addresses = written(known.select("address").distinct(), "addresses")
+    groups = components(same_user.union(close_addresses(addresses)))
     groups = firsts.join(groups.withColumnRenamed("id", "first"), "first", "left")
     groups = written(groups.select("user_id", F.coalesce("component", "first").alias("group")), "addresses")
     people = groups.groupBy("group").agg(F.min("user_id").alias("person_id"), F.count(F.lit(1)).alias("n_users"))

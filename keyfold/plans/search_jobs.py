@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.session import parts_by_length
+
 PIECE = 3
 SORTED = 500_000  # characters whose pieces one task sorts, where the session has shuffle partitions enough
 
@@ -40,9 +42,7 @@ def write_substring_index(lines: DataFrame, folder: str, column: str = "line", l
     # An outer explode keeps Spark from computing the pieces once more, to filter out empty lines.
     places = _pieces(texts, "line").select(F.explode_outer("pieces").alias("both"), "line_id").where("both IS NOT NULL")
     places = places.select(*_piece_and_next("both"), "line_id")
-    # Pieces take many times less room in a shuffle than in a sort, so Spark would give too many of them to one task.
-    characters = _stored(spark, folder, "lines").agg(F.sum(F.length("line"))).first()[0] or 0
-    parts = min(1 + characters // SORTED, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = parts_by_length(_stored(spark, folder, "lines"), "line", SORTED)
     # Ranges of all columns split the lines of a frequent piece over several parts.
     order = ["piece", "next", "line_id"]
     places = places.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id())

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +34,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def parts_by_length(texts: DataFrame, column: str, characters: int) -> int:
+    """In how many partitions each gets about so many ``characters`` of ``column``: at most the session's shuffle partitions.
+
+    For rows that take many times less room in a shuffle than in a sort. Spark merges partitions by the former."""
+    total = texts.agg(F.sum(F.length(column))).first()[0] or 0
+    return min(1 + total // characters, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -8,6 +8,8 @@ import pytest
 
 from keyfold.plans import identity_jobs
 
+from test_plans import exchanges, plan
+
 
 def close(a: str, b: str) -> bool:
     if len(a) > len(b):
@@ -59,3 +61,13 @@ def test_people_of_the_table(spark, request, dataset):
     emails = spark.read.parquet(f"{request.getfixturevalue(dataset)}/user_emails.parquet")
     got = {r.user_id: (r.person_id, r.n_users) for r in identity_jobs.person_of_each_user(emails).collect()}
     assert got == people([(r.user_id, r.email) for r in emails.collect()])
+
+
+def test_texts_of_addresses_are_shuffled_and_sorted_once_and_not_gathered(spark):
+    rows = [("abcd",), ("abdc",), ("abcx",), ("abc",), ("ab",), ("zz",), ("z",), ("y",), ("\u00e9",), ("qwert",), ("wqetr",)]
+    links = identity_jobs.close_addresses(spark.createDataFrame(rows, "address string"))
+    planned = plan(links)
+    found = {frozenset(x) for x in links.collect()}
+    assert all(close(*x) for x in found)
+    assert {x for pair in found for x in pair} == {"abcd", "abdc", "abcx", "abc", "ab", "zz", "z", "y", "\u00e9"}
+    assert "collect_set" not in planned and exchanges(planned) == 1 and planned.count("Sort [") == 1
