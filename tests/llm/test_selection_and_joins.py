@@ -83,6 +83,21 @@ def test_group_join_finds_exactly_the_groups_of_all_links(spark, monkeypatch, wo
     assert group_join.similar_text_groups(docs.limit(0), words, percent).count() == 0
 
 
+def test_group_join_keeps_repeated_and_missing_ids(spark):
+    rows = [(5, "a b c d"), (5, "a b c d"), (None, "a b c d"), (7, "A b c d"), (8, None), (9, None), (10, "e f g h")]
+    got = group_join.similar_text_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    expected = [(5, 2, 5), (5, 2, 5), (None, 2, None), (7, 2, 5), (8, 0, 8), (9, 0, 9), (10, 2, 10)]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_texts_are_shuffled_once_for_all_joins_by_id(spark):
+    ids = spark.createDataFrame([(5,), (7,)], "id long")
+    texts = group_join._by_id(spark.createDataFrame([(5, "a"), (5, "a"), (6, "b"), (7, None)], "id long, text string"), ids)
+    assert sorted(map(tuple, texts.collect())) == [(5, "a"), (7, None)]
+    joined = texts.join(ids.hint("merge"), "id", "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert joined.count("Exchange hashpartitioning") == 1  # of the ids
+
+
 def test_whitening_matches_a_direct_decomposition(spark):
     rng = np.random.default_rng(2)
     matrix = rng.normal(size=(400, 6)) @ rng.normal(size=(6, 6))
